@@ -33,7 +33,7 @@ def sender_dimension(wh: Warehouse) -> DataFrame:
             .drop("customer_id", "location_id"))
 
 
-def labelled_rows(wh: Warehouse, with_device: bool = False) -> DataFrame:
+def labelled_rows(wh: Warehouse, with_device: bool = False, with_label: bool = True) -> DataFrame:
     """Analysis rows with every column later steps use.
 
     Besides the analysis columns this keeps ``amount_dec`` (the exact
@@ -43,9 +43,13 @@ def labelled_rows(wh: Warehouse, with_device: bool = False) -> DataFrame:
     tx = wh.transactions.select(
         "transaction_id", "sender_account_id", "device_id", "amount", "currency",
         "transaction_type", "channel", "status", "transaction_timestamp")
-    labels = wh.fraud_labels.select("transaction_id", "is_fraud", "fraud_type")
-    rows = (tx.join(labels, "transaction_id", "inner")
-            .join(sender_dimension(wh),
+    if with_label:
+        labels = wh.fraud_labels.select("transaction_id", "is_fraud", "fraud_type")
+        tx = tx.join(labels, "transaction_id", "inner")
+    else:
+        tx = tx.select("*", F.lit(None).cast("boolean").alias("is_fraud"),
+                       F.lit(None).cast("string").alias("fraud_type"))
+    rows = (tx.join(sender_dimension(wh),
                   F.col("sender_account_id") == F.col("account_id"), "inner"))
     if with_device:
         devices = wh.devices.select(F.col("device_id").alias("_device_id"),
@@ -76,8 +80,12 @@ def analysis_frame(wh: Warehouse) -> DataFrame:
     return labelled_rows(wh).select(*ANALYSIS_COLUMNS)
 
 
-def model_frame(wh: Warehouse) -> DataFrame:
-    """The wide frame of the warehouse models; the device is optional."""
-    return (labelled_rows(wh, with_device=True)
+def model_frame(wh: Warehouse, with_label: bool = True) -> DataFrame:
+    """The wide frame of the warehouse models; the device is optional.
+
+    Without ``with_label`` every transaction with a sender chain is kept
+    (for scoring new data) and ``is_fraud`` is null.
+    """
+    return (labelled_rows(wh, with_device=True, with_label=with_label)
             .withColumn("location_risk", F.col("risk_score"))
             .select(*MODEL_COLUMNS))

@@ -79,11 +79,18 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/run={run_id}/{name}")
-    marker = {"run": run_id, "mode": mode, "tables": sorted(tables),
+    commit(spark, root, run_id, sorted(tables), mode, previous)
+    return run_id
+
+
+def commit(spark: SparkSession, root: str, run_id: str, tables: list[str],
+           mode: str = "overwrite", previous: list[dict] | None = None) -> None:
+    """Make a fully written run visible to readers."""
+    previous = _commits(spark, root) if previous is None else previous
+    marker = {"run": run_id, "mode": mode, "tables": tables,
               "parent": previous[-1]["run"] if previous else None}
     (spark.createDataFrame([(json.dumps(marker),)], "value string")
      .coalesce(1).write.mode("errorifexists").text(f"{root}/_commits/{run_id}"))
-    return run_id
 
 
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
