@@ -22,3 +22,22 @@ def month_of(ts: Column | str) -> Column:
 def in_hours(hour: Column, hours: list[int]) -> Column:
     """1 when ``hour`` is in ``hours``, else 0 (also 0 for a null hour)."""
     return F.coalesce(hour.isin(hours), F.lit(False)).cast("int")
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a naive timestamp, as written."""
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH), F.col(ts) if isinstance(ts, str) else ts)
+
+
+def ntz_as_instant(ts: Column | str) -> Column:
+    """The naive time read as UTC, as a zoned timestamp (what event-time operators need)."""
+    return F.timestamp_seconds(ntz_seconds(ts))
+
+
+def instant_as_ntz(ts: Column | str) -> Column:
+    """Inverse of ``ntz_as_instant``."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("SECOND", F.unix_seconds(col), F.expr(_EPOCH))

@@ -97,8 +97,8 @@ def _known_sql(c: str, known: str) -> str:
             f"{_trim(c)}) AS {c}")
 
 
-_TYPES = "VALUES ('send_money'), ('cash_out'), ('cash_in'), ('bill_payment'), ('merchant_payment')"
-_CHANNELS = "VALUES ('USSD'), ('app'), ('agent')"
+TYPES_VALUES = "VALUES ('send_money'), ('cash_out'), ('cash_in'), ('bill_payment'), ('merchant_payment')"
+CHANNELS_VALUES = "VALUES ('USSD'), ('app'), ('agent')"
 _CURRENCIES = "VALUES ('USD'), ('ZWG')"
 _URBAN = "VALUES ('urban'), ('rural')"
 _NETWORKS = "SELECT DISTINCT network FROM accounts"
@@ -106,13 +106,13 @@ _PROVINCES = "SELECT DISTINCT province FROM locations"
 
 NORMALISED_RAW_SQL = f"""
 SELECT transaction_index,
-       {_known_sql('transaction_type', _TYPES)},
+       {_known_sql('transaction_type', TYPES_VALUES)},
        {_known_sql('network', _NETWORKS)},
        {_known_sql('currency', _CURRENCIES)},
        amount, timestamp,
        {_known_sql('province', _PROVINCES)},
        {_known_sql('urban_rural', _URBAN)},
-       {_known_sql('channel', _CHANNELS)},
+       {_known_sql('channel', CHANNELS_VALUES)},
        {_trim('sender_phone')} AS sender_phone, {_trim('receiver_phone')} AS receiver_phone,
        is_fraud, {_trim('fraud_type')} AS fraud_type, {_trim('reference_number')} AS reference_number
 FROM raw_transactions
@@ -124,7 +124,7 @@ _COLS = ("transaction_index, transaction_type, network, currency, amount, timest
 INGEST_RAW_TRANSACTIONS_SQL = f"""
 WITH n AS ({NORMALISED_RAW_SQL}),
 v AS (SELECT DISTINCT * FROM n
-      WHERE transaction_type IN ({_TYPES}) AND channel IN ({_CHANNELS})
+      WHERE transaction_type IN ({TYPES_VALUES}) AND channel IN ({CHANNELS_VALUES})
         AND amount IS NOT NULL AND amount >= 0 AND timestamp IS NOT NULL AND is_fraud IS NOT NULL),
 k AS (SELECT transaction_index FROM v GROUP BY transaction_index HAVING count(*) = 1)
 SELECT {_COLS} FROM v WHERE transaction_index IN (SELECT transaction_index FROM k)
