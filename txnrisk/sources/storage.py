@@ -15,6 +15,7 @@ cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -33,9 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not ckpt:
         ckpt = spark.sparkContext.getCheckpointDir()
     if not ckpt:
-        raise RuntimeError(
-            "No shared output folder: set spark.checkpoint.dir (or "
-            f"{OUTPUT_DIR_SETTING}) to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared output folder: set spark.checkpoint.dir (or "
+                f"{OUTPUT_DIR_SETTING}) to a folder every executor can reach")
+        # A single-machine session: every task runs on this machine.
+        ckpt = tempfile.mkdtemp(prefix="txnrisk-")
+        spark.conf.set(OUTPUT_DIR_SETTING, ckpt)
+        return ckpt
     return ckpt.rstrip("/") + "/txnrisk"
 
 
