@@ -16,7 +16,7 @@ from txnrisk.config import (BALANCE_LOG_FEATURES, BALANCE_LOG_PEAK_HOURS,
                             BALANCE_LOG_TYPES, WAREHOUSE_ENCODED_COLUMNS,
                             WAREHOUSE_FEATURES, WAREHOUSE_PEAK_HOURS)
 from txnrisk.functions.calendar import day_of_week, hour_of, in_hours, month_of
-from txnrisk.operators.order_stats import exact_quantiles
+from txnrisk.operators.order_stats import quantiles_from_counts, value_counts
 
 MAX_VOCABULARY = 100_000
 
@@ -124,13 +124,17 @@ def with_step_hour(log: DataFrame, hours: list[int] = BALANCE_LOG_PEAK_HOURS) ->
 
 def interpolated_quantile(df: DataFrame, column: str, q: float) -> float | None:
     """Exact linearly interpolated quantile of the non-null values (repeats count)."""
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return None
-    h = q * (n - 1)
-    lo, hi = int(h // 1), int(-(-h // 1))
-    ranks = df.sparkSession.createDataFrame([(lo,), (hi,)], "rank long").distinct()
-    got = {r["rank"]: r["value"] for r in exact_quantiles(df, [], column, ranks).collect()}
+    vc = value_counts(df, [], column)
+    try:
+        n = vc.agg(F.sum("_n")).collect()[0][0] or 0
+        if n == 0:
+            return None
+        h = q * (n - 1)
+        lo, hi = int(h // 1), int(-(-h // 1))
+        ranks = df.sparkSession.createDataFrame([(lo,), (hi,)], "rank long")
+        got = {r["rank"]: r["value"] for r in quantiles_from_counts(vc, [], column, "_n", ranks).collect()}
+    finally:
+        vc.unpersist()
     x_lo, x_hi = float(got[lo]), float(got[hi])
     return x_lo + (h - lo) * (x_hi - x_lo)
 

@@ -89,3 +89,39 @@ def model_frame(wh: Warehouse, with_label: bool = True) -> DataFrame:
     return (labelled_rows(wh, with_device=True, with_label=with_label)
             .withColumn("location_risk", F.col("risk_score"))
             .select(*MODEL_COLUMNS))
+
+
+def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bool = False) -> DataFrame:
+    """Counts of analysis rows grouped by transaction and sender attributes.
+
+    Same counts as grouping ``labelled_rows`` by these keys, but planned so
+    that fact rows never meet the sender dimension one by one: labelled
+    transactions are first combined per (sender account, transaction keys)
+    - map-side partial aggregation shrinks even a bulk sender with a large
+    share of all rows to one row per task - and only those partial counts
+    are joined to the sender's account, customer and location.
+
+    ``tx_keys`` and ``dim_keys`` map output names to column expressions over
+    the transaction-plus-label row and the sender dimension.  Returns the
+    keys with ``total_transactions``, ``fraud_cases`` and, with
+    ``with_amounts``, ``amount_cents`` and ``fraud_cents`` (sums of cents).
+    """
+    from txnrisk.functions.rounding import cents
+
+    tx = wh.transactions.select("transaction_id", "sender_account_id", "amount", "currency",
+                                "transaction_type", "channel", "transaction_timestamp")
+    labels = wh.fraud_labels.select("transaction_id", "is_fraud", "fraud_type")
+    fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
+    aggs = [F.count(F.lit(1)).alias("total_transactions"), F.count_if(fraud).alias("fraud_cases")]
+    if with_amounts:
+        aggs += [F.sum(cents("amount")).alias("amount_cents"),
+                 F.sum(F.when(fraud, cents("amount"))).alias("fraud_cents")]
+    per_sender = (tx.join(labels, "transaction_id", "inner")
+                  .groupBy("sender_account_id", *[e.alias(k) for k, e in tx_keys.items()])
+                  .agg(*aggs))
+    dim = sender_dimension(wh).select("account_id", *[e.alias(k) for k, e in dim_keys.items()])
+    joined = per_sender.join(dim, F.col("sender_account_id") == F.col("account_id"), "inner")
+    sums = [F.sum("total_transactions").alias("total_transactions"), F.sum("fraud_cases").alias("fraud_cases")]
+    if with_amounts:
+        sums += [F.sum("amount_cents").alias("amount_cents"), F.sum("fraud_cents").alias("fraud_cents")]
+    return joined.groupBy(*tx_keys, *dim_keys).agg(*sums)

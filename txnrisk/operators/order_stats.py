@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,10 +94,33 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, ranks: DataFra
     per group; it must be small).  Returns group columns, ``rank``, ``value``.
     Ranks outside a group's rows give no row.
     """
-    base = df.where(F.col(value).isNotNull())
-    vc = base.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    vc = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
+          .agg(F.count(F.lit(1)).alias("_n")))
+    return quantiles_from_counts(vc, groups, value, "_n", ranks, buckets)
+
+
+def value_counts(df: DataFrame, groups: list[str], value: str, extra: dict | None = None) -> DataFrame:
+    """Rows per distinct non-null (group, value), persisted for repeated use.
+
+    ``extra`` maps names to further per-row expressions summed per value.
+    The caller unpersists the result.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(e).alias(k) for k, e in (extra or {}).items()]
+    return (df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: str, ranks: DataFrame,
+                          buckets: int = BUCKETS) -> DataFrame:
+    """Exact order statistics from a table of counts per distinct (group, value).
+
+    The picked values are few (one per wanted rank), so they are computed
+    here and returned as a small DataFrame; nothing downstream re-reads the
+    input.
+    """
+    spark = vc.sparkSession
     vb = _with_buckets(vc, groups, value, buckets)
-    totals = vb.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_t"))
+    totals = vb.groupBy(*groups, "_bucket").agg(F.sum(count).alias("_t"))
     w_b = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_o", F.coalesce(F.sum("_t").over(w_b), F.lit(0)))
     r = ranks.select(*[F.col(g).alias(f"_r_{g}") for g in groups],
@@ -112,7 +136,12 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, ranks: DataFra
     chosen = vb.join(wanted, cond2, "inner")
     w_v = Window.partitionBy(*groups, "_bucket", "rank").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
-    below = F.col("_o") + F.coalesce(F.sum("_n").over(w_v), F.lit(0))
-    located = chosen.select(*groups, "rank", F.col(value).alias("value"), "_n", below.alias("_below"))
-    return (located.where((F.col("rank") >= F.col("_below")) & (F.col("rank") < F.col("_below") + F.col("_n")))
-            .select(*groups, "rank", "value"))
+    below = F.col("_o") + F.coalesce(F.sum(count).over(w_v), F.lit(0))
+    located = chosen.select(*groups, "rank", F.col(value).alias("value"), F.col(count).alias("_c"),
+                            below.alias("_below"))
+    picked = (located.where((F.col("rank") >= F.col("_below")) & (F.col("rank") < F.col("_below") + F.col("_c")))
+              .select(*groups, "rank", "value"))
+    rows = picked.collect()
+    schema = T.StructType([vc.schema[g] for g in groups] + [T.StructField("rank", T.LongType()),
+                                                            T.StructField("value", vc.schema[value].dataType)])
+    return spark.createDataFrame([tuple(x) for x in rows], schema)

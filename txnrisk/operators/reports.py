@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import WAREHOUSE_PEAK_HOURS
 from txnrisk.functions.calendar import in_hours
 from txnrisk.functions.rounding import cents, rounded_ratio
-from txnrisk.operators.order_stats import exact_quantiles
+from txnrisk.operators.order_stats import quantiles_from_counts, value_counts
 
 def _fraud():
     return F.coalesce(F.col("is_fraud"), F.lit(False))
@@ -52,6 +52,39 @@ def fraud_by_province(rows: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("fraud_rate"), F.asc("province"))
 
 
+def province_rates(counts: DataFrame) -> DataFrame:
+    """fraud_by_province from per-province counts and fraud cents (see ``frames.sender_rollup``)."""
+    return (counts.select("province", "total_transactions", "fraud_cases",
+                          rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate"),
+                          rounded_ratio("fraud_cents", F.col("fraud_cases") * 100, 2).alias("avg_fraud_amount"))
+            .orderBy(F.desc("fraud_rate"), F.asc("province")))
+
+
+def volume_trend_keys(grain: str = "day") -> dict:
+    return {"period": F.to_date(F.date_trunc(grain, F.col("transaction_timestamp"))),
+            "currency": F.col("currency")}
+
+
+def volume_trend_from_rollup(counts: DataFrame) -> DataFrame:
+    return (counts.select("period", "currency", F.col("total_transactions").alias("transactions"),
+                          (F.col("amount_cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)").alias("total_amount"),
+                          "fraud_cases",
+                          rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate"))
+            .orderBy("period", "currency"))
+
+
+def fraud_vector_from_rollup(counts: DataFrame) -> DataFrame:
+    per_type = counts.where(F.col("fraud_cases") > 0).select(
+        "fraud_type", F.col("fraud_cases").alias("cases"), F.col("fraud_cents").alias("_c"))
+    all_cases = F.sum("cases").over(Window.partitionBy())
+    return (per_type
+            .select("fraud_type", "cases",
+                    rounded_ratio("cases", all_cases, 2, 100).alias("share_pct"),
+                    (F.col("_c") / 100.0).alias("total_amount"),
+                    rounded_ratio("_c", F.col("cases") * 100, 2).alias("avg_amount"))
+            .orderBy(F.desc("cases"), F.asc_nulls_last("fraud_type")))
+
+
 def fraud_by_network(rows: DataFrame) -> DataFrame:
     return fraud_rate_by(rows, "network").orderBy(F.desc("fraud_rate"), F.asc("network"))
 
@@ -76,22 +109,31 @@ def network_counts(rows: DataFrame) -> DataFrame:
 def amount_summary(rows: DataFrame) -> DataFrame:
     """Per is_fraud: count, mean, exact median and maximum amount, to 2 places.
 
-    The median comes from exact order statistics over distinct amounts, so no
-    task ever holds a whole class of rows.
+    The rows are reduced once to counts per distinct (is_fraud, cents); the
+    count, sum, maximum and the exact median (bucketed order statistics, so
+    no task holds a whole class) all come from that small table.
     """
-    base = rows.select("is_fraud", cents("amount_dec").alias("c"))
-    stats = base.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("count"),
-                                         F.sum("c").alias("sum_c"), F.max("c").alias("max_c"))
-    ranks = stats.select("is_fraud", F.explode(F.array(
-        F.floor((F.col("count") - 1) / 2).cast("long"), F.floor(F.col("count") / 2).cast("long"))).alias("rank"))
-    picked = exact_quantiles(base, ["is_fraud"], "c", ranks)
+    vc = value_counts(rows.select("is_fraud", cents("amount_dec").alias("c")), ["is_fraud"], "c")
+    try:
+        stats = vc.groupBy("is_fraud").agg(F.sum("_n").alias("count"), F.sum(F.col("c") * F.col("_n")).alias("sum_c"),
+                                           F.max("c").alias("max_c"))
+        stats_rows = stats.collect()
+        spark = rows.sparkSession
+        schema = "is_fraud boolean, rank long"
+        ranks = spark.createDataFrame(
+            [(r.is_fraud, (r["count"] - 1) // 2) for r in stats_rows]
+            + [(r.is_fraud, r["count"] // 2) for r in stats_rows], schema)
+        picked = quantiles_from_counts(vc, ["is_fraud"], "c", "_n", ranks)
+        stats = spark.createDataFrame([tuple(r) for r in stats_rows], stats.schema)
+    finally:
+        vc.unpersist()
     # One picked rank for an odd count (the middle value), two for an even one.
     mid = (picked.groupBy("is_fraud")
            .agg(F.sum("value").alias("_s"), F.count(F.lit(1)).alias("_k"))
            .select("is_fraud", F.when(F.col("_k") == 1, F.col("_s") * 2).otherwise(F.col("_s")).alias("mid_sum"),
                    F.lit(2).alias("mid_n")))
     return (stats.join(mid, "is_fraud", "left")
-            .select("is_fraud", "count",
+            .select("is_fraud", F.col("count").cast("long").alias("count"),
                     rounded_ratio("sum_c", F.col("count") * 100, 2).alias("avg_amount"),
                     rounded_ratio("mid_sum", F.col("mid_n") * 100, 2).alias("med_amount"),
                     (F.col("max_c") / 100.0).alias("max_amount"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.calendar import day_of_week, hour_of
+from txnrisk.functions.rounding import rounded_ratio
 from txnrisk.operators import features, frames, reports
 from txnrisk.sources.tables import Warehouse, read_table
 
@@ -26,41 +28,61 @@ def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.model_frame(Warehouse.read(spark, tables_dir))
 
 
+def _rollup(spark, tables_dir, tx_keys=None, dim_keys=None, with_amounts=False):
+    return frames.sender_rollup(Warehouse.read(spark, tables_dir), tx_keys or {}, dim_keys or {}, with_amounts)
+
+
+def _rates(counts: DataFrame, key: str) -> DataFrame:
+    return counts.select(key, "total_transactions", "fraud_cases",
+                         rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate"))
+
+
 def fraud_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_overview(_rows(spark, tables_dir))
+    counts = _rollup(spark, tables_dir).agg(F.sum("total_transactions").alias("t"), F.sum("fraud_cases").alias("f"))
+    return counts.select(F.coalesce("t", F.lit(0)).cast("long").alias("total_transactions"),
+                         F.coalesce("f", F.lit(0)).cast("long").alias("fraud_cases"),
+                         rounded_ratio("f", "t", 2, 100).alias("fraud_rate"))
 
 
 def fraud_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_by_province(_rows(spark, tables_dir))
+    wh = Warehouse.read(spark, tables_dir)
+    return reports.province_rates(frames.sender_rollup(wh, {}, {"province": F.col("province")}, True))
 
 
 def fraud_by_network(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_by_network(_rows(spark, tables_dir))
+    counts = _rollup(spark, tables_dir, dim_keys={"network": F.col("network")})
+    return _rates(counts, "network").orderBy(F.desc("fraud_rate"), F.asc("network"))
 
 
 def fraud_by_transaction_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_rate_by(_rows(spark, tables_dir), "transaction_type").orderBy("transaction_type")
+    counts = _rollup(spark, tables_dir, tx_keys={"transaction_type": F.col("transaction_type")})
+    return _rates(counts, "transaction_type").orderBy("transaction_type")
 
 
 def fraud_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_rate_by(_rows(spark, tables_dir), "channel").orderBy("channel")
+    counts = _rollup(spark, tables_dir, tx_keys={"channel": F.col("channel")})
+    return _rates(counts, "channel").orderBy("channel")
 
 
 def fraud_by_urban_rural(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_rate_by(_rows(spark, tables_dir), "urban_rural").orderBy("urban_rural")
+    counts = _rollup(spark, tables_dir, dim_keys={"urban_rural": F.col("urban_rural")})
+    return _rates(counts, "urban_rural").orderBy("urban_rural")
 
 
 def fraud_by_kyc_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_rate_by(_rows(spark, tables_dir), "kyc_level").orderBy("kyc_level")
+    counts = _rollup(spark, tables_dir, dim_keys={"kyc_level": F.col("kyc_level")})
+    return _rates(counts, "kyc_level").orderBy("kyc_level")
 
 
 def fraud_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_rate_by(_rows(spark, tables_dir), "day_of_week").orderBy("day_of_week")
+    counts = _rollup(spark, tables_dir, tx_keys={"day_of_week": day_of_week("transaction_timestamp")})
+    return _rates(counts, "day_of_week").orderBy("day_of_week")
 
 
 def sim_swap_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     flag = F.coalesce(F.col("sim_swap_count") > 0, F.lit(False)).cast("int")
-    return reports.fraud_rate_by(_rows(spark, tables_dir), "sim_swap_risk", flag).orderBy("sim_swap_risk")
+    return _rates(_rollup(spark, tables_dir, dim_keys={"sim_swap_risk": flag}), "sim_swap_risk") \
+        .orderBy("sim_swap_risk")
 
 
 def flagged_device_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,15 +92,22 @@ def flagged_device_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def fraud_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_by_hour(_rows(spark, tables_dir))
+    counts = _rollup(spark, tables_dir, tx_keys={"hour": hour_of("transaction_timestamp")})
+    return (counts.select("hour", "total_transactions", "fraud_cases",
+                          (F.col("fraud_cases") * 100.0 / F.col("total_transactions")).alias("fraud_rate"))
+            .orderBy("hour"))
 
 
 def fraud_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_type_counts(_rows(spark, tables_dir))
+    counts = _rollup(spark, tables_dir, tx_keys={"fraud_type": F.col("fraud_type")})
+    return (counts.where(F.col("fraud_cases") > 0).select("fraud_type", F.col("fraud_cases").alias("cases"))
+            .orderBy(F.desc("cases"), F.asc_nulls_last("fraud_type")))
 
 
 def network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.network_counts(_rows(spark, tables_dir))
+    counts = _rollup(spark, tables_dir, dim_keys={"network": F.col("network")})
+    return (counts.select("network", F.col("total_transactions").alias("transactions"))
+            .orderBy(F.desc("transactions"), F.asc("network")))
 
 
 def amount_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,17 +123,21 @@ def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.volume_trend(_rows(spark, tables_dir))
+    wh = Warehouse.read(spark, tables_dir)
+    return reports.volume_trend_from_rollup(frames.sender_rollup(
+        wh, reports.volume_trend_keys("day"), {}, with_amounts=True))
 
 
 def geographic_hotspots(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     wh = Warehouse.read(spark, tables_dir)
-    by_province = reports.fraud_by_province(frames.labelled_rows(wh))
+    by_province = reports.province_rates(frames.sender_rollup(wh, {}, {"province": F.col("province")}, True))
     return reports.geographic_hotspots(by_province, wh.locations, k)
 
 
 def fraud_vector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fraud_vector_summary(_rows(spark, tables_dir))
+    wh = Warehouse.read(spark, tables_dir)
+    return reports.fraud_vector_from_rollup(frames.sender_rollup(
+        wh, {"fraud_type": F.col("fraud_type")}, {}, with_amounts=True))
 
 
 def balance_log_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
