@@ -137,3 +137,24 @@ def test_province_without_fraud(spark):
     got = {r.province: r for r in reports.fraud_by_province(df).collect()}
     assert got["X"].fraud_rate == 0.0 and got["X"].avg_fraud_amount is None
     assert got["Y"].avg_fraud_amount == 3.0
+
+
+def test_tests_from_counts_equal_tests_from_rows(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [(rnd.random() < 0.2, rnd.choice(["a", "b", "c", None]), float(rnd.randint(100, 90000)) / 100)
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "is_fraud boolean, fraud_type string, amount double")
+    counts = df.groupBy("is_fraud", "fraud_type", "amount").agg(F.count(F.lit(1)).alias("n"))
+    by_rows = stats.welch_t_test(df).collect()[0].asDict()
+    by_counts = stats.welch_from_counts(counts.groupBy("is_fraud", "amount").agg(F.sum("n").alias("n")),
+                                        "is_fraud", "amount", "n").collect()[0].asDict()
+    for k, v in by_rows.items():
+        assert by_counts[k] == pytest.approx(v, rel=1e-9) if isinstance(v, float) else by_counts[k] == v
+    fraud = df.where("is_fraud")
+    a_rows = stats.one_way_anova(fraud).collect()[0].asDict()
+    a_counts = stats.anova_from_counts(
+        counts.where("is_fraud").groupBy("fraud_type", "amount").agg(F.sum("n").alias("n")),
+        "fraud_type", "amount", "n").collect()[0].asDict()
+    for k, v in a_rows.items():
+        assert a_counts[k] == pytest.approx(v, rel=1e-9) if isinstance(v, float) else a_counts[k] == v

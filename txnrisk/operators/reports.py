@@ -10,6 +10,7 @@ already aggregated rows, whose number is bounded by the number of groups.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,18 +108,24 @@ def network_counts(rows: DataFrame) -> DataFrame:
 
 
 def amount_summary(rows: DataFrame) -> DataFrame:
-    """Per is_fraud: count, mean, exact median and maximum amount, to 2 places.
+    """Per is_fraud: count, mean, exact median and maximum amount, to 2 places."""
+    vc = value_counts(rows.select("is_fraud", cents("amount_dec").alias("c")), ["is_fraud"], "c")
+    return amount_summary_from_counts(vc)
+
 
-    The rows are reduced once to counts per distinct (is_fraud, cents); the
-    count, sum, maximum and the exact median (bucketed order statistics, so
-    no task holds a whole class) all come from that small table.
+def amount_summary_from_counts(vc: DataFrame) -> DataFrame:
+    """amount_summary from counts ``_n`` per distinct (is_fraud, cents ``c``).
+
+    The count, sum, maximum and the exact median (bucketed order statistics,
+    so no task holds a whole class) all come from that table, which is
+    persisted here and released before returning.
     """
-    vc = value_counts(rows.select("is_fraud", cents("amount_dec").alias("c")), ["is_fraud"], "c")
+    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = vc.groupBy("is_fraud").agg(F.sum("_n").alias("count"), F.sum(F.col("c") * F.col("_n")).alias("sum_c"),
                                            F.max("c").alias("max_c"))
         stats_rows = stats.collect()
-        spark = rows.sparkSession
+        spark = vc.sparkSession
         schema = "is_fraud boolean, rank long"
         ranks = spark.createDataFrame(
             [(r.is_fraud, (r["count"] - 1) // 2) for r in stats_rows]
@@ -140,6 +147,34 @@ def amount_summary(rows: DataFrame) -> DataFrame:
             .orderBy("is_fraud"))
 
 
+def contingency_from_counts(counts: DataFrame, row: str = "is_peak_hour", col: str = "is_fraud",
+                            count: str = "count") -> DataFrame:
+    """Cells over the observed levels of both flags, 0 for an empty cell (2x2 flags)."""
+    agg = counts.agg(*[F.sum(F.when((F.col(row) == F.lit(p)) & (F.col(col) == F.lit(f)), F.col(count))
+                             .otherwise(0)).alias(f"c{p}{int(f)}") for p in (0, 1) for f in (False, True)])
+    cells = [(p, f) for p in (0, 1) for f in (False, True)]
+    p_obs = {p: F.col(f"c{p}0") + F.col(f"c{p}1") > 0 for p in (0, 1)}
+    f_obs = {f: F.col(f"c0{int(f)}") + F.col(f"c1{int(f)}") > 0 for f in (False, True)}
+    unpacked = agg.select(F.explode(F.array(*[
+        F.struct(F.lit(p).alias(row), F.lit(f).alias(col), F.col(f"c{p}{int(f)}").cast("long").alias("count"),
+                 (p_obs[p] & f_obs[f]).alias("observed")) for p, f in cells])).alias("cell")).select("cell.*")
+    return unpacked.where("observed").drop("observed").orderBy(row, col)
+
+
+def histogram_bin(x, lo: float = 0.0, hi: float = 500.0, bins: int = 50):
+    """Bin index of amount ``x``, null outside [lo, hi]."""
+    w = (hi - lo) / (bins - 1)
+    return F.when((x >= lo) & (x <= hi), F.ceil((x - F.lit(lo)) / F.lit(w) - F.lit(0.5)).cast("int"))
+
+
+def histogram_from_counts(counts: DataFrame, lo: float = 0.0, hi: float = 500.0, bins: int = 50) -> DataFrame:
+    w = (hi - lo) / (bins - 1)
+    return (counts.where(F.col("bin").isNotNull())
+            .groupBy("is_fraud", "bin").agg(F.sum("total_transactions").alias("count"))
+            .select("is_fraud", "bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_center"), "count")
+            .orderBy("is_fraud", "bin"))
+
+
 def peak_fraud_contingency(rows: DataFrame, hours: list[int] = WAREHOUSE_PEAK_HOURS) -> DataFrame:
     """Counts of peak flag by fraud flag over observed levels, empty cells as 0.
 

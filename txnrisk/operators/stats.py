@@ -145,3 +145,47 @@ def one_way_anova(rows: DataFrame, value: str = "amount", group: str = "fraud_ty
     spark = rows.sparkSession
     res = anova_from_groups(spark, [(int(r.n), float(r.m), float(r.v)) for r in stats])
     return spark.createDataFrame([res], ANOVA_SCHEMA)
+
+
+def _moments(counts: DataFrame, group: str, value: str, count: str) -> dict:
+    """Per group: (n, mean, sum of squared deviations) from counts per distinct value.
+
+    Two small aggregations over the counts table: means first, then the
+    squared deviations from them, which keeps the variance exact for large
+    means (no sum-of-squares cancellation).
+    """
+    v = F.col(value).cast("double")
+    first = {r[group]: (int(r["n"]), float(r["m"])) for r in counts.groupBy(group).agg(
+        F.sum(count).alias("n"), (F.sum(v * F.col(count)) / F.sum(count)).alias("m")).collect()}
+    if not first:
+        return {}
+    mean_of = None
+    for g, (_, m) in first.items():
+        mean_of = (F.when(F.col(group).eqNullSafe(F.lit(g)), F.lit(m)) if mean_of is None
+                   else mean_of.when(F.col(group).eqNullSafe(F.lit(g)), F.lit(m)))
+    second = counts.groupBy(group).agg(F.sum(F.col(count) * F.pow(v - mean_of, 2)).alias("ss")).collect()
+    return {r[group]: (first[r[group]][0], first[r[group]][1], float(r["ss"])) for r in second}
+
+
+def welch_from_counts(counts: DataFrame, group: str = "is_fraud", value: str = "amount",
+                      count: str = "n") -> DataFrame:
+    """Welch t-test from counts per distinct (group, value); group true is the fraud side."""
+    spark = counts.sparkSession
+    m = _moments(counts, group, value, count)
+    n1, m1, ss1 = m.get(True, (0, None, None))
+    n0, m0, ss0 = m.get(False, (0, None, None))
+    v1 = ss1 / (n1 - 1) if n1 and n1 > 1 else None
+    v0 = ss0 / (n0 - 1) if n0 and n0 > 1 else None
+    return spark.createDataFrame([welch_from_moments(spark, n1, m1, v1, n0, m0, v0)], WELCH_SCHEMA)
+
+
+def anova_from_counts(counts: DataFrame, group: str = "fraud_type", value: str = "amount",
+                      count: str = "n") -> DataFrame:
+    """One-way ANOVA from counts per distinct (group, value); null groups left out."""
+    spark = counts.sparkSession
+    kept = counts.where(F.col(group).isNotNull())
+    m = _moments(kept, group, value, count)
+    if len(m) > MAX_GROUPS:
+        raise ValueError("too many groups for a one-way ANOVA")
+    res = anova_from_groups(spark, [(n, mean, ss / n) for n, mean, ss in m.values()])
+    return spark.createDataFrame([res], ANOVA_SCHEMA)

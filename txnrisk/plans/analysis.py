@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.config import WAREHOUSE_PEAK_HOURS
+from txnrisk.functions.calendar import hour_of, in_hours
 from txnrisk.functions.keyed import uniform
+from txnrisk.functions.rounding import cents, rounded_ratio
 from txnrisk.operators import frames, metrics, quality, reports, stats
 from txnrisk.sources import storage
 from txnrisk.sources.tables import Warehouse, read_table
@@ -30,30 +32,80 @@ def _peak_rule(rows: DataFrame, hours=WAREHOUSE_PEAK_HOURS) -> DataFrame:
     return rows.withColumn("predicted", F.coalesce(F.col("hour").isin(hours), F.lit(False)))
 
 
+def report_counts(wh: Warehouse) -> DataFrame:
+    """Analysis-row counts per (is_fraud, fraud_type, amount in cents, hour).
+
+    Built with ``frames.sender_rollup`` (combined per sender before the
+    sender join), it holds everything the amount statistics, the peak-hour
+    table, the histogram and the amount AUC need.
+    """
+    keys = {"is_fraud": F.col("is_fraud"), "fraud_type": F.col("fraud_type"),
+            "c": cents("amount"), "hour": hour_of("transaction_timestamp")}
+    return frames.sender_rollup(wh, keys, {}).withColumnRenamed("total_transactions", "n")
+
+
+def _amount_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return (counts.groupBy(*keys, (F.col("c") / 100.0).alias("amount"))
+            .agg(F.sum("n").alias("n"), F.sum("fraud_cases").alias("fraud_cases")))
+
+
+def _peak_counts(counts: DataFrame, hours=WAREHOUSE_PEAK_HOURS) -> DataFrame:
+    return (counts.groupBy(in_hours(F.col("hour"), hours).alias("is_peak_hour"), "is_fraud")
+            .agg(F.sum("n").alias("count")))
+
+
+def _confusion(counts: DataFrame, hours=WAREHOUSE_PEAK_HOURS) -> dict:
+    cells = {(r.is_fraud, bool(r.is_peak_hour)): int(r["count"]) for r in _peak_counts(counts, hours).collect()
+             if r.is_fraud is not None}
+    return {(a, p): cells.get((a, p), 0) for a in (False, True) for p in (False, True)}
+
+
+def _welch(counts: DataFrame) -> DataFrame:
+    return stats.welch_from_counts(_amount_counts(counts, ["is_fraud"]), "is_fraud", "amount", "n")
+
+
+def _anova(counts: DataFrame) -> DataFrame:
+    fraud = counts.where(F.coalesce(F.col("is_fraud"), F.lit(False)))
+    return stats.anova_from_counts(_amount_counts(fraud, ["fraud_type"]), "fraud_type", "amount", "n")
+
+
+def _chi(counts: DataFrame) -> DataFrame:
+    return stats.chi_square_test(reports.contingency_from_counts(_peak_counts(counts)))
+
+
+def _counts(spark, tables_dir):
+    return report_counts(Warehouse.read(spark, tables_dir))
+
+
 def welch_t_test_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.welch_t_test(_rows(spark, tables_dir))
+    return _welch(_counts(spark, tables_dir))
 
 
 def chi_square_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.chi_square_test(reports.peak_fraud_contingency(_rows(spark, tables_dir)))
+    return _chi(_counts(spark, tables_dir))
 
 
 def anova_amount_by_fraud_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _rows(spark, tables_dir).where(F.coalesce(F.col("is_fraud"), F.lit(False)))
-    return stats.one_way_anova(rows)
+    return _anova(_counts(spark, tables_dir))
 
 
-def roc_auc(spark: SparkSession, tables_dir: str, score: str = "amount") -> DataFrame:
-    rows = _rows(spark, tables_dir).withColumn("_label", F.col("is_fraud").cast("double"))
-    return metrics.roc_auc(rows, score, "_label")
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact AUC of the amount as a fraud score."""
+    amounts = _amount_counts(_counts(spark, tables_dir), [])
+    return metrics.roc_auc_from_counts(amounts.withColumn("legit", F.col("n") - F.col("fraud_cases")),
+                                       "amount", "fraud_cases", "legit")
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.classification_report(_peak_rule(_rows(spark, tables_dir)), "is_fraud", "predicted")
+    """Report of the rule 'fraud when the hour is a peak hour'."""
+    return spark.createDataFrame(metrics.report_rows(_confusion(_counts(spark, tables_dir))),
+                                 metrics.REPORT_SCHEMA)
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.confusion_matrix(_peak_rule(_rows(spark, tables_dir)), "is_fraud", "predicted")
+    cm = _confusion(_counts(spark, tables_dir))
+    return spark.createDataFrame([(a, p, n) for (a, p), n in sorted(cm.items())],
+                                 "actual boolean, predicted boolean, count long")
 
 
 def amount_sample(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
@@ -111,28 +163,39 @@ def fraud_statistics_report(spark: SparkSession, tables_dir: str, output_dir: st
     The analysis rows are persisted once and feed every table and test.
     """
     root = output_dir or f"{storage.shared_dir(spark)}/fraud_statistics_report"
-    rows = _rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    wh = Warehouse.read(spark, tables_dir)
+    counts = report_counts(wh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        w = stats.welch_t_test(rows).collect()[0]
-        c = stats.chi_square_test(reports.peak_fraud_contingency(rows)).collect()[0]
-        a = stats.one_way_anova(rows.where(F.coalesce(F.col("is_fraud"), F.lit(False)))).collect()[0]
+        w = _welch(counts).collect()[0]
+        c = _chi(counts).collect()[0]
+        a = _anova(counts).collect()[0]
         tests = spark.createDataFrame([
             ("welch_t", w.t_statistic, w.df, None, w.p_value, w.reject_h0),
             ("chi_square", c.statistic, None if c.df is None else float(c.df), None, c.p_value, c.reject_h0),
             ("anova", a.f_statistic, None if a.df_between is None else float(a.df_between),
              None if a.df_within is None else float(a.df_within), a.p_value, a.reject_h0),
         ], TEST_SCHEMA)
+        hist = counts.groupBy("is_fraud", reports.histogram_bin(F.col("c") / 100.0).alias("bin")) \
+            .agg(F.sum("n").alias("total_transactions"))
+        hourly = counts.groupBy("hour").agg(F.sum("n").alias("total_transactions"),
+                                            F.sum("fraud_cases").alias("fraud_cases"))
         tables = {
-            "amount_summary": reports.amount_summary(rows),
-            "fraud_by_province": reports.fraud_by_province(rows),
-            "fraud_by_network": reports.fraud_by_network(rows),
-            "fraud_by_hour": reports.fraud_by_hour(rows),
-            "amount_histogram": reports.amount_histogram(rows),
+            "amount_summary": reports.amount_summary_from_counts(
+                counts.groupBy("is_fraud", "c").agg(F.sum("n").alias("_n"))),
+            "fraud_by_province": reports.province_rates(
+                frames.sender_rollup(wh, {}, {"province": F.col("province")}, True)),
+            "fraud_by_network": frames.sender_rollup(wh, {}, {"network": F.col("network")}).select(
+                "network", "total_transactions", "fraud_cases",
+                rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate")),
+            "fraud_by_hour": hourly.select("hour", "total_transactions", "fraud_cases",
+                                           (F.col("fraud_cases") * 100.0 / F.col("total_transactions"))
+                                           .alias("fraud_rate")),
+            "amount_histogram": reports.histogram_from_counts(hist),
             "tests": tests,
         }
         run = storage.publish(spark, root, tables)
     finally:
-        rows.unpersist()
+        counts.unpersist()
     return spark.read.parquet(f"{root}/run={run}/tests")
 
 
@@ -140,16 +203,15 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Rewrite the dashboard's three views as one committed run; return rows written per view."""
     root = output_dir or f"{storage.shared_dir(spark)}/dashboard"
     wh = Warehouse.read(spark, tables_dir)
-    rows = frames.labelled_rows(wh).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        views = {
-            "volume_trend": reports.volume_trend(rows, "day"),
-            "geographic_hotspots": reports.geographic_hotspots(reports.fraud_by_province(rows), wh.locations, 5),
-            "fraud_vector_summary": reports.fraud_vector_summary(rows),
-        }
-        run = storage.publish(spark, root, views)
-    finally:
-        rows.unpersist()
+    views = {
+        "volume_trend": reports.volume_trend_from_rollup(
+            frames.sender_rollup(wh, reports.volume_trend_keys("day"), {}, with_amounts=True)),
+        "geographic_hotspots": reports.geographic_hotspots(reports.province_rates(
+            frames.sender_rollup(wh, {}, {"province": F.col("province")}, True)), wh.locations, 5),
+        "fraud_vector_summary": reports.fraud_vector_from_rollup(
+            frames.sender_rollup(wh, {"fraud_type": F.col("fraud_type")}, {}, with_amounts=True)),
+    }
+    run = storage.publish(spark, root, views)
     return storage.published_counts(spark, root, run, list(views))
 
 

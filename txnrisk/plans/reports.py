@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.calendar import day_of_week, hour_of
-from txnrisk.functions.rounding import rounded_ratio
+from txnrisk.config import WAREHOUSE_PEAK_HOURS
+from txnrisk.functions.calendar import day_of_week, hour_of, in_hours
+from txnrisk.functions.rounding import cents, rounded_ratio
 from txnrisk.operators import features, frames, reports
 from txnrisk.sources.tables import Warehouse, read_table
 
@@ -111,15 +112,20 @@ def network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.amount_summary(_rows(spark, tables_dir))
+    counts = _rollup(spark, tables_dir, tx_keys={"is_fraud": F.col("is_fraud"), "c": cents("amount")})
+    return reports.amount_summary_from_counts(counts.withColumnRenamed("total_transactions", "_n"))
 
 
 def peak_fraud_contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.peak_fraud_contingency(_rows(spark, tables_dir))
+    keys = {"is_peak_hour": in_hours(hour_of("transaction_timestamp"), WAREHOUSE_PEAK_HOURS),
+            "is_fraud": F.col("is_fraud")}
+    return reports.contingency_from_counts(_rollup(spark, tables_dir, tx_keys=keys),
+                                           count="total_transactions")
 
 
 def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.amount_histogram(_rows(spark, tables_dir))
+    keys = {"is_fraud": F.col("is_fraud"), "bin": reports.histogram_bin(F.col("amount").cast("double"))}
+    return reports.histogram_from_counts(_rollup(spark, tables_dir, tx_keys=keys))
 
 
 def volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
