@@ -49,9 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's reliable checkpoints at the cluster's checkpoint folder."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if not ckpt:
-            raise RuntimeError("spark.checkpoint.dir is not set")
+        ckpt = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/checkpoints"
         sc.setCheckpointDir(ckpt)
 
 
