@@ -83,7 +83,10 @@ def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list
         train = parts.where(F.col("split") == "train")
         test = parts.where(F.col("split") == "test")
         weights = split.class_weights(train)
-        weighted = split.with_weights(train, weights).persist(StorageLevel.MEMORY_AND_DISK)
+        # Even partitions keep every training pass free of a straggler task.
+        weighted = (split.with_weights(train, weights)
+                    .repartition(spark.sparkContext.defaultParallelism)
+                    .persist(StorageLevel.MEMORY_AND_DISK))
         lr = models.fit_logistic_regression(weighted)
         rf = models.fit_random_forest(weighted, len(feature_names), preset, num_trees=num_trees)
         weighted.unpersist()
