@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk import __version__
 from txnrisk.config import BALANCE_LOG_FEATURES, WAREHOUSE_FEATURES
 from txnrisk.functions.rounding import rounded_ratio
 from txnrisk.operators import features, frames, ingest, metrics, models, split
@@ -58,7 +59,7 @@ class Trained:
 
 def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
     files = sorted(f for n in names for f in read_table(spark, tables_dir, n).inputFiles())
-    return hashlib.sha1(json.dumps(files).encode()).hexdigest()[:16]
+    return hashlib.sha1(json.dumps([__version__, files]).encode()).hexdigest()[:16]
 
 
 def _load(spark: SparkSession, root: str) -> Trained | None:
