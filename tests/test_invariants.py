@@ -204,3 +204,33 @@ def test_large_flag_uses_exact_threshold(spark):
                   F.lit("a").alias("nameOrig"), F.lit("b").alias("nameDest"))).collect()
     assert out[0].threshold == pytest.approx(8.95)
     assert sorted(r.is_large_transaction for r in out) == [0, 0, 0, 1]
+
+
+def test_distinct_sender_estimates_within_five_percent(spark, sf001):
+    from tests.conftest import duck
+    from txnrisk.plans import analysis
+    got = {(r.network, r.month): r.distinct_senders
+           for r in analysis.approx_distinct_senders(spark, sf001).collect()}
+    exact = duck(sf001).execute("""
+        SELECT a.network, CAST(month(t.transaction_timestamp) AS INTEGER), count(DISTINCT t.sender_account_id)
+        FROM transactions t LEFT JOIN accounts a ON a.account_id = t.sender_account_id GROUP BY 1, 2""").fetchall()
+    assert len(got) == len(exact)
+    for net, month, n in exact:
+        assert abs(got[(net, month)] - n) <= 0.05 * n
+
+
+def test_approx_quantiles_within_one_percent_rank(spark, sf001):
+    from txnrisk.plans import analysis
+    tx = spark.read.parquet(f"{sf001}/transactions.parquet")
+    amounts = {}
+    for r in tx.select("transaction_type", F.col("amount").cast("double").alias("a")).collect():
+        amounts.setdefault(r.transaction_type, []).append(r.a)
+    last = {}
+    for r in analysis.approx_amount_quantiles(spark, sf001).collect():
+        vals = amounts[r.transaction_type]
+        n = len(vals)
+        assert r.amount in vals
+        assert sum(v < r.amount for v in vals) / n <= r.quantile + 0.01
+        assert sum(v <= r.amount for v in vals) / n >= r.quantile - 0.01
+        assert r.amount >= last.get(r.transaction_type, float("-inf"))
+        last[r.transaction_type] = r.amount

@@ -16,11 +16,24 @@ from pyspark.sql import functions as F
 from txnrisk.sources.tables import Warehouse
 
 
-def _count(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
+def _count(name: str, df: DataFrame, weight: str | None = None) -> DataFrame:
+    total = F.sum(weight) if weight else F.count(F.lit(1))
+    return (df.agg(F.coalesce(total, F.lit(0)).cast("long").alias("violations"))
+            .select(F.lit(name).alias("check"), "violations"))
+
+
+def _per_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows per key value: a hot key (a bulk sender) is one row per task after map-side combining."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
 
 
 def integrity_checks(wh: Warehouse) -> DataFrame:
+    """One row per check with its number of violating rows.
+
+    Reference checks on transactions count rows per key value first and
+    anti-join only those per-key counts, so the fact table never meets the
+    dimension row by row on a skewed key.
+    """
     tx = wh.transactions
     acc_ids = wh.accounts.select(F.col("account_id").alias("_id"))
     dev_ids = wh.devices.select(F.col("device_id").alias("_id"))
@@ -30,27 +43,29 @@ def integrity_checks(wh: Warehouse) -> DataFrame:
     cust_ids = wh.customers.select(F.col("customer_id").alias("_id"))
     loc_ids = wh.locations.select(F.col("location_id").alias("_id"))
 
-    def anti(df, col, ids):
-        return df.where(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("_id"), "left_anti")
+    def unknown(col: str, ids: DataFrame, skip_null: bool) -> DataFrame:
+        rows = tx.where(F.col(col).isNotNull()) if skip_null else tx
+        return _per_key(rows, col).join(ids, F.col(col) == F.col("_id"), "left_anti")
 
-    sender_currency = (tx.select("sender_account_id", "currency")
-                       .join(wh.accounts.select(F.col("account_id"), F.col("currency").alias("_acc_cur")),
-                             F.col("sender_account_id") == F.col("account_id"), "inner")
-                       .where(~F.col("currency").eqNullSafe(F.col("_acc_cur"))))
+    per_sender_currency = _per_key(tx, "sender_account_id", "currency")
+    mismatch = (per_sender_currency
+                .join(wh.accounts.select("account_id", F.col("currency").alias("_acc_cur")),
+                      F.col("sender_account_id") == F.col("account_id"), "inner")
+                .where(~F.col("currency").eqNullSafe(F.col("_acc_cur"))))
     places = wh.customers.select(F.col("location_id").alias("loc")).unionByName(
         wh.agents.select(F.col("location_id").alias("loc")))
     checks = [
-        _count("sender_unknown", tx.join(acc_ids, F.col("sender_account_id") == F.col("_id"), "left_anti")),
-        _count("receiver_unknown", tx.join(acc_ids, F.col("receiver_account_id") == F.col("_id"), "left_anti")),
+        _count("sender_unknown", unknown("sender_account_id", acc_ids, False), "_rows"),
+        _count("receiver_unknown", unknown("receiver_account_id", acc_ids, False), "_rows"),
         _count("self_transfer", tx.where(F.col("sender_account_id") == F.col("receiver_account_id"))),
         _count("device_missing", tx.where(F.col("device_id").isNull())),
-        _count("device_unknown", anti(tx, "device_id", dev_ids)),
+        _count("device_unknown", unknown("device_id", dev_ids, True), "_rows"),
         _count("agent_missing", tx.where((F.col("channel") == "agent") & F.col("agent_id").isNull())),
         _count("agent_unexpected", tx.where(~F.col("channel").eqNullSafe(F.lit("agent"))
                                             & F.col("agent_id").isNotNull())),
-        _count("agent_unknown", anti(tx, "agent_id", agent_ids)),
+        _count("agent_unknown", unknown("agent_id", agent_ids, True), "_rows"),
         _count("label_missing", tx.join(label_ids, F.col("transaction_id") == F.col("_id"), "left_anti")),
-        _count("currency_mismatch", sender_currency),
+        _count("currency_mismatch", mismatch, "_rows"),
         _count("created_before_transaction", tx.where(F.col("created_at") < F.col("transaction_timestamp"))),
         _count("label_orphan", wh.fraud_labels.join(tx_ids, F.col("transaction_id") == F.col("_id"),
                                                     "left_anti")),

@@ -133,11 +133,17 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimates (1% relative standard error) of senders per network and month."""
+    """HyperLogLog++ estimates (1% relative standard error) of senders per network and month.
+
+    Transactions are first reduced to distinct (sender, month) pairs - a
+    bulk sender becomes twelve rows - and only those pairs are joined to the
+    sender's account for its network.
+    """
     tx = read_table(spark, tables_dir, "transactions").select(
         "sender_account_id", F.month("transaction_timestamp").cast("int").alias("month"))
+    pairs = tx.dropDuplicates(["sender_account_id", "month"])
     acc = read_table(spark, tables_dir, "accounts").select("account_id", "network")
-    joined = tx.join(acc, F.col("sender_account_id") == F.col("account_id"), "left")
+    joined = pairs.join(acc, F.col("sender_account_id") == F.col("account_id"), "left")
     return (joined.groupBy("network", "month")
             .agg(F.approx_count_distinct("sender_account_id", rsd=0.01).cast("double").alias("distinct_senders"))
             .orderBy("network", "month"))
