@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +72,17 @@ def load_warehouse(spark: SparkSession, tables_dir: str, seed: int = 42, id_offs
             raise ValueError(f"append needs id_offset above the committed ids (max {top})")
         top_dev = storage.read_published(spark, root, "devices").agg(F.max("device_id")).collect()[0][0]
         device_offset = (top_dev or 0) + 1
-    tables = loading.warehouse_load(
-        _clean(spark, tables_dir), read_table(spark, tables_dir, "accounts"),
-        read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "agents"),
-        seed=seed, id_offset=id_offset, device_id_offset=device_offset,
-        load_time=datetime.now().replace(microsecond=0))
-    run = storage.publish(spark, root, tables, mode=mode)
+    # The clean rows feed four branches (accounts, devices, agents, facts).
+    clean = _clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = loading.warehouse_load(
+            clean, read_table(spark, tables_dir, "accounts"),
+            read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "agents"),
+            seed=seed, id_offset=id_offset, device_id_offset=device_offset,
+            load_time=datetime.now().replace(microsecond=0))
+        run = storage.publish(spark, root, tables, mode=mode)
+    finally:
+        clean.unpersist()
     return spark.read.parquet(f"{root}/run={run}/transactions")
 
 
