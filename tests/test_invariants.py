@@ -234,3 +234,30 @@ def test_approx_quantiles_within_one_percent_rank(spark, sf001):
         assert sum(v <= r.amount for v in vals) / n >= r.quantile - 0.01
         assert r.amount >= last.get(r.transaction_type, float("-inf"))
         last[r.transaction_type] = r.amount
+
+
+def test_load_warehouse_laws(spark, odd):
+    from txnrisk.plans import loading as load_jobs
+    root = os.path.join(_scratch(), "warehouse")
+    tx = load_jobs.load_warehouse(spark, odd, output_dir=root)
+    labels = storage.read_published(spark, root, "fraud_labels")
+    devices = storage.read_published(spark, root, "devices")
+    accounts = spark.read.parquet(f"{odd}/accounts.parquet").where("account_status = 'active'")
+    agents = spark.read.parquet(f"{odd}/agents.parquet")
+    n = tx.count()
+    assert n == labels.count() == tx.join(labels, "transaction_id").count()
+    assert tx.select("transaction_id").distinct().count() == n
+    assert tx.join(accounts, F.col("sender_account_id") == F.col("account_id"), "left_anti").count() == 0
+    assert tx.join(accounts, F.col("receiver_account_id") == F.col("account_id"), "left_anti").count() == 0
+    assert tx.join(devices, "device_id", "left_anti").count() == 0
+    assert tx.where("agent_id IS NOT NULL").join(agents, "agent_id", "left_anti").count() == 0
+    assert tx.where("(channel = 'agent') <> (agent_id IS NOT NULL)").count() == 0
+    assert tx.where("status <> 'completed'").count() == 0
+    again = load_jobs.load_warehouse(spark, odd, output_dir=root)
+    cols = [c for c in tx.columns if c != "created_at"]
+    assert rows_of_df(again.select(cols)) == rows_of_df(tx.select(cols))
+    assert storage.read_published(spark, root, "transactions").count() == n
+
+
+def rows_of_df(df):
+    return Counter(map(tuple, df.collect()))
