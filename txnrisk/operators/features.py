@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.config import (BALANCE_LOG_FEATURES, BALANCE_LOG_PEAK_HOURS,
-                            BALANCE_LOG_TYPES, WAREHOUSE_ENCODED_COLUMNS,
+from txnrisk.config import (BALANCE_LOG_FEATURES, BALANCE_LOG_PEAK_HOURS, WAREHOUSE_ENCODED_COLUMNS,
                             WAREHOUSE_FEATURES, WAREHOUSE_PEAK_HOURS)
 from txnrisk.functions.calendar import day_of_week, hour_of, in_hours, month_of
 from txnrisk.operators.order_stats import quantiles_from_counts, value_counts
@@ -184,7 +183,3 @@ def balance_features(kept: DataFrame, threshold: float | None = None,
     df = apply_codes(df, type_codes)
     feats = F.array(*[F.col(c).cast("double") for c in BALANCE_LOG_FEATURES])
     return df.select("*", feats.alias("features"), F.col("isFraud").cast("double").alias("label"))
-
-
-def valid_balance_types() -> list[str]:
-    return list(BALANCE_LOG_TYPES)

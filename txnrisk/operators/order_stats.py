@@ -14,8 +14,8 @@ label's legitimate class alone is ~95% of all rows.  Instead:
    offsets back;
 4. run the ordered window within (group, bucket) only.
 
-``exact_quantiles`` first finds the bucket that holds each wanted rank and
-windows only those buckets.
+``quantiles_from_counts`` first finds the bucket that holds each wanted rank
+and windows only those buckets.
 """
 
 from __future__ import annotations

@@ -28,10 +28,6 @@ def _rows(spark, tables_dir, with_device=False):
     return frames.labelled_rows(Warehouse.read(spark, tables_dir), with_device=with_device)
 
 
-def _peak_rule(rows: DataFrame, hours=WAREHOUSE_PEAK_HOURS) -> DataFrame:
-    return rows.withColumn("predicted", F.coalesce(F.col("hour").isin(hours), F.lit(False)))
-
-
 def report_counts(wh: Warehouse) -> DataFrame:
     """Analysis-row counts per (is_fraud, fraud_type, amount in cents, hour).
 
