@@ -261,3 +261,29 @@ def test_load_warehouse_laws(spark, odd):
 
 def rows_of_df(df):
     return Counter(map(tuple, df.collect()))
+
+
+def test_scoring_reuses_saved_model_and_rejects_unknown_codes(spark):
+    from tests.conftest import data_dir
+    from txnrisk.plans import models as model_jobs
+    small = data_dir("sf0.001")
+    trained = model_jobs.train_warehouse(spark, small, num_trees=5)
+    train_scores = {r.transaction_id: r.probability for r in trained.table(spark, "scores")
+                    .where("model = 'logistic_regression'").collect()}
+    new = {r.transaction_id: r for r in model_jobs.score_new_transactions(spark, small).collect()}
+    assert all(new[t].probability == pytest.approx(p, abs=1e-12) for t, p in train_scores.items())
+    assert all(r.prediction == int(r.probability > 0.5) for r in new.values())
+    # a copy of the tables in which one transaction uses a channel the model never saw
+    copy = os.path.join(_scratch(), "tables")
+    for name in ["transactions", "fraud_labels", "accounts", "customers", "locations", "devices", "agents"]:
+        df = spark.read.parquet(f"{small}/{name}.parquet")
+        if name == "transactions":
+            first = df.agg(F.min("transaction_id")).collect()[0][0]
+            df = df.withColumn("channel", F.when(F.col("transaction_id") == first, F.lit("fax"))
+                               .otherwise(F.col("channel")))
+        df.write.parquet(f"{copy}/{name}.parquet")
+    out_root = os.path.join(_scratch(), "scores")
+    scored = model_jobs.score_new_transactions(spark, copy, output_dir=out_root, model_tables_dir=small)
+    rejects = storage.read_published(spark, out_root, "rejects").collect()
+    assert [r.transaction_id for r in rejects if "channel" in r.reason] == [first]
+    assert scored.where(F.col("transaction_id") == first).count() == 0

@@ -234,14 +234,15 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_new_transactions(spark: SparkSession, tables_dir: str, model: str = "logistic_regression",
-                           output_dir: str | None = None) -> DataFrame:
-    """Score every transaction of ``tables_dir`` with the saved model and its saved codes.
+                           output_dir: str | None = None, model_tables_dir: str | None = None) -> DataFrame:
+    """Score every transaction of ``tables_dir`` with a saved model and its saved codes.
 
-    Rows whose text has no saved code, or that lack a feature, go to a
-    reject table instead of being guessed; the scores are written and
-    returned.
+    The model is the newest committed training on ``model_tables_dir``
+    (default: the same folder), trained first if there is none.  Rows whose
+    text has no saved code, or that lack a feature, go to a reject table
+    instead of being guessed; the scores are written and returned.
     """
-    trained = trained_warehouse(spark, tables_dir)
+    trained = trained_warehouse(spark, model_tables_dir or tables_dir)
     root = output_dir or f"{storage.shared_dir(spark)}/scores"
     frame = frames.model_frame(Warehouse.read(spark, tables_dir), with_label=False)
     coded = features.apply_codes(features.with_risk_flags(frame), trained.codes)
