@@ -158,3 +158,15 @@ def test_tests_from_counts_equal_tests_from_rows(spark):
         "fraud_type", "amount", "n").collect()[0].asDict()
     for k, v in a_rows.items():
         assert a_counts[k] == pytest.approx(v, rel=1e-9) if isinstance(v, float) else a_counts[k] == v
+
+
+def test_auc_with_many_buckets_equals_one_bucket(spark, monkeypatch):
+    import random
+    from txnrisk.operators import order_stats
+    rnd = random.Random(5)
+    rows = [(float(rnd.randint(0, 400)), float(rnd.random() < 0.25)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "s double, label double")
+    one = metrics.roc_auc(df, "s").collect()[0].auc
+    monkeypatch.setattr(order_stats, "ROWS_PER_BUCKET", 20)
+    many = metrics.roc_auc(df, "s").collect()[0].auc
+    assert many == pytest.approx(one, abs=1e-12)

@@ -29,10 +29,16 @@ from pyspark.sql import types as T
 
 BUCKETS = 256
 MAX_GROUPS = 1000
+# Distinct values one ordered window task handles comfortably.
+ROWS_PER_BUCKET = 200_000
 
 
-def _with_buckets(vc: DataFrame, groups: list[str], value: str, buckets: int) -> DataFrame:
+def _with_buckets(vc: DataFrame, groups: list[str], value: str, buckets: int | None) -> DataFrame:
     spark = vc.sparkSession
+    if buckets is None:
+        # As many buckets as the distinct values need, at most BUCKETS.
+        distinct = vc.count()
+        buckets = min(BUCKETS, max(1, -(-distinct // ROWS_PER_BUCKET)))
     if buckets <= 1:
         return vc.withColumn("_bucket", F.lit(0))
     pcts = [i / buckets for i in range(1, buckets)]
@@ -59,7 +65,7 @@ def _with_buckets(vc: DataFrame, groups: list[str], value: str, buckets: int) ->
 
 def cumulative_counts(df: DataFrame, groups: list[str], value: str,
                       counts: dict[str, object] | None = None,
-                      buckets: int = BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Per distinct non-null (group, value): the counts and the counts strictly below.
 
     ``counts`` maps an output name to a 0/1 (or weight) column of ``df``;
@@ -87,7 +93,7 @@ def cumulative_counts(df: DataFrame, groups: list[str], value: str,
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, ranks: DataFrame,
-                    buckets: int = BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """The value at each wanted 0-based rank of each group, exactly.
 
     ``ranks`` has the group columns and a ``rank`` column (one or more rows
@@ -111,7 +117,7 @@ def value_counts(df: DataFrame, groups: list[str], value: str, extra: dict | Non
 
 
 def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: str, ranks: DataFrame,
-                          buckets: int = BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Exact order statistics from a table of counts per distinct (group, value).
 
     The picked values are few (one per wanted rank), so they are computed
