@@ -79,7 +79,11 @@ def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list
     """Split, weight, fit both models, evaluate on the test rows and publish everything."""
     run = storage.new_run_id()
     rows = rows.select(*keys, "features", "label")
-    parts = split.stratified_split(rows, "label", keys).persist(StorageLevel.MEMORY_AND_DISK)
+    # The split feeds both fits, the scoring and the evaluation: a reliable
+    # checkpoint in the cluster's checkpoint folder cuts the lineage of the
+    # join, features and split, so a lost executor re-reads it instead.
+    storage.ensure_checkpoint_dir(spark)
+    parts = split.stratified_split(rows, "label", keys).checkpoint(eager=True)
     try:
         train = parts.where(F.col("split") == "train")
         test = parts.where(F.col("split") == "test")
