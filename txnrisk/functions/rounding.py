@@ -38,3 +38,12 @@ def cents(amount: Column | str) -> Column:
 def round_half_away(x: Column | str, scale: int = 2) -> Column:
     """Round a double half away from zero, working on its shortest decimal form."""
     return F.round(_col(x).cast("double"), scale)
+
+
+def rounded_ratio_value(num: int | None, den: int | None, scale: int = 2, factor: int = 1) -> float | None:
+    """``rounded_ratio`` for Python integers, on the driver."""
+    if num is None or not den:
+        return None
+    n = int(num) * int(factor) * 10 ** scale
+    q = (2 * abs(n) + int(den)) // (2 * int(den))
+    return (q if n >= 0 else -q) / 10 ** scale

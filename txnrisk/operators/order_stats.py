@@ -102,7 +102,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, ranks: DataFra
     """
     vc = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
           .agg(F.count(F.lit(1)).alias("_n")))
-    return quantiles_from_counts(vc, groups, value, "_n", ranks, buckets)
+    wanted = [tuple(r) for r in ranks.select(*groups, F.col("rank").cast("long")).limit(MAX_RANKS + 1).collect()]
+    return quantiles_from_counts(vc, groups, value, "_n", wanted, buckets)
 
 
 def value_counts(df: DataFrame, groups: list[str], value: str, extra: dict | None = None) -> DataFrame:
@@ -116,38 +117,59 @@ def value_counts(df: DataFrame, groups: list[str], value: str, extra: dict | Non
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: str, ranks: DataFrame,
+MAX_RANKS = 10_000
+
+
+def _group_match(groups: list[str], values) -> object:
+    cond = F.lit(True)
+    for g, v in zip(groups, values):
+        cond = cond & F.col(g).eqNullSafe(F.lit(v))
+    return cond
+
+
+def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: str, ranks: list[tuple],
                           buckets: int | None = None) -> DataFrame:
     """Exact order statistics from a table of counts per distinct (group, value).
 
-    The picked values are few (one per wanted rank), so they are computed
-    here and returned as a small DataFrame; nothing downstream re-reads the
-    input.
+    ``ranks`` lists (group values..., rank) tuples; they are few (at most
+    ``MAX_RANKS``) and become literal conditions, so locating them needs no
+    join.  With one
+    bucket a single ordered window per group runs; otherwise only the
+    buckets that hold a wanted rank are windowed.  The picked values are
+    returned as a small DataFrame.
     """
     spark = vc.sparkSession
+    wanted_ranks = sorted(set(tuple(r) for r in ranks), key=repr)
+    if len(wanted_ranks) > MAX_RANKS:
+        raise ValueError(f"more than {MAX_RANKS} ranks wanted")
+    schema = T.StructType([vc.schema[g] for g in groups] + [T.StructField("rank", T.LongType()),
+                                                            T.StructField("value", vc.schema[value].dataType)])
+    if not wanted_ranks:
+        return spark.createDataFrame([], schema)
     vb = _with_buckets(vc, groups, value, buckets)
     totals = vb.groupBy(*groups, "_bucket").agg(F.sum(count).alias("_t"))
     w_b = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_o", F.coalesce(F.sum("_t").over(w_b), F.lit(0)))
-    r = ranks.select(*[F.col(g).alias(f"_r_{g}") for g in groups],
-                     F.col("rank").cast("long").alias("rank")).distinct()
-    cond = reduce(lambda a, b: a & b,
-                  [offsets[g].eqNullSafe(F.col(f"_r_{g}")) for g in groups]
-                  + [(F.col("rank") >= F.col("_o")) & (F.col("rank") < F.col("_o") + F.col("_t"))])
-    wanted = F.broadcast(offsets.join(F.broadcast(r), cond, "inner")
-                         .select(*[F.col(g).alias(f"_w_{g}") for g in groups],
-                                 F.col("_bucket").alias("_w_bucket"), "rank", "_o"))
-    cond2 = reduce(lambda a, b: a & b,
-                   [vb[g].eqNullSafe(F.col(f"_w_{g}")) for g in groups] + [vb["_bucket"] == F.col("_w_bucket")])
-    chosen = vb.join(wanted, cond2, "inner")
-    w_v = Window.partitionBy(*groups, "_bucket", "rank").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, -1)
-    below = F.col("_o") + F.coalesce(F.sum(count).over(w_v), F.lit(0))
-    located = chosen.select(*groups, "rank", F.col(value).alias("value"), F.col(count).alias("_c"),
-                            below.alias("_below"))
-    picked = (located.where((F.col("rank") >= F.col("_below")) & (F.col("rank") < F.col("_below") + F.col("_c")))
-              .select(*groups, "rank", "value"))
-    rows = picked.collect()
-    schema = T.StructType([vc.schema[g] for g in groups] + [T.StructField("rank", T.LongType()),
-                                                            T.StructField("value", vc.schema[value].dataType)])
-    return spark.createDataFrame([tuple(x) for x in rows], schema)
+    # (group values, bucket, bucket offset) of every bucket holding a wanted rank
+    hold = F.lit(False)
+    for wr in wanted_ranks:
+        r = wr[-1]
+        hold = hold | (_group_match(groups, wr[:-1]) & (F.col("_o") <= r) & (F.lit(r) < F.col("_o") + F.col("_t")))
+    cells = [tuple(x) for x in offsets.where(hold).select(*groups, "_bucket", "_o").collect()]
+    if not cells:
+        return spark.createDataFrame([], schema)
+    in_cell = F.lit(False)
+    offset = F.lit(None).cast("long")
+    for cell in cells:
+        m = _group_match(groups, cell[:-2]) & (F.col("_bucket") == F.lit(cell[-2]))
+        in_cell = in_cell | m
+        offset = F.when(m, F.lit(int(cell[-1]))).otherwise(offset)
+    w_v = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    located = (vb.where(in_cell)
+               .withColumn("_below", offset + F.coalesce(F.sum(count).over(w_v), F.lit(0))))
+    picks = F.array(*[F.when(_group_match(groups, wr[:-1]), F.lit(wr[-1])) for wr in wanted_ranks])
+    picked = (located.select(*groups, value, count, "_below", F.explode(picks).alias("rank"))
+              .where(F.col("rank").isNotNull() & (F.col("_below") <= F.col("rank"))
+                     & (F.col("rank") < F.col("_below") + F.col(count)))
+              .select(*groups, "rank", F.col(value).alias("value")))
+    return spark.createDataFrame([tuple(x) for x in picked.collect()], schema)

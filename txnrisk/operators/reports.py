@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import WAREHOUSE_PEAK_HOURS
 from txnrisk.functions.calendar import in_hours
-from txnrisk.functions.rounding import cents, rounded_ratio
+from txnrisk.functions.rounding import cents, rounded_ratio, rounded_ratio_value
 from txnrisk.operators.order_stats import quantiles_from_counts, value_counts
 
 def _fraud():
@@ -113,38 +113,35 @@ def amount_summary(rows: DataFrame) -> DataFrame:
     return amount_summary_from_counts(vc)
 
 
+AMOUNT_SUMMARY_SCHEMA = ("is_fraud boolean, count long, avg_amount double, med_amount double, "
+                         "max_amount double")
+
+
 def amount_summary_from_counts(vc: DataFrame) -> DataFrame:
     """amount_summary from counts ``_n`` per distinct (is_fraud, cents ``c``).
 
     The count, sum, maximum and the exact median (bucketed order statistics,
-    so no task holds a whole class) all come from that table, which is
-    persisted here and released before returning.
+    so no task holds a whole class) all come from that table; the few
+    resulting numbers are rounded exactly on the driver.
     """
+    spark = vc.sparkSession
     vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = vc.groupBy("is_fraud").agg(F.sum("_n").alias("count"), F.sum(F.col("c") * F.col("_n")).alias("sum_c"),
-                                           F.max("c").alias("max_c"))
-        stats_rows = stats.collect()
-        spark = vc.sparkSession
-        schema = "is_fraud boolean, rank long"
-        ranks = spark.createDataFrame(
-            [(r.is_fraud, (r["count"] - 1) // 2) for r in stats_rows]
-            + [(r.is_fraud, r["count"] // 2) for r in stats_rows], schema)
-        picked = quantiles_from_counts(vc, ["is_fraud"], "c", "_n", ranks)
-        stats = spark.createDataFrame([tuple(r) for r in stats_rows], stats.schema)
+        stats = vc.groupBy("is_fraud").agg(F.sum("_n").alias("count"),
+                                           F.sum(F.col("c") * F.col("_n")).alias("sum_c"),
+                                           F.max("c").alias("max_c")).collect()
+        ranks = [(r.is_fraud, (r["count"] - 1) // 2) for r in stats] + [(r.is_fraud, r["count"] // 2) for r in stats]
+        picked = quantiles_from_counts(vc, ["is_fraud"], "c", "_n", ranks).collect()
     finally:
         vc.unpersist()
-    # One picked rank for an odd count (the middle value), two for an even one.
-    mid = (picked.groupBy("is_fraud")
-           .agg(F.sum("value").alias("_s"), F.count(F.lit(1)).alias("_k"))
-           .select("is_fraud", F.when(F.col("_k") == 1, F.col("_s") * 2).otherwise(F.col("_s")).alias("mid_sum"),
-                   F.lit(2).alias("mid_n")))
-    return (stats.join(mid, "is_fraud", "left")
-            .select("is_fraud", F.col("count").cast("long").alias("count"),
-                    rounded_ratio("sum_c", F.col("count") * 100, 2).alias("avg_amount"),
-                    rounded_ratio("mid_sum", F.col("mid_n") * 100, 2).alias("med_amount"),
-                    (F.col("max_c") / 100.0).alias("max_amount"))
-            .orderBy("is_fraud"))
+    at = {(r.is_fraud, r.rank): int(r.value) for r in picked}
+    out = []
+    for r in sorted(stats, key=lambda x: (x.is_fraud is not None, x.is_fraud)):
+        n = int(r["count"])
+        mid = at[(r.is_fraud, (n - 1) // 2)] + at[(r.is_fraud, n // 2)]
+        out.append((r.is_fraud, n, rounded_ratio_value(r.sum_c, n * 100), rounded_ratio_value(mid, 200),
+                    int(r.max_c) / 100.0))
+    return spark.createDataFrame(out, AMOUNT_SUMMARY_SCHEMA)
 
 
 def contingency_from_counts(counts: DataFrame, row: str = "is_peak_hour", col: str = "is_fraud",
