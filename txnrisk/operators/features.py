@@ -130,7 +130,7 @@ def interpolated_quantile(df: DataFrame, column: str, q: float) -> float | None:
             return None
         h = q * (n - 1)
         lo, hi = int(h // 1), int(-(-h // 1))
-        got = {r["rank"]: r["value"] for r in quantiles_from_counts(vc, [], column, "_n", [(lo,), (hi,)]).collect()}
+        got = {rank: v for rank, v in quantiles_from_counts(vc, [], column, "_n", [(lo,), (hi,)])}
     finally:
         vc.unpersist()
     x_lo, x_hi = float(got[lo]), float(got[hi])

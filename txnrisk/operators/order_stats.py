@@ -103,7 +103,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, ranks: DataFra
     vc = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
           .agg(F.count(F.lit(1)).alias("_n")))
     wanted = [tuple(r) for r in ranks.select(*groups, F.col("rank").cast("long")).limit(MAX_RANKS + 1).collect()]
-    return quantiles_from_counts(vc, groups, value, "_n", wanted, buckets)
+    schema = T.StructType([vc.schema[g] for g in groups] + [T.StructField("rank", T.LongType()),
+                                                            T.StructField("value", vc.schema[value].dataType)])
+    return df.sparkSession.createDataFrame(quantiles_from_counts(vc, groups, value, "_n", wanted, buckets), schema)
 
 
 def value_counts(df: DataFrame, groups: list[str], value: str, extra: dict | None = None) -> DataFrame:
@@ -128,24 +130,21 @@ def _group_match(groups: list[str], values) -> object:
 
 
 def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: str, ranks: list[tuple],
-                          buckets: int | None = None) -> DataFrame:
+                          buckets: int | None = None) -> list[tuple]:
     """Exact order statistics from a table of counts per distinct (group, value).
 
     ``ranks`` lists (group values..., rank) tuples; they are few (at most
     ``MAX_RANKS``) and become literal conditions, so locating them needs no
     join.  With one
     bucket a single ordered window per group runs; otherwise only the
-    buckets that hold a wanted rank are windowed.  The picked values are
-    returned as a small DataFrame.
+    buckets that hold a wanted rank are windowed.  Returns the few picked
+    (group values..., rank, value) tuples.
     """
-    spark = vc.sparkSession
     wanted_ranks = sorted(set(tuple(r) for r in ranks), key=repr)
     if len(wanted_ranks) > MAX_RANKS:
         raise ValueError(f"more than {MAX_RANKS} ranks wanted")
-    schema = T.StructType([vc.schema[g] for g in groups] + [T.StructField("rank", T.LongType()),
-                                                            T.StructField("value", vc.schema[value].dataType)])
     if not wanted_ranks:
-        return spark.createDataFrame([], schema)
+        return []
     vb = _with_buckets(vc, groups, value, buckets)
     totals = vb.groupBy(*groups, "_bucket").agg(F.sum(count).alias("_t"))
     w_b = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -157,7 +156,7 @@ def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: s
         hold = hold | (_group_match(groups, wr[:-1]) & (F.col("_o") <= r) & (F.lit(r) < F.col("_o") + F.col("_t")))
     cells = [tuple(x) for x in offsets.where(hold).select(*groups, "_bucket", "_o").collect()]
     if not cells:
-        return spark.createDataFrame([], schema)
+        return []
     in_cell = F.lit(False)
     offset = F.lit(None).cast("long")
     for cell in cells:
@@ -172,4 +171,4 @@ def quantiles_from_counts(vc: DataFrame, groups: list[str], value: str, count: s
               .where(F.col("rank").isNotNull() & (F.col("_below") <= F.col("rank"))
                      & (F.col("rank") < F.col("_below") + F.col(count)))
               .select(*groups, "rank", F.col(value).alias("value")))
-    return spark.createDataFrame([tuple(x) for x in picked.collect()], schema)
+    return [tuple(x) for x in picked.collect()]

@@ -131,10 +131,10 @@ def amount_summary_from_counts(vc: DataFrame) -> DataFrame:
                                            F.sum(F.col("c") * F.col("_n")).alias("sum_c"),
                                            F.max("c").alias("max_c")).collect()
         ranks = [(r.is_fraud, (r["count"] - 1) // 2) for r in stats] + [(r.is_fraud, r["count"] // 2) for r in stats]
-        picked = quantiles_from_counts(vc, ["is_fraud"], "c", "_n", ranks).collect()
+        picked = quantiles_from_counts(vc, ["is_fraud"], "c", "_n", ranks)
     finally:
         vc.unpersist()
-    at = {(r.is_fraud, r.rank): int(r.value) for r in picked}
+    at = {(g, rank): int(v) for g, rank, v in picked}
     out = []
     for r in sorted(stats, key=lambda x: (x.is_fraud is not None, x.is_fraud)):
         n = int(r["count"])
