@@ -92,7 +92,8 @@ def model_frame(wh: Warehouse, with_label: bool = True) -> DataFrame:
             .select(*MODEL_COLUMNS))
 
 
-def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bool = False) -> DataFrame:
+def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bool = False,
+                  with_device: bool = False) -> DataFrame:
     """Counts of analysis rows grouped by transaction and sender attributes.
 
     Same counts as grouping ``labelled_rows`` by these keys, but planned so
@@ -106,9 +107,15 @@ def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bo
     the transaction-plus-label row and the sender dimension.  Returns the
     keys with ``total_transactions``, ``fraud_cases`` and, with
     ``with_amounts``, ``amount_cents`` and ``fraud_cents`` (sums of cents).
+    With ``with_device`` the transaction's ``device_flagged`` (the device's
+    is_flagged, null without a matching device) can be used in ``tx_keys``.
     """
-    tx = wh.transactions.select("transaction_id", "sender_account_id", "amount", "currency",
+    tx = wh.transactions.select("transaction_id", "sender_account_id", "device_id", "amount", "currency",
                                 "transaction_type", "channel", "transaction_timestamp")
+    if with_device:
+        devices = wh.devices.select(F.col("device_id").alias("_device_id"),
+                                    F.col("is_flagged").alias("device_flagged"))
+        tx = tx.join(devices, F.col("device_id") == F.col("_device_id"), "left")
     labels = wh.fraud_labels.select("transaction_id", "is_fraud", "fraud_type")
     fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
     aggs = [F.count(F.lit(1)).alias("total_transactions"), F.count_if(fraud).alias("fraud_cases")]

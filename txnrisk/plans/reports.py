@@ -88,8 +88,9 @@ def sim_swap_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_device_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     flag = F.coalesce(F.col("device_flagged"), F.lit(False)).cast("int")
-    rows = _rows(spark, tables_dir, with_device=True)
-    return reports.fraud_rate_by(rows, "device_flagged_encoded", flag).orderBy("device_flagged_encoded")
+    counts = frames.sender_rollup(Warehouse.read(spark, tables_dir), {"device_flagged_encoded": flag}, {},
+                                  with_device=True)
+    return _rates(counts, "device_flagged_encoded").orderBy("device_flagged_encoded")
 
 
 def fraud_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
