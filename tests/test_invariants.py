@@ -287,3 +287,19 @@ def test_scoring_reuses_saved_model_and_rejects_unknown_codes(spark):
     rejects = storage.read_published(spark, out_root, "rejects").collect()
     assert [r.transaction_id for r in rejects if "channel" in r.reason] == [first]
     assert scored.where(F.col("transaction_id") == first).count() == 0
+
+
+def test_amount_sample_equals_smallest_draws_of_analysis_rows(spark, odd):
+    from txnrisk.functions.keyed import uniform
+    from txnrisk.operators import frames as fr
+    from txnrisk.plans import analysis
+    from txnrisk.sources.tables import Warehouse
+    samples = {}
+    for n in (300, 25_000):
+        got = {r.transaction_id for r in analysis.amount_sample(spark, odd, n=n).collect()}
+        rows = fr.labelled_rows(Warehouse.read(spark, odd)).withColumn("_u", uniform(42, "sample", "transaction_id"))
+        want = {r.transaction_id for r in rows.orderBy("_u", "transaction_id").limit(n).collect()}
+        assert got == want and len(got) == min(n, rows.count())
+        samples[n] = got
+    other = {r.transaction_id for r in analysis.amount_sample(spark, odd, n=300, seed=7).collect()}
+    assert len(other) == 300 and other != samples[300]

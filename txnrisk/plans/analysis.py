@@ -107,13 +107,28 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_sample(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """A seeded simple random sample without replacement: the n smallest keyed draws.
 
-    ``orderBy(...).limit(n)`` plans as a distributed top-n: each task keeps
-    its n best rows and only those reach the final merge.
+    The sample is taken from labelled transactions first: the k smallest
+    draws (k a little above n) come from a distributed top-k, in which each
+    task keeps only its k best rows.  Only those k candidates are joined to
+    the sender chain; if fewer than n of them are analysis rows, k grows and
+    the step repeats.  The result equals the n smallest draws among all
+    analysis rows, without joining every transaction on the skewed sender key.
     """
-    rows = _rows(spark, tables_dir)
-    u = uniform(seed, "sample", "transaction_id")
-    return (rows.select("transaction_id", "amount", "is_fraud", u.alias("_u"))
-            .orderBy("_u", "transaction_id").limit(n).drop("_u"))
+    wh = Warehouse.read(spark, tables_dir)
+    labelled = (wh.transactions.select("transaction_id", "sender_account_id", "amount")
+                .join(wh.fraud_labels.select("transaction_id", "is_fraud"), "transaction_id", "inner")
+                .withColumn("_u", uniform(seed, "sample", "transaction_id")))
+    senders = frames.sender_dimension(wh).select("account_id")
+    k = n + n // 10 + 100
+    while True:
+        candidates = labelled.orderBy("_u", "transaction_id").limit(k)
+        kept = candidates.join(senders, F.col("sender_account_id") == F.col("account_id"), "left_semi")
+        got = kept.count()
+        if got >= n or k >= labelled.count():
+            break
+        k *= 2
+    return (kept.orderBy("_u", "transaction_id").limit(n)
+            .select("transaction_id", F.col("amount").cast("double").alias("amount"), "is_fraud"))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
