@@ -3,8 +3,9 @@
 A row is late when it was stored (created_at) more than 24 hours after the
 transaction happened; that is a property of the row itself, so late rows
 are split off without state and written to a side sink.  On-time rows are
-joined to the fraud labels (a stream-static left join: no label means not
-fraud) and counted per one-hour window of transaction_timestamp.
+joined to the ids of fraud-labelled transactions (a stream-static left
+join; no label means not fraud) and counted per one-hour window of
+transaction_timestamp.
 
 The aggregation runs in update mode with a 48-hour watermark on
 transaction_timestamp.  Rows arrive in created_at order, and an on-time row
@@ -43,7 +44,10 @@ def start_hourly(stream: DataFrame, labels: DataFrame, updates_path: str, late_p
     """Start the hourly-count and late-row queries; returns both handles."""
     late = stream.where(_late(stream))
     on_time = stream.where(~_late(stream))
-    fraud = labels.select("transaction_id", F.col("is_fraud").alias("_fraud"))
+    # Only fraud labels change a count, so the static side of the join is the
+    # fraud transaction ids alone (a few percent of all labels), de-duplicated.
+    fraud = (labels.where(F.col("is_fraud")).select("transaction_id").distinct()
+             .withColumn("_fraud", F.lit(True)))
     counts = (on_time.select("transaction_id", "transaction_timestamp")
               .join(fraud, "transaction_id", "left")
               .withColumn("_event", ntz_as_instant("transaction_timestamp"))
