@@ -303,3 +303,15 @@ def test_amount_sample_equals_smallest_draws_of_analysis_rows(spark, odd):
         samples[n] = got
     other = {r.transaction_id for r in analysis.amount_sample(spark, odd, n=300, seed=7).collect()}
     assert len(other) == 300 and other != samples[300]
+
+
+def test_hot_sender_split_gives_the_same_rows(spark, sf001, monkeypatch):
+    from txnrisk.operators import frames as fr
+    from txnrisk.sources.tables import Warehouse
+    wh = Warehouse.read(spark, sf001)
+    plain = Counter(map(tuple, fr.analysis_frame(wh).collect()))
+    monkeypatch.setattr(fr, "HOT_MIN_ROWS", 10)
+    monkeypatch.setattr(fr, "HOT_SHARE", 0.002)
+    assert len(fr.hot_senders(wh.transactions)) >= 1
+    split_rows = Counter(map(tuple, fr.analysis_frame(wh).collect()))
+    assert split_rows == plain

@@ -34,6 +34,38 @@ def sender_dimension(wh: Warehouse) -> DataFrame:
             .drop("customer_id", "location_id"))
 
 
+# A sender is hot when it sends at least this share of all transactions and
+# at least HOT_MIN_ROWS of them; at most 1 / HOT_SHARE senders can be hot.
+HOT_SHARE = 0.001
+HOT_MIN_ROWS = 1_000_000
+
+
+def hot_senders(transactions: DataFrame) -> list:
+    """Sender ids with a large share of all transactions (at most 1 / HOT_SHARE of them)."""
+    per_sender = transactions.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("n"))
+    total = per_sender.agg(F.sum("n")).collect()[0][0] or 0
+    threshold = max(HOT_MIN_ROWS, int(total * HOT_SHARE))
+    hot = (per_sender.where((F.col("n") >= threshold) & F.col("sender_account_id").isNotNull())
+           .limit(int(1 / HOT_SHARE) + 1).collect())
+    return [r.sender_account_id for r in hot]
+
+
+def join_senders(fact: DataFrame, dim: DataFrame, hot: list) -> DataFrame:
+    """Inner join of fact rows to the sender dimension, hot senders split off.
+
+    Rows of hot senders meet a broadcast of just those senders' dimension
+    rows (at most 1 / HOT_SHARE rows), so no task receives a hot sender's
+    rows; all other rows take the ordinary join that Spark plans by size.
+    """
+    on = F.col("sender_account_id") == F.col("account_id")
+    if not hot:
+        return fact.join(dim, on, "inner")
+    is_hot = F.col("sender_account_id").isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(F.col("account_id").isin(hot))), on, "inner")
+    rest = fact.where(~is_hot | F.col("sender_account_id").isNull()).join(dim, on, "inner")
+    return hot_part.unionByName(rest)
+
+
 def labelled_rows(wh: Warehouse, with_device: bool = False, with_label: bool = True) -> DataFrame:
     """Analysis rows with every column later steps use.
 
@@ -50,8 +82,7 @@ def labelled_rows(wh: Warehouse, with_device: bool = False, with_label: bool = T
     else:
         tx = tx.select("*", F.lit(None).cast("boolean").alias("is_fraud"),
                        F.lit(None).cast("string").alias("fraud_type"))
-    rows = (tx.join(sender_dimension(wh),
-                  F.col("sender_account_id") == F.col("account_id"), "inner"))
+    rows = join_senders(tx, sender_dimension(wh), hot_senders(wh.transactions))
     if with_device:
         devices = wh.devices.select(F.col("device_id").alias("_device_id"),
                                     F.col("is_flagged").alias("device_flagged"))
