@@ -315,3 +315,19 @@ def test_hot_sender_split_gives_the_same_rows(spark, sf001, monkeypatch):
     assert len(fr.hot_senders(wh.transactions)) >= 1
     split_rows = Counter(map(tuple, fr.analysis_frame(wh).collect()))
     assert split_rows == plain
+
+
+def test_balance_log_models_follow_the_quota(spark, odd):
+    from txnrisk.plans import models as model_jobs
+    kept = model_jobs.kept_balance_log(spark, odd)
+    counts = {r.isFraud: r["count"] for r in kept.groupBy("isFraud").count().collect()}
+    q = split.quotas({float(k): v for k, v in counts.items()}, 0.2)
+    trained = model_jobs.train_balance_log(spark, odd, output_dir=os.path.join(_scratch(), "bl"), num_trees=5)
+    rows = {r.model: r for r in trained.table(spark, "metrics").collect()}
+    assert set(rows) == {"logistic_regression", "random_forest"}
+    for r in rows.values():
+        assert r.train_rows + r.test_rows == sum(counts.values())
+        assert r.test_rows == sum(q.values()) and r.test_fraud == q[1.0]
+        assert 0.0 <= r.test_auc <= 1.0
+    quarantine = trained.table(spark, "quarantine").count()
+    assert quarantine + kept.count() == spark.read.parquet(f"{odd}/balance_log.parquet").count()
