@@ -32,13 +32,17 @@ def test_split_is_exact_and_partition_independent(spark):
     assert sum(q.values()) == 600
 
 
-def test_split_buckets_cut_exactly(spark, monkeypatch):
-    monkeypatch.setattr(split, "ROWS_PER_BUCKET", 50)
+def test_split_buckets_cut_exactly(spark):
     rows = [(i, 1.0 if i % 9 == 0 else 0.0) for i in range(1, 1001)]
     df = spark.createDataFrame(rows, "transaction_id long, label double")
-    got = Counter((r.label, r.split) for r in split.stratified_split(df, "label", "transaction_id").collect())
-    q = split.quotas({0.0: 889, 1.0: 111}, 0.2)
-    assert got[(0.0, "test")] == q[0.0] and got[(1.0, "test")] == q[1.0]
+    for buckets in (1, 7, 1 << 14):
+        got = Counter((r.label, r.split) for r in
+                      split.stratified_split(df, "label", "transaction_id", buckets=buckets).collect())
+        q = split.quotas({0.0: 889, 1.0: 111}, 0.2)
+        assert got[(0.0, "test")] == q[0.0] and got[(1.0, "test")] == q[1.0]
+    one = {r.transaction_id: r.split for r in split.stratified_split(df, "label", "transaction_id", buckets=1).collect()}
+    many = {r.transaction_id: r.split for r in split.stratified_split(df, "label", "transaction_id", buckets=7).collect()}
+    assert one == many
 
 
 def test_logistic_fit_reaches_summed_objective_minimum(spark):
