@@ -34,7 +34,7 @@ class WordTokenizer:
     emptied when it holds ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
@@ -45,7 +45,7 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Tokenize many new words in one call, with a zero character between them."""
-        ids = np.array(self.tokenizer.encode(" \0 ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(np.flatnonzero(ids == np.frombuffer(self.between, "<u4")[0]), len(ids)).tolist()
         data, start = ids.tobytes(), 0
         for word, end in zip(words, ends, strict=True):
@@ -63,19 +63,21 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        parts = {w: self._parts(w) for w in set().union(*split)}
-        needed = {x for pair in parts.values() for x in pair}
-        if len(self.known) + len(needed) > self.most:
+        words = set().union(*split)
+        if len(self.known) + len(words) > self.most:
             self.known.clear()
-        new = sorted(needed - self.known.keys())
+        parts = {w: self._parts(w) for w in words if w not in self.known}
+        new = sorted(x for x in {x for pair in parts.values() for x in pair} if x not in self.known)
         plain = [w for w in new if w and "\0" not in w]
-        for at in range(0, len(plain), 2000):
-            self._learn(plain[at:at + 2000])
+        for at in range(0, len(plain), 500):
+            self._learn(plain[at:at + 500])
         for word in new:
             if word not in self.known:
                 self.known[word] = self._one(word)
-        ids = {w: self.known[core] + self.known[tail] for w, (core, tail) in parts.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        for word, (core, tail) in parts.items():
+            if tail or core != word:
+                self.known[word] = self.known[core] + self.known[tail]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @functools.cache
