@@ -34,7 +34,7 @@ class WordTokenizer:
     emptied when it holds ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
