@@ -274,7 +274,7 @@ def test_scoring_reuses_saved_model_and_rejects_unknown_codes(spark):
     trained = model_jobs.train_warehouse(spark, small, num_trees=5)
     train_scores = {r.transaction_id: r.probability for r in trained.table(spark, "scores")
                     .where("model = 'logistic_regression'").collect()}
-    new = {r.transaction_id: r for r in model_jobs.score_new_transactions(spark, small).collect()}
+    new = {r.transaction_id: r for r in model_jobs.score_new_transactions(spark, small, num_trees=5).collect()}
     assert all(new[t].probability == pytest.approx(p, abs=1e-12) for t, p in train_scores.items())
     assert all(r.prediction == int(r.probability > 0.5) for r in new.values())
     # a copy of the tables in which one transaction uses a channel the model never saw
@@ -287,7 +287,7 @@ def test_scoring_reuses_saved_model_and_rejects_unknown_codes(spark):
                                .otherwise(F.col("channel")))
         df.write.parquet(f"{copy}/{name}.parquet")
     out_root = os.path.join(_scratch(), "scores")
-    scored = model_jobs.score_new_transactions(spark, copy, output_dir=out_root, model_tables_dir=small)
+    scored = model_jobs.score_new_transactions(spark, copy, output_dir=out_root, model_tables_dir=small, num_trees=5)
     rejects = storage.read_published(spark, out_root, "rejects").collect()
     assert [r.transaction_id for r in rejects if "channel" in r.reason] == [first]
     assert scored.where(F.col("transaction_id") == first).count() == 0
@@ -313,12 +313,46 @@ def test_hot_sender_split_gives_the_same_rows(spark, sf001, monkeypatch):
     from txnrisk.operators import frames as fr
     from txnrisk.sources.tables import Warehouse
     wh = Warehouse.read(spark, sf001)
-    plain = Counter(map(tuple, fr.analysis_frame(wh).collect()))
-    monkeypatch.setattr(fr, "HOT_MIN_ROWS", 10)
-    monkeypatch.setattr(fr, "HOT_SHARE", 0.002)
-    assert len(fr.hot_senders(wh.transactions)) >= 1
+    assert 1 in fr.hot_senders(wh.transactions)  # the account that sends a tenth of all transactions
     split_rows = Counter(map(tuple, fr.analysis_frame(wh).collect()))
-    assert split_rows == plain
+    monkeypatch.setattr(fr, "HOT_SHARE", 1.0)
+    assert fr.hot_senders(wh.transactions) == []
+    assert split_rows == Counter(map(tuple, fr.analysis_frame(wh).collect()))
+
+
+def test_saved_models_follow_their_data(spark):
+    from tests.conftest import data_dir
+    from txnrisk.plans import models as model_jobs
+    folder = os.path.join(_scratch(), "tables")
+    for name in [*model_jobs.WAREHOUSE_INPUTS, "agents"]:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    first = model_jobs.trained_warehouse(spark, folder, num_trees=2)
+    assert model_jobs.trained_warehouse(spark, folder, num_trees=2).run == first.run
+    assert model_jobs.trained_warehouse(spark, folder, num_trees=3).rf.getNumTrees == 3
+    new = spark.read.parquet(f"{folder}/transactions.parquet").limit(5).withColumn("transaction_id", -F.col("transaction_id"))
+    new.coalesce(1).write.mode("append").parquet(f"{folder}/transactions.parquet")
+    assert model_jobs.score_new_transactions(spark, folder, num_trees=2).where("transaction_id < 0").count() > 0
+    root = model_jobs._models_root(spark, "warehouse", folder, 2)
+    assert storage.committed_runs(spark, root) == [first.run]  # scoring does not fit again
+    assert model_jobs.trained_warehouse(spark, folder, num_trees=2).run != first.run
+
+
+def test_times_do_not_depend_on_zones(spark):
+    from datetime import datetime
+    from txnrisk.functions.calendar import naive, ntz_from_seconds, ntz_seconds
+    from txnrisk.operators.loading import randomize_created_at
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    at = datetime(2024, 3, 10, 2, 30)  # an hour that New York skipped
+    try:
+        for other in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            row = spark.range(1).select(naive(at).alias("t")).select("t", ntz_seconds("t").alias("s"), ntz_from_seconds(ntz_seconds("t")).alias("b"))
+            assert row.collect() == [(at, 1710037800, at)]
+            ends = randomize_created_at(spark.range(50_000).withColumnRenamed("id", "transaction_id")).agg(F.min("created_at"), F.max("created_at"))
+            low, high = ends.collect()[0]
+            assert datetime(2024, 1, 1) <= low < datetime(2024, 1, 2) and datetime(2024, 12, 30) < high <= datetime(2024, 12, 31)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_balance_log_models_follow_the_quota(spark, odd):

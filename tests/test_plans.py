@@ -2,6 +2,7 @@
 
 import re
 
+from txnrisk.operators import frames
 from txnrisk.plans import analysis, reports
 
 
@@ -20,7 +21,8 @@ def test_rate_report_prunes_columns_and_aggregates_per_sender(spark, sf001, caps
     assert re.search(r"Keys \[1\]: \[sender_account_id#\d+L\]\nFunctions \[2\]: \[partial_count", plan)
 
 
-def test_no_forced_broadcast_of_growing_tables(spark, sf001, capsys):
+def test_no_forced_broadcast_of_growing_tables(spark, sf001, capsys, monkeypatch):
+    monkeypatch.setattr(frames, "HOT_SHARE", 1.0)  # without hot senders, whose few rows are broadcast
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -33,6 +33,11 @@ def _move_in(src, dst_folder, name):
 def test_ingest_stream_restart_neither_loses_nor_repeats(spark, odd):
     scratch = tempfile.mkdtemp(prefix="txnrisk-stream-")
     raw = spark.read.parquet(f"{odd}/raw_transactions.parquet")
+    # Two rows that differ only in which phone is missing are different rows.
+    one = raw.where("sender_phone is not null and is_fraud is not null").orderBy("transaction_index").limit(1)
+    number = F.lit(None).cast("string")
+    raw = raw.union(one.withColumn("sender_phone", F.lit("0770000000")).withColumn("receiver_phone", number)).union(
+        one.withColumn("receiver_phone", F.lit("0770000000")).withColumn("sender_phone", number))
     staged = _split_files(raw, os.path.join(scratch, "staged"), "transaction_index")
     watched = os.path.join(scratch, "watched")
     os.makedirs(watched)

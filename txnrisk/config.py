@@ -42,10 +42,10 @@ TYPE_PROFILES = {
 }
 
 # Generator market shares of the three networks.
-NETWORK_SHARES = [("EcoCash", 0.7323), ("OneMoney", 0.2478), ("Telecel", 0.0199)]
+NETWORK_SHARES = [("Tengo", 0.7323), ("Nyota", 0.2478), ("Kudu", 0.0199)]
 
 # Generator currency shares.
-CURRENCY_SHARES = [("USD", 0.80), ("ZiG", 0.20)]
+CURRENCY_SHARES = [("USD", 0.80), ("ZWG", 0.20)]
 
 # Generator channel shares.
 CHANNEL_SHARES = [("USSD", 0.55), ("app", 0.30), ("agent", 0.15)]
@@ -54,7 +54,7 @@ CHANNEL_SHARES = [("USSD", 0.55), ("app", 0.30), ("agent", 0.15)]
 PHONE_PREFIXES = [("077", 0.45), ("078", 0.30), ("071", 0.15), ("073", 0.05), ("072", 0.05)]
 
 # Reference number prefix of generated transactions.
-REFERENCE_PREFIX = "ZFG"
+REFERENCE_PREFIX = "MTX"
 
 # Device models handed out by the warehouse load.
 DEVICE_MODELS = ["Samsung A15", "Tecno Spark", "Infinix Hot", "Samsung A05", "iPhone 11", "Huawei Y9"]

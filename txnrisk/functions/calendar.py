@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,17 +29,17 @@ def in_hours(hour: Column, hours: list[int]) -> Column:
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def ntz_seconds(ts: Column | str) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to a naive timestamp, as written."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), F.col(ts) if isinstance(ts, str) else ts)
+def naive(at: datetime) -> Column:
+    """A literal naive timestamp, whatever the zones of the session and the machine."""
+    return F.lit(at.isoformat(" ")).cast("timestamp_ntz")
 
 
-def ntz_as_instant(ts: Column | str) -> Column:
-    """The naive time read as UTC, as a zoned timestamp (what event-time operators need)."""
-    return F.timestamp_seconds(ntz_seconds(ts))
+def ntz_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a naive timestamp, as written."""
+    since = (F.col(ts) if isinstance(ts, str) else ts) - F.expr(_EPOCH)
+    return F.floor(since.cast("interval second").cast("decimal(20, 6)")).cast("long")
 
 
-def instant_as_ntz(ts: Column | str) -> Column:
-    """Inverse of ``ntz_as_instant``."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("SECOND", F.unix_seconds(col), F.expr(_EPOCH))
+def ntz_from_seconds(seconds: Column) -> Column:
+    """Inverse of ``ntz_seconds``."""
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds)

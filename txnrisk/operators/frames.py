@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.keys import spread_nulls
 from txnrisk.functions.calendar import day_of_week, hour_of, month_of
 from txnrisk.functions.rounding import cents
 from txnrisk.sources.tables import Warehouse
@@ -34,19 +35,16 @@ def sender_dimension(wh: Warehouse) -> DataFrame:
             .drop("customer_id", "location_id"))
 
 
-# A sender is hot when it sends at least this share of all transactions and
-# at least HOT_MIN_ROWS of them; at most 1 / HOT_SHARE senders can be hot.
+# A sender is hot when it sends more than this share of all transactions;
+# fewer than 1 / HOT_SHARE senders can.
 HOT_SHARE = 0.001
-HOT_MIN_ROWS = 1_000_000
 
 
 def hot_senders(transactions: DataFrame) -> list:
-    """Sender ids with a large share of all transactions (at most 1 / HOT_SHARE of them)."""
+    """Sender ids with a large share of all transactions (fewer than 1 / HOT_SHARE of them)."""
     per_sender = transactions.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("n"))
     total = per_sender.agg(F.sum("n")).collect()[0][0] or 0
-    threshold = max(HOT_MIN_ROWS, int(total * HOT_SHARE))
-    hot = (per_sender.where((F.col("n") >= threshold) & F.col("sender_account_id").isNotNull())
-           .limit(int(1 / HOT_SHARE) + 1).collect())
+    hot = per_sender.where((F.col("n") > total * HOT_SHARE) & F.col("sender_account_id").isNotNull()).collect()
     return [r.sender_account_id for r in hot]
 
 
@@ -66,6 +64,15 @@ def join_senders(fact: DataFrame, dim: DataFrame, hot: list) -> DataFrame:
     return hot_part.unionByName(rest)
 
 
+def with_device_flag(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add ``device_flagged``, the device's is_flagged or null without a matching device.
+
+    Rows without a device get a key of their own, so that they don't meet in one task.
+    """
+    known = devices.select(F.col("device_id").alias("_device_id"), F.col("is_flagged").alias("device_flagged"))
+    return rows.join(known, (spread_nulls("device_id", "transaction_id") == F.col("_device_id")) & F.col("device_id").isNotNull(), "left")
+
+
 def labelled_rows(wh: Warehouse, with_device: bool = False, with_label: bool = True) -> DataFrame:
     """Analysis rows with every column later steps use.
 
@@ -84,9 +91,7 @@ def labelled_rows(wh: Warehouse, with_device: bool = False, with_label: bool = T
                        F.lit(None).cast("string").alias("fraud_type"))
     rows = join_senders(tx, sender_dimension(wh), hot_senders(wh.transactions))
     if with_device:
-        devices = wh.devices.select(F.col("device_id").alias("_device_id"),
-                                    F.col("is_flagged").alias("device_flagged"))
-        rows = rows.join(devices, F.col("device_id") == F.col("_device_id"), "left")
+        rows = with_device_flag(rows, wh.devices)
     ts = F.col("transaction_timestamp")
     rows = rows.select(
         "*",
@@ -144,9 +149,7 @@ def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bo
     tx = wh.transactions.select("transaction_id", "sender_account_id", "device_id", "amount", "currency",
                                 "transaction_type", "channel", "transaction_timestamp")
     if with_device:
-        devices = wh.devices.select(F.col("device_id").alias("_device_id"),
-                                    F.col("is_flagged").alias("device_flagged"))
-        tx = tx.join(devices, F.col("device_id") == F.col("_device_id"), "left")
+        tx = with_device_flag(tx, wh.devices)
     labels = wh.fraud_labels.select("transaction_id", "is_fraud", "fraud_type")
     fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
     aggs = [F.count(F.lit(1)).alias("total_transactions"), F.count_if(fraud).alias("fraud_cases")]

@@ -12,7 +12,7 @@ does not depend on how the input is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 64
@@ -33,3 +33,12 @@ def with_copy_key(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return (numbered.withColumn("copy_index", (F.col("_offset") + idx).cast("long"))
             .withColumnRenamed("_h1", "row_hash").withColumnRenamed("_h2", "row_hash2")
             .drop("_salt", "_offset"))
+
+
+def spread_nulls(key: str, row: str) -> Column:
+    """The long column ``key`` with a negative hash of ``row`` in place of null.
+
+    As a join key it deals rows without a key out over all tasks.  The join
+    needs ``key IS NOT NULL`` as a further condition.
+    """
+    return F.coalesce(F.col(key), -F.abs(F.hash(row).cast("long")) - 1)

@@ -19,6 +19,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.calendar import naive
+from txnrisk.operators.keys import spread_nulls
 from txnrisk.config import DEVICE_MODELS
 from txnrisk.functions.keyed import uniform
 
@@ -134,7 +136,7 @@ def assign_agents(clean: DataFrame, agents: DataFrame, seed: int = 42) -> DataFr
         return clean.select("transaction_index", "channel", F.lit(None).cast("long").alias("agent_id"))
     pos = F.when(is_agent, F.floor(uniform(seed, "agent", "transaction_index") * n).cast("long"))
     return (clean.select("transaction_index", "channel", pos.alias("_p"))
-            .join(a, F.col("_p") == F.col("position"), "left")
+            .join(a, (spread_nulls("_p", "transaction_index") == F.col("position")) & F.col("_p").isNotNull(), "left")
             .select("transaction_index", "channel", "agent_id"))
 
 
@@ -170,7 +172,7 @@ def warehouse_load(clean: DataFrame, accounts: DataFrame, customers: DataFrame,
     tx = (build_transactions(clean, id_offset)
           .withColumn("transaction_index", F.col("transaction_id") - F.lit(id_offset))
           .join(acc, "transaction_index").join(dev, "transaction_index").join(agt, "transaction_index")
-          .withColumn("created_at", F.lit(load_time).cast("timestamp_ntz"))
+          .withColumn("created_at", naive(load_time))
           .select(*TRANSACTION_COLUMNS))
     return {"devices": devices, "transactions": tx, "fraud_labels": build_fraud_labels(clean, id_offset)}
 
@@ -200,5 +202,5 @@ def randomize_created_at(transactions: DataFrame, seed: int = 42,
     """created_at replaced by start plus a uniform whole second in [0, end - start]."""
     span = int((end - start).total_seconds())
     offset = F.floor(uniform(seed, "created_at", "transaction_id") * F.lit(span + 1)).cast("long")
-    new = F.timestamp_add("SECOND", offset, F.lit(start).cast("timestamp_ntz"))
+    new = naive(start) + F.make_dt_interval(secs=offset)
     return transactions.withColumn("created_at", new)

@@ -104,9 +104,9 @@ def randomize_created_at(spark: SparkSession, tables_dir: str, seed: int = 42,
     return spark.read.parquet(f"{root}/run={run}/transactions")
 
 
-def generate_labelled_transactions(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """As many synthetic labelled transactions as the raw export has rows, over its locations."""
-    n = read_table(spark, tables_dir, "raw_transactions").count()
+def generate_labelled_transactions(spark: SparkSession, tables_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """``n`` synthetic labelled transactions over the folder's locations, by default as many as the raw export has rows."""
+    n = read_table(spark, tables_dir, "raw_transactions").count() if n is None else n
     return synth.generate_transactions(spark, n, read_table(spark, tables_dir, "locations"), seed)
 
 

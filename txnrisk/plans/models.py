@@ -58,16 +58,27 @@ class Trained:
 
 
 def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
-    files = sorted(f for n in names for f in read_table(spark, tables_dir, n).inputFiles())
-    return hashlib.sha1(json.dumps([__version__, files]).encode()).hexdigest()[:16]
+    """Identifies the library version and the data: every file's path, size and modification time."""
+    files = sorted((r.path, r.length, str(r.modificationTime)) for n in names for r in
+                   spark.read.format("binaryFile").load(table_path(tables_dir, n)).select("path", "length", "modificationTime").collect())
+    return hashlib.sha1(json.dumps([__version__, files]).encode()).hexdigest()
 
 
-def _load(spark: SparkSession, root: str) -> Trained | None:
+def _models_root(spark: SparkSession, kind: str, tables_dir: str, num_trees: int) -> str:
+    """Where the models of one tables folder are kept; each training is a new run there."""
+    folder = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{storage.shared_dir(spark)}/{kind}_models/{folder}-{num_trees}-trees"
+
+
+def _load(spark: SparkSession, root: str, data: str | None = None) -> Trained | None:
+    """The newest committed training under ``root``; none if it was fitted to other data than ``data``."""
     runs = storage.committed_runs(spark, root)
     if not runs:
         return None
     run = runs[-1]
     meta = json.loads(spark.read.text(f"{root}/run={run}/meta").collect()[0].value)
+    if data not in (None, meta["data"]):
+        return None
     return Trained(root, run, meta["feature_names"], meta["codes"], meta["threshold"],
                    LogisticRegressionModel.load(f"{root}/models-{run}/logistic_regression"),
                    RandomForestClassificationModel.load(f"{root}/models-{run}/random_forest"))
@@ -75,7 +86,7 @@ def _load(spark: SparkSession, root: str) -> Trained | None:
 
 def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list[str],
                      feature_names: list[str], preset: str, codes: dict, threshold: float | None,
-                     extra_tables: dict[str, DataFrame] | None = None, num_trees: int = 100) -> Trained:
+                     extra_tables: dict[str, DataFrame] | None = None, num_trees: int = 100, data: str = "") -> Trained:
     """Split, weight, fit both models, evaluate on the test rows and publish everything."""
     run = storage.new_run_id()
     rows = rows.select(*keys, "features", "label")
@@ -119,7 +130,7 @@ def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list
     }
     _write_run(spark, root, run, side)
     meta = json.dumps({"feature_names": feature_names, "codes": codes, "threshold": threshold,
-                       "preset": preset})
+                       "preset": preset, "data": data})
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{root}/run={run}/meta")
     storage.commit(spark, root, run, sorted(list(tables) + list(side) + ["meta"]))
     return Trained(root, run, feature_names, codes, threshold, lr, rf)
@@ -150,10 +161,7 @@ def _evaluate(spark: SparkSession, scored: DataFrame, parts: DataFrame, weights:
 
 # ------------------------------------------------------------- warehouse
 
-def _warehouse_root(spark, tables_dir, output_dir=None):
-    fp = _fingerprint(spark, tables_dir, ["transactions", "fraud_labels", "accounts", "customers",
-                                          "locations", "devices"])
-    return output_dir or f"{storage.shared_dir(spark)}/warehouse_models/{fp}"
+WAREHOUSE_INPUTS = ["transactions", "fraud_labels", "accounts", "customers", "locations", "devices"]
 
 
 def warehouse_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
@@ -165,14 +173,18 @@ def warehouse_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dic
 
 def train_warehouse(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     num_trees: int = 100) -> Trained:
-    root = _warehouse_root(spark, tables_dir, output_dir)
+    root = output_dir or _models_root(spark, "warehouse", tables_dir, num_trees)
+    data = _fingerprint(spark, tables_dir, WAREHOUSE_INPUTS)
     rows, codes = warehouse_rows(spark, tables_dir)
     return _fit_and_publish(spark, root, rows, ["transaction_id"], WAREHOUSE_FEATURES, "warehouse",
-                            codes, None, num_trees=num_trees)
+                            codes, None, num_trees=num_trees, data=data)
 
 
-def trained_warehouse(spark: SparkSession, tables_dir: str) -> Trained:
-    return _load(spark, _warehouse_root(spark, tables_dir)) or train_warehouse(spark, tables_dir)
+def trained_warehouse(spark: SparkSession, tables_dir: str, num_trees: int = 100) -> Trained:
+    """The saved models if they were fitted to the folder's present data, else newly fitted ones."""
+    data = _fingerprint(spark, tables_dir, WAREHOUSE_INPUTS)
+    return (_load(spark, _models_root(spark, "warehouse", tables_dir, num_trees), data)
+            or train_warehouse(spark, tables_dir, num_trees=num_trees))
 
 
 def warehouse_fraud_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,15 +249,19 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_new_transactions(spark: SparkSession, tables_dir: str, model: str = "logistic_regression",
-                           output_dir: str | None = None, model_tables_dir: str | None = None) -> DataFrame:
+                           output_dir: str | None = None, model_tables_dir: str | None = None,
+                           num_trees: int = 100) -> DataFrame:
     """Score every transaction of ``tables_dir`` with a saved model and its saved codes.
 
     The model is the newest committed training on ``model_tables_dir``
-    (default: the same folder), trained first if there is none.  Rows whose
+    (default: the same folder), whatever arrived there since; it is trained
+    first only if there is none.  Rows whose
     text has no saved code, or that lack a feature, go to a reject table
     instead of being guessed; the scores are written and returned.
     """
-    trained = trained_warehouse(spark, model_tables_dir or tables_dir)
+    source = model_tables_dir or tables_dir
+    trained = (_load(spark, _models_root(spark, "warehouse", source, num_trees))
+               or train_warehouse(spark, source, num_trees=num_trees))
     root = output_dir or f"{storage.shared_dir(spark)}/scores"
     frame = frames.model_frame(Warehouse.read(spark, tables_dir), with_label=False)
     coded = features.apply_codes(features.with_risk_flags(frame), trained.codes)
@@ -272,14 +288,10 @@ def balance_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.balance_features(kept_balance_log(spark, tables_dir)).select("features", "label")
 
 
-def _balance_root(spark, tables_dir, output_dir=None):
-    fp = _fingerprint(spark, tables_dir, ["balance_log"])
-    return output_dir or f"{storage.shared_dir(spark)}/balance_log_models/{fp}"
-
-
 def train_balance_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       num_trees: int = 100) -> Trained:
-    root = _balance_root(spark, tables_dir, output_dir)
+    root = output_dir or _models_root(spark, "balance_log", tables_dir, num_trees)
+    data = _fingerprint(spark, tables_dir, ["balance_log"])
     log = export.read_balance_log(spark, table_path(tables_dir, "balance_log"))
     kept, quarantine = ingest.split_balance_log(log)
     threshold = features.interpolated_quantile(kept, "amount", 0.95)
@@ -288,11 +300,13 @@ def train_balance_log(spark: SparkSession, tables_dir: str, output_dir: str | No
                          [f.name for f in kept.schema.fields])
     return _fit_and_publish(spark, root, rows, ["row_hash", "row_hash2", "copy_index"],
                             BALANCE_LOG_FEATURES, "balance_log", codes, threshold,
-                            extra_tables={"quarantine": quarantine}, num_trees=num_trees)
+                            extra_tables={"quarantine": quarantine}, num_trees=num_trees, data=data)
 
 
-def trained_balance_log(spark: SparkSession, tables_dir: str) -> Trained:
-    return _load(spark, _balance_root(spark, tables_dir)) or train_balance_log(spark, tables_dir)
+def trained_balance_log(spark: SparkSession, tables_dir: str, num_trees: int = 100) -> Trained:
+    data = _fingerprint(spark, tables_dir, ["balance_log"])
+    return (_load(spark, _models_root(spark, "balance_log", tables_dir, num_trees), data)
+            or train_balance_log(spark, tables_dir, num_trees=num_trees))
 
 
 def balance_log_fraud_models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,10 @@ def new_run_id() -> str:
 def _commits(spark: SparkSession, root: str) -> list[dict]:
     try:
         rows = spark.read.text(f"{root}/_commits/*").collect()
-    except Exception:  # no commit yet: the folder does not exist
-        return []
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # no commit yet
+            return []
+        raise
     return sorted((json.loads(r.value) for r in rows), key=lambda c: c["run"])
 
 

@@ -7,12 +7,9 @@ joined to the ids of fraud-labelled transactions (a stream-static left
 join; no label means not fraud) and counted per one-hour window of
 transaction_timestamp.
 
-The aggregation runs in update mode with a 48-hour watermark on
-transaction_timestamp.  Rows arrive in created_at order, and an on-time row
-is at most 24 hours behind its own created_at, so no on-time row is ever
-behind the watermark; windows older than the watermark leave the state
-store, which keeps the state bounded however long the stream runs.  Each
-micro-batch writes the windows it changed to its own folder (rewriting
+The aggregation runs in update mode without a watermark, so a row with a
+wrong time cannot shut out later ones.  The state is one small row per hour,
+about 9,000 a year.  Each micro-batch writes the windows it changed to its own folder (rewriting
 that folder if the batch is retried), and the result is, per window, the
 row of the newest batch.
 """
@@ -22,12 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.calendar import instant_as_ntz, ntz_as_instant
+from txnrisk.functions.calendar import ntz_from_seconds, ntz_seconds
 from txnrisk.functions.rounding import rounded_ratio
 from txnrisk.streaming.files import file_stream
 
 LATE_AFTER_SECONDS = 24 * 3600
-WATERMARK = "48 hours"
 
 
 def transaction_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
@@ -35,7 +31,7 @@ def transaction_stream(spark: SparkSession, path: str, schema, max_files_per_tri
 
 
 def _late(df: DataFrame):
-    gap = F.timestamp_diff("SECOND", F.col("transaction_timestamp"), F.col("created_at"))
+    gap = ntz_seconds("created_at") - ntz_seconds("transaction_timestamp")
     return F.coalesce(gap > LATE_AFTER_SECONDS, F.lit(False))
 
 
@@ -50,14 +46,12 @@ def start_hourly(stream: DataFrame, labels: DataFrame, updates_path: str, late_p
              .withColumn("_fraud", F.lit(True)))
     counts = (on_time.select("transaction_id", "transaction_timestamp")
               .join(fraud, "transaction_id", "left")
-              .withColumn("_event", ntz_as_instant("transaction_timestamp"))
-              .withWatermark("_event", WATERMARK)
-              .groupBy(F.window("_event", "1 hour").alias("w"))
+              .groupBy(F.floor(ntz_seconds("transaction_timestamp") / 3600).alias("hour"))
               .agg(F.count(F.lit(1)).alias("transactions"),
                    F.count_if(F.coalesce(F.col("_fraud"), F.lit(False))).alias("fraud_cases")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(instant_as_ntz(F.col("w.start")).alias("window_start"),
+        (batch.select(ntz_from_seconds(F.col("hour") * 3600).alias("window_start"),
                       "transactions", "fraud_cases", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}"))
 

@@ -2,8 +2,8 @@
 
 Each arriving row is trimmed, mapped to known spellings and checked exactly
 as the batch ingest does (``txnrisk.operators.ingest``).  Invalid rows go to
-a quarantine sink as they arrive.  Valid rows are deduplicated on a 128-bit
-hash of all fourteen normalised columns: the hashes live in the streaming
+a quarantine sink as they arrive.  Valid rows are deduplicated on a 256-bit
+digest of all fourteen normalised columns: the digests live in the streaming
 state store, sharded by key across tasks and saved with every checkpoint,
 so a row seen before a stop is still known after the restart.  Both sinks
 are file sinks, which commit each micro-batch exactly once.
@@ -32,9 +32,9 @@ def start_ingest(stream: DataFrame, vocab: dict, clean_path: str, quarantine_pat
     checked = ingest.validated(stream, vocab)
     cols = ingest.RAW_COLUMNS
     valid = (checked.where(F.col("reason").isNull()).drop("reason")
-             .withColumn("_h1", F.xxhash64(*[F.col(c) for c in cols]))
-             .withColumn("_h2", F.hash(*[F.col(c) for c in cols]))
-             .dropDuplicates(["_h1", "_h2"])
+             # JSON leaves nulls out but names the other fields, so it tells apart which field is null.
+             .withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256)))
+             .dropDuplicates(["_digest"])
              .select(*cols))
     invalid = checked.where(F.col("reason").isNotNull())
 
