@@ -10,6 +10,7 @@ is cut, so a group of sequences wastes less than one sequence of padding.
 from __future__ import annotations
 
 import functools
+import gc
 import math
 import os
 from collections.abc import Iterable, Iterator
@@ -34,7 +35,7 @@ class WordTokenizer:
     emptied when it holds ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
@@ -143,7 +144,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
         group, held = [], 0
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text").to_pylist())):
+            gc.disable()  # it would search millions of words for cycles, and they have none
+            try:
+                encoded = tokenizer.encode(batch.column("text").to_pylist())
+            finally:
+                gc.enable()
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 group.append((doc_id, ids + end))
                 held += len(ids) // 4 + 1
             if held >= GROUP_TOKENS:
