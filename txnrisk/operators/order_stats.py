@@ -5,13 +5,10 @@ label's legitimate class alone is ~95% of all rows.  Instead:
 
 1. count rows per distinct (group, value) - partial aggregation shrinks
    repeated values (a hot value is one row after this step);
-2. cut each group's distinct values into range buckets whose edges are
-   approximate quantiles (they only balance the buckets; results stay
-   exact).  The edges are collected once - at most ``MAX_GROUPS`` groups of
-   ``BUCKETS`` doubles - so every later stage sees the same buckets even
-   when a stage is recomputed;
-3. total each bucket, prefix-sum the small bucket table, and broadcast the
-   offsets back;
+2. sort the distinct values into range buckets of about ``ROWS_PER_BUCKET``
+   values, as many as they need, and checkpoint them, so that every later
+   stage sees the same buckets even when a stage is recomputed;
+3. total each bucket and prefix-sum the small bucket table;
 4. run the ordered window within (group, bucket) only.
 
 ``quantiles_from_counts`` first finds the bucket that holds each wanted rank
@@ -25,42 +22,20 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-BUCKETS = 256
-MAX_GROUPS = 1000
+from txnrisk.sources import storage
+
 # Distinct values one ordered window task handles comfortably.
 ROWS_PER_BUCKET = 200_000
 
 
 def _with_buckets(vc: DataFrame, groups: list[str], value: str, buckets: int | None) -> DataFrame:
-    spark = vc.sparkSession
-    if buckets is None:
-        # As many buckets as the distinct values need, at most BUCKETS.
-        distinct = vc.count()
-        buckets = min(BUCKETS, max(1, -(-distinct // ROWS_PER_BUCKET)))
-    if buckets <= 1:
-        return vc.withColumn("_bucket", F.lit(0))
-    pcts = [i / buckets for i in range(1, buckets)]
-    agg = (vc.groupBy(*groups) if groups else vc.groupBy())
-    rows = (agg.agg(F.percentile_approx(F.col(value).cast("double"), pcts, 10000).alias("_edges"))
-            .limit(MAX_GROUPS + 1).collect())
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups for exact order statistics")
-    if not rows:
+    """Number the range buckets of the distinct values in ``_bucket``, in the order of the values."""
+    buckets = buckets or 1 + vc.count() // ROWS_PER_BUCKET
+    if buckets == 1:
         return vc.withColumn("_bucket", F.lit(0))
-    v = F.col(value).cast("double")
-    if not groups:
-        edges_lit = F.array(*[F.lit(float(x)) for x in rows[0]["_edges"]])
-        return vc.withColumn("_bucket", F.size(F.filter(edges_lit, lambda x: x < v)))
-    fields = [vc.schema[g] for g in groups] + [T.StructField("_edges", T.ArrayType(T.DoubleType()))]
-    edges = spark.createDataFrame([tuple(r) for r in rows], T.StructType(fields))
-    # At most MAX_GROUPS rows of BUCKETS doubles: safe to broadcast.
-    e = F.broadcast(edges.select(*[F.col(g).alias(f"_e_{g}") for g in groups], "_edges"))
-    cond = reduce(lambda a, b: a & b, [vc[g].eqNullSafe(F.col(f"_e_{g}")) for g in groups])
-    return (vc.join(e, cond, "inner")
-            .withColumn("_bucket", F.size(F.filter("_edges", lambda x: x < v)))
-            .drop("_edges", *[f"_e_{g}" for g in groups]))
+    storage.ensure_checkpoint_dir(vc.sparkSession)
+    return vc.repartitionByRange(buckets, *groups, value).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
 def cumulative_counts(df: DataFrame, groups: list[str], value: str,
@@ -92,22 +67,6 @@ def cumulative_counts(df: DataFrame, groups: list[str], value: str,
     return out
 
 
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, ranks: DataFrame,
-                    buckets: int | None = None) -> DataFrame:
-    """The value at each wanted 0-based rank of each group, exactly.
-
-    ``ranks`` has the group columns and a ``rank`` column (one or more rows
-    per group; it must be small).  Returns group columns, ``rank``, ``value``.
-    Ranks outside a group's rows give no row.
-    """
-    vc = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-          .agg(F.count(F.lit(1)).alias("_n")))
-    wanted = [tuple(r) for r in ranks.select(*groups, F.col("rank").cast("long")).limit(MAX_RANKS + 1).collect()]
-    schema = T.StructType([vc.schema[g] for g in groups] + [T.StructField("rank", T.LongType()),
-                                                            T.StructField("value", vc.schema[value].dataType)])
-    return df.sparkSession.createDataFrame(quantiles_from_counts(vc, groups, value, "_n", wanted, buckets), schema)
-
-
 def value_counts(df: DataFrame, groups: list[str], value: str, extra: dict | None = None) -> DataFrame:
     """Rows per distinct non-null (group, value), persisted for repeated use.
 

@@ -8,23 +8,27 @@ and a stopped run leaves nothing visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators import ingest
-from txnrisk.sources import export, schemas, storage
-from txnrisk.sources.tables import ALL_TABLES, read_table, table_path
+from txnrisk.sources import deliveries, export, schemas, storage
+from txnrisk.sources.tables import ALL_TABLES, DELIVERED_TABLES, read_table, table_path
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{storage.shared_dir(spark)}/{job}"
 
 
+def _vocabulary(spark: SparkSession, tables_dir: str) -> dict[str, dict[str, str]]:
+    return ingest.vocabulary(read_table(spark, tables_dir, "accounts"), read_table(spark, tables_dir, "locations"))
+
+
 def clean_raw_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     raw = export.read_raw_transactions(spark, table_path(tables_dir, "raw_transactions"))
-    vocab = ingest.vocabulary(read_table(spark, tables_dir, "accounts"),
-                              read_table(spark, tables_dir, "locations"))
-    return ingest.clean_raw(raw, vocab)
+    return ingest.clean_raw(raw, _vocabulary(spark, tables_dir))
 
 
 def ingest_raw_transactions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,6 +48,33 @@ def ingest_balance_log(spark: SparkSession, tables_dir: str, output_dir: str | N
     return storage.read_published(spark, root, "kept")
 
 
+def ingest_transactions_csv(spark: SparkSession, files: str, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean table of the raw transactions in the CSV files below ``files``; returns the clean rows as written.
+
+    Damaged lines are written to ``damaged`` with their text and a reason,
+    invalid and conflicting rows to ``quarantine``.  ``tables_dir`` has the
+    accounts and locations whose spellings the rows take.
+    """
+    root = _out(spark, output_dir, "ingest_transactions_csv")
+    rows, damaged = deliveries.read_deliveries(spark, files, schemas.RAW_TRANSACTIONS, ("transaction_index",))
+    clean, quarantine = ingest.clean_raw(rows, _vocabulary(spark, tables_dir))
+    storage.publish(spark, root, {"clean": clean, "quarantine": quarantine, "damaged": damaged})
+    return storage.read_published(spark, root, "clean")
+
+
+def ingest_balance_log_csv(spark: SparkSession, files: str, output_dir: str | None = None) -> DataFrame:
+    """Typed balance log of the CSV files below ``files``; returns the kept rows as written, repeated ones too.
+
+    Damaged lines are written to ``damaged`` with their text and a reason,
+    rows that lack a needed value to ``quarantine``.
+    """
+    root = _out(spark, output_dir, "ingest_balance_log_csv")
+    rows, damaged = deliveries.read_deliveries(spark, files, schemas.BALANCE_LOG)
+    kept, quarantine = ingest.split_balance_log(rows)
+    storage.publish(spark, root, {"kept": kept, "quarantine": quarantine, "damaged": damaged})
+    return storage.read_published(spark, root, "kept")
+
+
 def export_transactions_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw export as CSV with a header; return the folder read back."""
     root = _out(spark, output_dir, "export_transactions_csv")
@@ -68,6 +99,37 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _as_text(column: str, kind: str) -> Column:
+    """Numbers with a fraction get two decimals, times whole seconds; other values are written plainly."""
+    value = F.col(column)
+    if kind in ("double", "float") or kind.startswith("decimal"):
+        return F.coalesce(value.try_cast("decimal(38, 2)").cast("string"), value.cast("string"))
+    return F.substring(value.cast("string"), 1, 19) if kind.startswith("timestamp") else value.cast("string")
+
+
+def profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls and first two values of each column of each input table.
+
+    The first rows are the smallest by all columns in order, nulls first.
+    """
+    counts, firsts = [], []
+    for name in DELIVERED_TABLES:
+        df = read_table(spark, tables_dir, name)
+        nulls = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),
+                                   F.count_if(F.col(c).isNull()).alias("null_count")) for i, c in enumerate(df.columns, 1)))
+        counts.append(df.agg(F.count(F.lit(1)).alias("row_count"), nulls.alias("columns"))
+                      .select(F.lit(name).alias("table_name"), "row_count", F.inline("columns")))
+        # Two rows, still in order: each value carries its row's number.
+        top = df.orderBy(*df.columns).limit(2).withColumn("_row", F.row_number().over(Window.orderBy(*df.columns)))
+        firsts.append(top.select(F.lit(name).alias("table_name"), F.col("_row").alias("row"), F.inline(F.array(*(
+            F.struct(F.lit(c).alias("column_name"), _as_text(c, kind).alias("value")) for c, kind in df.dtypes)))))
+    first = (reduce(DataFrame.unionByName, firsts).groupBy("table_name", "column_name")
+             .agg(F.sort_array(F.collect_list(F.struct("row", "value"))).getField("value").alias("first_values")))
+    return (reduce(DataFrame.unionByName, counts).join(first, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "position", "row_count", "null_count",
+                    F.coalesce("first_values", F.array().cast("array<string>")).alias("first_values")))
+
+
 def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexes occurring in two or more raw rows, with row and distinct-version counts.
 

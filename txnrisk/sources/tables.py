@@ -15,6 +15,8 @@ WAREHOUSE_TABLES = ("locations", "customers", "accounts", "agents", "devices",
                     "transactions", "fraud_labels")
 EXPORT_TABLES = ("raw_transactions", "balance_log")
 ALL_TABLES = WAREHOUSE_TABLES + EXPORT_TABLES
+#: With the later deliveries: a batch of transactions and the lines of CSV files.
+DELIVERED_TABLES = ALL_TABLES + ("new_transactions", "export_lines")
 
 
 def table_path(tables_dir: str, name: str) -> str:
