@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["locations", "customers", "accounts", "agents", "devices", "transactions",
-          "fraud_labels", "raw_transactions", "balance_log"]
+          "fraud_labels", "raw_transactions", "balance_log", "new_transactions"]
 
 
 def data_dir(name: str) -> str:

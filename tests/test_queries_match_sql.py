@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import rows_of
-from txnrisk.plans import analysis, ingest, loading, reports, streams
+from txnrisk.plans import analysis, batches, ingest, loading, reports, streams
 
 CASES = {
     "analysis_frame": (reports.analysis_frame, reports.ANALYSIS_FRAME_SQL),
@@ -50,6 +50,8 @@ CASES = {
     "active_accounts": (loading.active_accounts, loading.ACTIVE_ACCOUNTS_SQL),
     "stream_hourly_fraud_rate": (streams.stream_hourly_fraud_rate, streams.STREAM_HOURLY_FRAUD_RATE_SQL),
     "stream_ingest_transactions": (streams.stream_ingest_transactions, streams.STREAM_INGEST_TRANSACTIONS_SQL),
+    "merge_new_transactions": (batches.merge_new_transactions, batches.MERGE_NEW_TRANSACTIONS_SQL),
+    "sender_velocity_features": (batches.sender_velocity_features, batches.SENDER_VELOCITY_FEATURES_SQL),
 }
 
 

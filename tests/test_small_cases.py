@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.calendar import day_of_week
 from txnrisk.functions.rounding import rounded_ratio
 from txnrisk.operators import features, metrics, reports, stats
-from txnrisk.operators.order_stats import cumulative_counts, exact_quantiles
+from txnrisk.operators.order_stats import cumulative_counts, quantiles_from_counts
 from txnrisk.operators.split import class_weights, quotas
 
 
@@ -40,8 +40,9 @@ def test_exact_quantiles_match_sorting(spark):
     rnd = random.Random(7)
     rows = [(g, rnd.choice([rnd.randint(0, 50), 7])) for g in (0, 1) for _ in range(700 + 300 * g)]
     df = spark.createDataFrame(rows, "g int, v long")
-    ranks = spark.createDataFrame([(0, 0), (0, 350), (0, 699), (1, 500), (1, 500), (1, 999)], "g int, rank long")
-    got = {(r.g, r.rank): r.value for r in exact_quantiles(df, ["g"], "v", ranks, buckets=8).collect()}
+    ranks = [(0, 0), (0, 350), (0, 699), (1, 500), (1, 500), (1, 999)]
+    counts = df.groupBy("g", "v").agg(F.count("v").alias("n"))
+    got = {(g, k): v for g, k, v in quantiles_from_counts(counts, ["g"], "v", "n", ranks, buckets=8)}
     for (g, k), v in got.items():
         assert v == sorted(x for gg, x in rows if gg == g)[k]
     assert len(got) == 5
@@ -60,9 +61,16 @@ def test_welch_tail_and_interval(spark):
     assert t_quantile(spark, 0.975, 10) == pytest.approx(2.228138852, abs=1e-8)
 
 
+def sums_of(spark, rows):
+    """Sums per group as the rollup has them, of (group, amount) rows."""
+    df = spark.createDataFrame(rows, "g string, amount double").withColumn("c", F.round(F.col("amount") * 100).cast("decimal(19,0)"))
+    return df.groupBy("g").agg(F.count("c").alias("total_transactions"), F.sum("c").alias("amount_cents"),
+                               F.sum(F.col("c") * F.col("c")).alias("amount_squares"))
+
+
 def test_welch_needs_two_rows_per_group(spark):
-    df = spark.createDataFrame([(1.0, True), (2.0, False), (3.0, False)], "amount double, is_fraud boolean")
-    r = stats.welch_t_test(df).collect()[0]
+    sums = sums_of(spark, [("true", 1.0), ("false", 2.0), ("false", 3.0)]).withColumn("is_fraud", F.col("g").cast("boolean"))
+    r = stats.welch_t_test(sums).collect()[0]
     assert r.n_fraud == 1 and r.t_statistic is None and r.p_value is None
 
 
@@ -78,8 +86,8 @@ def test_chi_square_yates(spark):
 
 
 def test_contingency_keeps_empty_cells(spark):
-    df = spark.createDataFrame([(12, True), (12, True), (3, False)], "hour int, is_fraud boolean")
-    got = {(r.is_peak_hour, r.is_fraud): r["count"] for r in reports.peak_fraud_contingency(df).collect()}
+    df = spark.createDataFrame([(1, True, 2), (0, False, 1)], "is_peak_hour int, is_fraud boolean, count long")
+    got = {(r.is_peak_hour, r.is_fraud): r["count"] for r in reports.contingency_from_counts(df).collect()}
     assert got == {(0, False): 1, (0, True): 0, (1, False): 0, (1, True): 2}
 
 
@@ -87,8 +95,7 @@ def test_anova_tail(spark):
     from txnrisk.functions.distributions import f_upper
     assert f_upper(spark, 4.102821015, 2, 10) == pytest.approx(0.05, abs=1e-9)
     rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("b", 2.0), ("b", 4.0), ("b", 6.0)]
-    df = spark.createDataFrame(rows, "fraud_type string, amount double")
-    r = stats.one_way_anova(df).collect()[0]
+    r = stats.one_way_anova(sums_of(spark, rows), "g").collect()[0]
     # group means 2 and 4, grand mean 3: SSB = 6, SSW = 2 + 8 = 10
     assert (r.ss_between, r.ss_within, r.df_between, r.df_within) == (6.0, 10.0, 1, 4)
     assert r.f_statistic == pytest.approx(2.4)
@@ -131,35 +138,13 @@ def test_report_without_fraud_predictions():
 
 
 def test_province_without_fraud(spark):
-    df = spark.createDataFrame([("X", False, "10.00"), ("Y", True, "3.00")],
-                               "province string, is_fraud boolean, amount string") \
-        .withColumn("amount_dec", F.col("amount").cast("decimal(18,2)"))
-    got = {r.province: r for r in reports.fraud_by_province(df).collect()}
+    df = spark.createDataFrame([("X", 1, 0, None), ("Y", 1, 1, 300)],
+                               "province string, total_transactions long, fraud_cases long, fraud_cents long")
+    got = {r.province: r for r in reports.province_rates(df).collect()}
     assert got["X"].fraud_rate == 0.0 and got["X"].avg_fraud_amount is None
     assert got["Y"].avg_fraud_amount == 3.0
 
 
-def test_tests_from_counts_equal_tests_from_rows(spark):
-    import random
-    rnd = random.Random(11)
-    rows = [(rnd.random() < 0.2, rnd.choice(["a", "b", "c", None]), float(rnd.randint(100, 90000)) / 100)
-            for _ in range(2000)]
-    df = spark.createDataFrame(rows, "is_fraud boolean, fraud_type string, amount double")
-    counts = df.groupBy("is_fraud", "fraud_type", "amount").agg(F.count(F.lit(1)).alias("n"))
-    by_rows = stats.welch_t_test(df).collect()[0].asDict()
-    by_counts = stats.welch_from_counts(counts.groupBy("is_fraud", "amount").agg(F.sum("n").alias("n")),
-                                        "is_fraud", "amount", "n").collect()[0].asDict()
-    for k, v in by_rows.items():
-        assert by_counts[k] == pytest.approx(v, rel=1e-9) if isinstance(v, float) else by_counts[k] == v
-    fraud = df.where("is_fraud")
-    a_rows = stats.one_way_anova(fraud).collect()[0].asDict()
-    a_counts = stats.anova_from_counts(
-        counts.where("is_fraud").groupBy("fraud_type", "amount").agg(F.sum("n").alias("n")),
-        "fraud_type", "amount", "n").collect()[0].asDict()
-    for k, v in a_rows.items():
-        assert a_counts[k] == pytest.approx(v, rel=1e-9) if isinstance(v, float) else a_counts[k] == v
-
-
 def test_auc_with_many_buckets_equals_one_bucket(spark, monkeypatch):
     import random
     from txnrisk.operators import order_stats

@@ -142,7 +142,8 @@ def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bo
     ``tx_keys`` and ``dim_keys`` map output names to column expressions over
     the transaction-plus-label row and the sender dimension.  Returns the
     keys with ``total_transactions``, ``fraud_cases`` and, with
-    ``with_amounts``, ``amount_cents`` and ``fraud_cents`` (sums of cents).
+    ``with_amounts``, ``amount_cents`` and ``fraud_cents`` (sums of cents)
+    and ``amount_squares`` (of squared cents).
     With ``with_device`` the transaction's ``device_flagged`` (the device's
     is_flagged, null without a matching device) can be used in ``tx_keys``.
     """
@@ -154,14 +155,25 @@ def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bo
     fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
     aggs = [F.count(F.lit(1)).alias("total_transactions"), F.count_if(fraud).alias("fraud_cases")]
     if with_amounts:
+        exact = cents("amount").cast("decimal(19, 0)")
         aggs += [F.sum(cents("amount")).alias("amount_cents"),
-                 F.sum(F.when(fraud, cents("amount"))).alias("fraud_cents")]
+                 F.sum(F.when(fraud, cents("amount"))).alias("fraud_cents"),
+                 F.sum(exact * exact).alias("amount_squares")]
     per_sender = (tx.join(labels, "transaction_id", "inner")
                   .groupBy("sender_account_id", *[e.alias(k) for k, e in tx_keys.items()])
                   .agg(*aggs))
     dim = sender_dimension(wh).select("account_id", *[e.alias(k) for k, e in dim_keys.items()])
     joined = per_sender.join(dim, F.col("sender_account_id") == F.col("account_id"), "inner")
-    sums = [F.sum("total_transactions").alias("total_transactions"), F.sum("fraud_cases").alias("fraud_cases")]
-    if with_amounts:
-        sums += [F.sum("amount_cents").alias("amount_cents"), F.sum("fraud_cents").alias("fraud_cents")]
-    return joined.groupBy(*tx_keys, *dim_keys).agg(*sums)
+    return regroup(joined, *tx_keys, *dim_keys)
+
+
+def regroup(counts: DataFrame, *keys: str) -> DataFrame:
+    """The sums of ``sender_rollup`` for fewer keys."""
+    sums = [c for c in ("total_transactions", "fraud_cases", "amount_cents", "fraud_cents", "amount_squares") if c in counts.columns]
+    return counts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
+
+
+def text_values(wh: Warehouse) -> DataFrame:
+    """The combinations of text values in the model frame, a few hundred rows."""
+    return sender_rollup(wh, {c: F.col(c) for c in ("currency", "transaction_type", "channel")},
+                         {c: F.col(c) for c in ("network", "urban_rural")})

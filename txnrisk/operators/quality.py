@@ -1,81 +1,65 @@
 """Warehouse integrity checks and label coverage.
 
-Every check is a count over one join: reference checks are left anti-joins
-(a transaction whose sender has no account row, a label without a
-transaction, ...), business checks are filters.  Each check keeps its row
-even at zero violations.
+Each check keeps its row even at zero violations.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.sources.tables import Warehouse
 
 
-def _count(name: str, df: DataFrame, weight: str | None = None) -> DataFrame:
-    total = F.sum(weight) if weight else F.count(F.lit(1))
-    return (df.agg(F.coalesce(total, F.lit(0)).cast("long").alias("violations"))
-            .select(F.lit(name).alias("check"), "violations"))
-
-
-def _per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows per key value: a hot key (a bulk sender) is one row per task after map-side combining."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+def _checks(df: DataFrame, violations: dict[str, Column]) -> DataFrame:
+    """One aggregation of ``df``: a row for each check with its violations."""
+    return df.agg(F.array(*(F.struct(F.lit(name).alias("check"), F.coalesce(n, F.lit(0)).cast("long").alias("violations"))
+                            for name, n in violations.items())).alias("checks")).select(F.inline("checks"))
 
 
 def integrity_checks(wh: Warehouse) -> DataFrame:
     """One row per check with its number of violating rows.
 
-    Reference checks on transactions count rows per key value first and
-    anti-join only those per-key counts, so the fact table never meets the
-    dimension row by row on a skewed key.
+    Checks on a transaction alone share one aggregation, and those on labels
+    one join.  Reference checks count rows per key value first, so a busy
+    account is one row per task, and only those counts meet the other table.
     """
-    tx = wh.transactions
-    acc_ids = wh.accounts.select(F.col("account_id").alias("_id"))
-    dev_ids = wh.devices.select(F.col("device_id").alias("_id"))
-    agent_ids = wh.agents.select(F.col("agent_id").alias("_id"))
-    label_ids = wh.fraud_labels.select(F.col("transaction_id").alias("_id"))
-    tx_ids = tx.select(F.col("transaction_id").alias("_id"))
-    cust_ids = wh.customers.select(F.col("customer_id").alias("_id"))
-    loc_ids = wh.locations.select(F.col("location_id").alias("_id"))
+    tx, rows = wh.transactions, F.sum("_rows")
+
+    def per_key(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
 
-    def unknown(col: str, ids: DataFrame, skip_null: bool) -> DataFrame:
-        rows = tx.where(F.col(col).isNotNull()) if skip_null else tx
-        return _per_key(rows, col).join(ids, F.col(col) == F.col("_id"), "left_anti")
+    def unknown(name: str, counts: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+        ids = known.select(F.col(known_key).alias("_id"))
+        return _checks(counts.join(ids, F.col(key) == F.col("_id"), "left_anti"), {name: rows})
 
-    per_sender_currency = _per_key(tx, "sender_account_id", "currency")
-    mismatch = (per_sender_currency
-                .join(wh.accounts.select("account_id", F.col("currency").alias("_acc_cur")),
-                      F.col("sender_account_id") == F.col("account_id"), "inner")
-                .where(~F.col("currency").eqNullSafe(F.col("_acc_cur"))))
-    places = wh.customers.select(F.col("location_id").alias("loc")).unionByName(
-        wh.agents.select(F.col("location_id").alias("loc")))
+    labels = wh.fraud_labels.select(F.col("transaction_id").alias("_labelled"))
+    senders = per_key(tx, "sender_account_id", "currency").join(
+        wh.accounts.select("account_id", F.col("currency").alias("_usual")), F.col("sender_account_id") == F.col("account_id"), "left")
+    places = wh.customers.select("location_id").unionByName(wh.agents.select("location_id"))
     checks = [
-        _count("sender_unknown", unknown("sender_account_id", acc_ids, False), "_rows"),
-        _count("receiver_unknown", unknown("receiver_account_id", acc_ids, False), "_rows"),
-        _count("self_transfer", tx.where(F.col("sender_account_id") == F.col("receiver_account_id"))),
-        _count("device_missing", tx.where(F.col("device_id").isNull())),
-        _count("device_unknown", unknown("device_id", dev_ids, True), "_rows"),
-        _count("agent_missing", tx.where((F.col("channel") == "agent") & F.col("agent_id").isNull())),
-        _count("agent_unexpected", tx.where(~F.col("channel").eqNullSafe(F.lit("agent"))
-                                            & F.col("agent_id").isNotNull())),
-        _count("agent_unknown", unknown("agent_id", agent_ids, True), "_rows"),
-        _count("label_missing", tx.join(label_ids, F.col("transaction_id") == F.col("_id"), "left_anti")),
-        _count("currency_mismatch", mismatch, "_rows"),
-        _count("created_before_transaction", tx.where(F.col("created_at") < F.col("transaction_timestamp"))),
-        _count("label_orphan", wh.fraud_labels.join(tx_ids, F.col("transaction_id") == F.col("_id"),
-                                                    "left_anti")),
-        _count("customer_unknown", wh.accounts.join(cust_ids, F.col("customer_id") == F.col("_id"),
-                                                    "left_anti")),
-        _count("location_unknown", places.join(loc_ids, F.col("loc") == F.col("_id"), "left_anti")),
-        _count("device_customer_unknown", wh.devices.join(cust_ids, F.col("customer_id") == F.col("_id"),
-                                                          "left_anti")),
+        _checks(tx, {
+            "self_transfer": F.count_if(F.col("sender_account_id") == F.col("receiver_account_id")),
+            "device_missing": F.count_if(F.col("device_id").isNull()),
+            "agent_missing": F.count_if((F.col("channel") == "agent") & F.col("agent_id").isNull()),
+            "agent_unexpected": F.count_if(~F.col("channel").eqNullSafe(F.lit("agent")) & F.col("agent_id").isNotNull()),
+            "created_before_transaction": F.count_if(F.col("created_at") < F.col("transaction_timestamp"))}),
+        _checks(senders, {
+            "sender_unknown": F.sum(F.when(F.col("account_id").isNull(), F.col("_rows"))),
+            "currency_mismatch": F.sum(F.when(F.col("account_id").isNotNull() & ~F.col("currency").eqNullSafe(F.col("_usual")),
+                                              F.col("_rows")))}),
+        _checks(tx.select("transaction_id").join(labels, F.col("transaction_id") == F.col("_labelled"), "full"), {
+            "label_missing": F.count_if(F.col("_labelled").isNull()), "label_orphan": F.count_if(F.col("transaction_id").isNull())}),
+        unknown("receiver_unknown", per_key(tx, "receiver_account_id"), "receiver_account_id", wh.accounts, "account_id"),
+        unknown("device_unknown", per_key(tx.where("device_id is not null"), "device_id"), "device_id", wh.devices, "device_id"),
+        unknown("agent_unknown", per_key(tx.where("agent_id is not null"), "agent_id"), "agent_id", wh.agents, "agent_id"),
+        unknown("customer_unknown", per_key(wh.accounts, "customer_id"), "customer_id", wh.customers, "customer_id"),
+        unknown("location_unknown", per_key(places, "location_id"), "location_id", wh.locations, "location_id"),
+        unknown("device_customer_unknown", per_key(wh.devices, "customer_id"), "customer_id", wh.customers, "customer_id"),
     ]
-    return reduce(lambda a, b: a.unionByName(b), checks)
+    return reduce(DataFrame.unionByName, checks)
 
 
 def unlabelled_transactions(wh: Warehouse) -> DataFrame:

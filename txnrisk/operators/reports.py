@@ -14,47 +14,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.config import WAREHOUSE_PEAK_HOURS
-from txnrisk.functions.calendar import in_hours
-from txnrisk.functions.rounding import cents, rounded_ratio, rounded_ratio_value
-from txnrisk.operators.order_stats import quantiles_from_counts, value_counts
-
-def _fraud():
-    return F.coalesce(F.col("is_fraud"), F.lit(False))
-
-
-def _rate_aggs() -> list:
-    return [F.count(F.lit(1)).alias("total_transactions"),
-            F.count_if(_fraud()).alias("fraud_cases")]
-
-
-def fraud_rate_by(rows: DataFrame, key: str, key_expr=None) -> DataFrame:
-    """One row per value of ``key`` (null a group of its own): counts and rounded rate."""
-    grouped = rows.groupBy((key_expr if key_expr is not None else F.col(key)).alias(key))
-    return (grouped.agg(*_rate_aggs())
-            .withColumn("fraud_rate", rounded_ratio("fraud_cases", "total_transactions", 2, 100)))
-
-
-def fraud_overview(rows: DataFrame) -> DataFrame:
-    """Total analysis rows, fraud cases and the rounded fraud percentage."""
-    return (rows.agg(*_rate_aggs())
-            .withColumn("fraud_rate", rounded_ratio("fraud_cases", "total_transactions", 2, 100)))
-
-
-def fraud_by_province(rows: DataFrame) -> DataFrame:
-    """Provinces by fraud rate, with counts and the mean fraud amount."""
-    out = (rows.groupBy("province")
-           .agg(*_rate_aggs(),
-                F.sum(F.when(_fraud(), cents("amount_dec"))).alias("_fraud_cents"))
-           .select("province", "total_transactions", "fraud_cases",
-                   rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate"),
-                   rounded_ratio("_fraud_cents", F.col("fraud_cases") * 100, 2)
-                   .alias("avg_fraud_amount")))
-    return out.orderBy(F.desc("fraud_rate"), F.asc("province"))
+from txnrisk.functions.rounding import rounded_ratio, rounded_ratio_value
+from txnrisk.operators.order_stats import quantiles_from_counts
 
 
 def province_rates(counts: DataFrame) -> DataFrame:
-    """fraud_by_province from per-province counts and fraud cents (see ``frames.sender_rollup``)."""
+    """Provinces by fraud rate, with the mean fraud amount, from per-province counts and fraud cents (see ``frames.sender_rollup``)."""
     return (counts.select("province", "total_transactions", "fraud_cases",
                           rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate"),
                           rounded_ratio("fraud_cents", F.col("fraud_cases") * 100, 2).alias("avg_fraud_amount"))
@@ -86,39 +51,12 @@ def fraud_vector_from_rollup(counts: DataFrame) -> DataFrame:
             .orderBy(F.desc("cases"), F.asc_nulls_last("fraud_type")))
 
 
-def fraud_by_network(rows: DataFrame) -> DataFrame:
-    return fraud_rate_by(rows, "network").orderBy(F.desc("fraud_rate"), F.asc("network"))
-
-
-def fraud_by_hour(rows: DataFrame) -> DataFrame:
-    """Unrounded fraud percentage per hour that has rows."""
-    return (rows.groupBy("hour").agg(*_rate_aggs())
-            .withColumn("fraud_rate", F.col("fraud_cases") * 100.0 / F.col("total_transactions"))
-            .orderBy("hour"))
-
-
-def fraud_type_counts(rows: DataFrame) -> DataFrame:
-    return (rows.where(_fraud()).groupBy("fraud_type").agg(F.count(F.lit(1)).alias("cases"))
-            .orderBy(F.desc("cases"), F.asc_nulls_last("fraud_type")))
-
-
-def network_counts(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("network").agg(F.count(F.lit(1)).alias("transactions"))
-            .orderBy(F.desc("transactions"), F.asc("network")))
-
-
-def amount_summary(rows: DataFrame) -> DataFrame:
-    """Per is_fraud: count, mean, exact median and maximum amount, to 2 places."""
-    vc = value_counts(rows.select("is_fraud", cents("amount_dec").alias("c")), ["is_fraud"], "c")
-    return amount_summary_from_counts(vc)
-
-
 AMOUNT_SUMMARY_SCHEMA = ("is_fraud boolean, count long, avg_amount double, med_amount double, "
                          "max_amount double")
 
 
 def amount_summary_from_counts(vc: DataFrame) -> DataFrame:
-    """amount_summary from counts ``_n`` per distinct (is_fraud, cents ``c``).
+    """Per is_fraud: count, mean, exact median and maximum amount, to 2 places, from counts ``_n`` per distinct (is_fraud, cents ``c``).
 
     The count, sum, maximum and the exact median (bucketed order statistics,
     so no task holds a whole class) all come from that table; the few
@@ -172,49 +110,6 @@ def histogram_from_counts(counts: DataFrame, lo: float = 0.0, hi: float = 500.0,
             .orderBy("is_fraud", "bin"))
 
 
-def peak_fraud_contingency(rows: DataFrame, hours: list[int] = WAREHOUSE_PEAK_HOURS) -> DataFrame:
-    """Counts of peak flag by fraud flag over observed levels, empty cells as 0.
-
-    One aggregation yields the four cells and which levels occur; the cells
-    are then unpacked, so no join of level lists is needed.
-    """
-    peak = in_hours(F.col("hour"), hours)
-    fraud = F.col("is_fraud")
-    cells = [(p, f) for p in (0, 1) for f in (False, True)]
-    aggs = [F.count_if((peak == p) & (fraud == F.lit(f))).alias(f"c{p}{int(f)}") for p, f in cells]
-    aggs += [F.count_if(peak == p).alias(f"p{p}") for p in (0, 1)]
-    aggs += [F.count_if(fraud == F.lit(f)).alias(f"f{int(f)}") for f in (False, True)]
-    counts = rows.agg(*aggs)
-    unpacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(p).alias("is_peak_hour"), F.lit(f).alias("is_fraud"),
-                 F.col(f"c{p}{int(f)}").alias("count"),
-                 ((F.col(f"p{p}") > 0) & (F.col(f"f{int(f)}") > 0)).alias("observed"))
-        for p, f in cells])).alias("cell")).select("cell.*")
-    return unpacked.where("observed").drop("observed").orderBy("is_peak_hour", "is_fraud")
-
-
-def amount_histogram(rows: DataFrame, lo: float = 0.0, hi: float = 500.0, bins: int = 50) -> DataFrame:
-    """Per is_fraud counts in ``bins`` bins centred on lo, lo + w, ..., hi, w = (hi - lo)/(bins - 1)."""
-    w = (hi - lo) / (bins - 1)
-    x = F.col("amount")
-    kept = rows.where((x >= lo) & (x <= hi))
-    b = F.ceil((x - F.lit(lo)) / F.lit(w) - F.lit(0.5)).cast("int")
-    return (kept.groupBy("is_fraud", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-            .select("is_fraud", "bin", (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_center"), "count")
-            .orderBy("is_fraud", "bin"))
-
-
-def volume_trend(rows: DataFrame, grain: str = "day") -> DataFrame:
-    """Transactions, value and fraud rate per period and currency; currencies never mixed."""
-    period = F.to_date(F.date_trunc(grain, F.col("transaction_timestamp")))
-    return (rows.groupBy(period.alias("period"), "currency")
-            .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.sum("amount_dec").cast("decimal(28,2)").alias("total_amount"),
-                 F.count_if(_fraud()).alias("fraud_cases"))
-            .withColumn("fraud_rate", rounded_ratio("fraud_cases", "transactions", 2, 100))
-            .orderBy("period", "currency"))
-
-
 def geographic_hotspots(by_province: DataFrame, locations: DataFrame, k: int = 5) -> DataFrame:
     """Provinces ranked by fraud rate (ties share a rank), rank <= k, with mean risk score."""
     risk = (locations.dropDuplicates(["location_id"]).groupBy("province")
@@ -227,19 +122,6 @@ def geographic_hotspots(by_province: DataFrame, locations: DataFrame, k: int = 5
             .orderBy("rank", "province"))
 
 
-def fraud_vector_summary(rows: DataFrame) -> DataFrame:
-    """Per fraud type: cases, share of all cases, total and mean amount."""
-    per_type = (rows.where(_fraud()).groupBy("fraud_type")
-                .agg(F.count(F.lit(1)).alias("cases"), F.sum(cents("amount_dec")).alias("_c")))
-    all_cases = F.sum("cases").over(Window.partitionBy())
-    return (per_type
-            .select("fraud_type", "cases",
-                    rounded_ratio("cases", all_cases, 2, 100).alias("share_pct"),
-                    (F.col("_c") / 100.0).alias("total_amount"),
-                    rounded_ratio("_c", F.col("cases") * 100, 2).alias("avg_amount"))
-            .orderBy(F.desc("cases"), F.asc_nulls_last("fraud_type")))
-
-
 def balance_log_overview(log: DataFrame) -> DataFrame:
     """Rows, fraud and rule-flagged rows per type and for the whole log ('ALL')."""
     agg = (log.rollup("type")

@@ -9,6 +9,7 @@ driver, where the test statistic and its tail probability are computed.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql import types as T
 from txnrisk.functions.distributions import chi2_upper, f_upper, t_quantile, t_two_sided_p
 
 ALPHA = 0.05
-MAX_GROUPS = 10_000
 
 WELCH_SCHEMA = T.StructType([
     T.StructField("n_fraud", T.LongType()), T.StructField("n_legit", T.LongType()),
@@ -61,20 +61,6 @@ def welch_from_moments(spark, n1, m1, v1, n0, m0, v0) -> dict:
     return out
 
 
-def welch_t_test(rows: DataFrame, value: str = "amount", group: str = "is_fraud") -> DataFrame:
-    """Two-sided Welch t-test of ``value`` between group true (1) and false (0)."""
-    g = F.col(group)
-    v = F.col(value).cast("double")
-    r = rows.agg(
-        F.count(F.when(g, v)).alias("n1"), F.avg(F.when(g, v)).alias("m1"),
-        F.var_samp(F.when(g, v)).alias("v1"),
-        F.count(F.when(~g, v)).alias("n0"), F.avg(F.when(~g, v)).alias("m0"),
-        F.var_samp(F.when(~g, v)).alias("v0")).collect()[0]
-    spark = rows.sparkSession
-    res = welch_from_moments(spark, r.n1, r.m1, r.v1, r.n0, r.m0, r.v0)
-    return spark.createDataFrame([res], WELCH_SCHEMA)
-
-
 def chi_square_from_cells(spark, cells: list[tuple[object, object, int]]) -> dict:
     """Pearson's chi-square test of independence, Yates-corrected on a 2x2 table."""
     rows = sorted({r for r, _, _ in cells}, key=repr)
@@ -103,9 +89,7 @@ def chi_square_from_cells(spark, cells: list[tuple[object, object, int]]) -> dic
 
 def chi_square_test(contingency: DataFrame, row: str = "is_peak_hour", col: str = "is_fraud",
                     count: str = "count") -> DataFrame:
-    cells = [(r[row], r[col], int(r[count])) for r in contingency.limit(MAX_GROUPS + 1).collect()]
-    if len(cells) > MAX_GROUPS:
-        raise ValueError("contingency table too large")
+    cells = [(r[row], r[col], int(r[count])) for r in contingency.collect()]
     spark = contingency.sparkSession
     return spark.createDataFrame([chi_square_from_cells(spark, cells)], CHI2_SCHEMA)
 
@@ -133,59 +117,29 @@ def anova_from_groups(spark, groups: list[tuple[int, float, float]]) -> dict:
     return out
 
 
-def one_way_anova(rows: DataFrame, value: str = "amount", group: str = "fraud_type") -> DataFrame:
-    """Mean of ``value`` across ``group`` levels (null group rows left out)."""
-    stats = (rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-             .groupBy(group)
-             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("m"),
-                  F.var_pop(F.col(value).cast("double")).alias("v"))
-             .limit(MAX_GROUPS + 1).collect())
-    if len(stats) > MAX_GROUPS:
-        raise ValueError("too many groups for a one-way ANOVA")
-    spark = rows.sparkSession
-    res = anova_from_groups(spark, [(int(r.n), float(r.m), float(r.v)) for r in stats])
-    return spark.createDataFrame([res], ANOVA_SCHEMA)
-
-
-def _moments(counts: DataFrame, group: str, value: str, count: str) -> dict:
-    """Per group: (n, mean, sum of squared deviations) from counts per distinct value.
+def _moments(sums: DataFrame, group: str) -> dict:
+    """Per group: count, mean and summed squared deviations, exact until the last division.
 
-    Two small aggregations over the counts table: means first, then the
-    squared deviations from them, which keeps the variance exact for large
-    means (no sum-of-squares cancellation).
+    ``sums`` has ``total_transactions``, ``amount_cents`` and
+    ``amount_squares`` (of cents) for each group or part of one.
     """
-    v = F.col(value).cast("double")
-    first = {r[group]: (int(r["n"]), float(r["m"])) for r in counts.groupBy(group).agg(
-        F.sum(count).alias("n"), (F.sum(v * F.col(count)) / F.sum(count)).alias("m")).collect()}
-    if not first:
-        return {}
-    mean_of = None
-    for g, (_, m) in first.items():
-        mean_of = (F.when(F.col(group).eqNullSafe(F.lit(g)), F.lit(m)) if mean_of is None
-                   else mean_of.when(F.col(group).eqNullSafe(F.lit(g)), F.lit(m)))
-    second = counts.groupBy(group).agg(F.sum(F.col(count) * F.pow(v - mean_of, 2)).alias("ss")).collect()
-    return {r[group]: (first[r[group]][0], first[r[group]][1], float(r["ss"])) for r in second}
-
-
-def welch_from_counts(counts: DataFrame, group: str = "is_fraud", value: str = "amount",
-                      count: str = "n") -> DataFrame:
-    """Welch t-test from counts per distinct (group, value); group true is the fraud side."""
-    spark = counts.sparkSession
-    m = _moments(counts, group, value, count)
-    n1, m1, ss1 = m.get(True, (0, None, None))
-    n0, m0, ss0 = m.get(False, (0, None, None))
-    v1 = ss1 / (n1 - 1) if n1 and n1 > 1 else None
-    v0 = ss0 / (n0 - 1) if n0 and n0 > 1 else None
-    return spark.createDataFrame([welch_from_moments(spark, n1, m1, v1, n0, m0, v0)], WELCH_SCHEMA)
-
-
-def anova_from_counts(counts: DataFrame, group: str = "fraud_type", value: str = "amount",
-                      count: str = "n") -> DataFrame:
-    """One-way ANOVA from counts per distinct (group, value); null groups left out."""
-    spark = counts.sparkSession
-    kept = counts.where(F.col(group).isNotNull())
-    m = _moments(kept, group, value, count)
-    if len(m) > MAX_GROUPS:
-        raise ValueError("too many groups for a one-way ANOVA")
-    res = anova_from_groups(spark, [(n, mean, ss / n) for n, mean, ss in m.values()])
-    return spark.createDataFrame([res], ANOVA_SCHEMA)
+    rows = sums.groupBy(group).agg(F.sum("total_transactions").alias("n"), F.sum("amount_cents").alias("s"),
+                                   F.sum("amount_squares").alias("q")).collect()  # a row for each group
+    return {r[group]: (r.n, float(Fraction(int(r.s), 100 * r.n)), float(Fraction(int(r.q) * r.n - int(r.s) ** 2, 10_000 * r.n)))
+            for r in rows}
+
+
+def welch_t_test(sums: DataFrame, group: str = "is_fraud") -> DataFrame:
+    """Two-sided Welch t-test of the amount between group true and false, from their sums."""
+    spark, moments = sums.sparkSession, _moments(sums, group)
+    sides = []
+    for side in (True, False):
+        n, mean, ss = moments.get(side, (0, None, None))
+        sides += [n, mean, ss / (n - 1) if n > 1 else None]
+    return spark.createDataFrame([welch_from_moments(spark, *sides)], WELCH_SCHEMA)
+
+
+def one_way_anova(sums: DataFrame, group: str = "fraud_type") -> DataFrame:
+    """Mean amount across the levels of ``group``, from their sums; null is no level."""
+    spark, moments = sums.sparkSession, _moments(sums.where(F.col(group).isNotNull()), group)
+    return spark.createDataFrame([anova_from_groups(spark, [(n, mean, ss / n) for n, mean, ss in moments.values()])], ANOVA_SCHEMA)

@@ -24,84 +24,53 @@ from txnrisk.plans.reports import ANALYSIS_ROWS_SQL
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def _rows(spark, tables_dir, with_device=False):
-    return frames.labelled_rows(Warehouse.read(spark, tables_dir), with_device=with_device)
+def amount_sums(wh: Warehouse) -> DataFrame:
+    """Counts and sums of amounts and their squares per (is_fraud, fraud_type): all that the tests of means need."""
+    return frames.sender_rollup(wh, {"is_fraud": F.col("is_fraud"), "fraud_type": F.col("fraud_type")}, {}, with_amounts=True)
 
 
-def report_counts(wh: Warehouse) -> DataFrame:
-    """Analysis-row counts per (is_fraud, fraud_type, amount in cents, hour).
+def peak_counts(wh: Warehouse) -> DataFrame:
+    keys = {"is_peak_hour": in_hours(hour_of("transaction_timestamp"), WAREHOUSE_PEAK_HOURS), "is_fraud": F.col("is_fraud")}
+    return frames.sender_rollup(wh, keys, {})
 
-    Built with ``frames.sender_rollup`` (combined per sender before the
-    sender join), it holds everything the amount statistics, the peak-hour
-    table, the histogram and the amount AUC need.
-    """
-    keys = {"is_fraud": F.col("is_fraud"), "fraud_type": F.col("fraud_type"),
-            "c": cents("amount"), "hour": hour_of("transaction_timestamp")}
-    return frames.sender_rollup(wh, keys, {}).withColumnRenamed("total_transactions", "n")
-
-
-def _amount_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return (counts.groupBy(*keys, (F.col("c") / 100.0).alias("amount"))
-            .agg(F.sum("n").alias("n"), F.sum("fraud_cases").alias("fraud_cases")))
-
-
-def _peak_counts(counts: DataFrame, hours=WAREHOUSE_PEAK_HOURS) -> DataFrame:
-    return (counts.groupBy(in_hours(F.col("hour"), hours).alias("is_peak_hour"), "is_fraud")
-            .agg(F.sum("n").alias("count")))
 
-
-def _confusion(counts: DataFrame, hours=WAREHOUSE_PEAK_HOURS) -> dict:
-    cells = {(r.is_fraud, bool(r.is_peak_hour)): int(r["count"]) for r in _peak_counts(counts, hours).collect()
-             if r.is_fraud is not None}
+def _confusion(wh: Warehouse) -> dict:
+    """Rows by label and the prediction 'fraud when the hour is a peak hour'."""
+    cells = {(r.is_fraud, bool(r.is_peak_hour)): int(r.total_transactions) for r in peak_counts(wh).collect()}
     return {(a, p): cells.get((a, p), 0) for a in (False, True) for p in (False, True)}
 
 
-def _welch(counts: DataFrame) -> DataFrame:
-    return stats.welch_from_counts(_amount_counts(counts, ["is_fraud"]), "is_fraud", "amount", "n")
-
-
-def _anova(counts: DataFrame) -> DataFrame:
-    fraud = counts.where(F.coalesce(F.col("is_fraud"), F.lit(False)))
-    return stats.anova_from_counts(_amount_counts(fraud, ["fraud_type"]), "fraud_type", "amount", "n")
-
-
-def _chi(counts: DataFrame) -> DataFrame:
-    return stats.chi_square_test(reports.contingency_from_counts(_peak_counts(counts)))
-
-
-def _counts(spark, tables_dir):
-    return report_counts(Warehouse.read(spark, tables_dir))
+def _chi_square(peaks: DataFrame) -> DataFrame:
+    return stats.chi_square_test(reports.contingency_from_counts(peaks, count="total_transactions"))
 
 
 def welch_t_test_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _welch(_counts(spark, tables_dir))
+    return stats.welch_t_test(amount_sums(Warehouse.read(spark, tables_dir)))
 
 
 def chi_square_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chi(_counts(spark, tables_dir))
+    return _chi_square(peak_counts(Warehouse.read(spark, tables_dir)))
 
 
 def anova_amount_by_fraud_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _anova(_counts(spark, tables_dir))
+    return stats.one_way_anova(amount_sums(Warehouse.read(spark, tables_dir)).where("is_fraud"))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of the amount as a fraud score."""
-    amounts = _amount_counts(_counts(spark, tables_dir), [])
-    return metrics.roc_auc_from_counts(amounts.withColumn("legit", F.col("n") - F.col("fraud_cases")),
-                                       "amount", "fraud_cases", "legit")
+    counts = frames.sender_rollup(Warehouse.read(spark, tables_dir), {"c": cents("amount")}, {})
+    return metrics.roc_auc_from_counts(counts.withColumn("legit", F.col("total_transactions") - F.col("fraud_cases")),
+                                       "c", "fraud_cases", "legit")
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of the rule 'fraud when the hour is a peak hour'."""
-    return spark.createDataFrame(metrics.report_rows(_confusion(_counts(spark, tables_dir))),
-                                 metrics.REPORT_SCHEMA)
+    return spark.createDataFrame(metrics.report_rows(_confusion(Warehouse.read(spark, tables_dir))), metrics.REPORT_SCHEMA)
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cm = _confusion(_counts(spark, tables_dir))
-    return spark.createDataFrame([(a, p, n) for (a, p), n in sorted(cm.items())],
-                                 "actual boolean, predicted boolean, count long")
+    cells = _confusion(Warehouse.read(spark, tables_dir))
+    return spark.createDataFrame([(a, p, n) for (a, p), n in sorted(cells.items())], "actual boolean, predicted boolean, count long")
 
 
 def amount_sample(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
@@ -177,58 +146,62 @@ TEST_SCHEMA = T.StructType([
 def fraud_statistics_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole statistical report: summary tables written, one row per test returned.
 
-    The analysis rows are persisted once and feed every table and test.
+    Two rollups feed it: one by the report's keys, some thousand rows, and
+    one by amount for the median and the histogram.
     """
     root = output_dir or f"{storage.shared_dir(spark)}/fraud_statistics_report"
     wh = Warehouse.read(spark, tables_dir)
-    counts = report_counts(wh).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = {"is_fraud": F.col("is_fraud"), "fraud_type": F.col("fraud_type"), "hour": hour_of("transaction_timestamp")}
+    counts = frames.sender_rollup(wh, keys, {"province": F.col("province"), "network": F.col("network")}, with_amounts=True)
+    amounts = frames.sender_rollup(wh, {"is_fraud": F.col("is_fraud"), "c": cents("amount")}, {})
+    counts, amounts = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (counts, amounts))
     try:
-        w = _welch(counts).collect()[0]
-        c = _chi(counts).collect()[0]
-        a = _anova(counts).collect()[0]
+        w = stats.welch_t_test(counts).collect()[0]
+        c = _chi_square(counts.withColumn("is_peak_hour", in_hours(F.col("hour"), WAREHOUSE_PEAK_HOURS))).collect()[0]
+        a = stats.one_way_anova(counts.where("is_fraud")).collect()[0]
         tests = spark.createDataFrame([
             ("welch_t", w.t_statistic, w.df, None, w.p_value, w.reject_h0),
             ("chi_square", c.statistic, None if c.df is None else float(c.df), None, c.p_value, c.reject_h0),
             ("anova", a.f_statistic, None if a.df_between is None else float(a.df_between),
              None if a.df_within is None else float(a.df_within), a.p_value, a.reject_h0),
         ], TEST_SCHEMA)
-        hist = counts.groupBy("is_fraud", reports.histogram_bin(F.col("c") / 100.0).alias("bin")) \
-            .agg(F.sum("n").alias("total_transactions"))
-        hourly = counts.groupBy("hour").agg(F.sum("n").alias("total_transactions"),
-                                            F.sum("fraud_cases").alias("fraud_cases"))
-        tables = {
-            "amount_summary": reports.amount_summary_from_counts(
-                counts.groupBy("is_fraud", "c").agg(F.sum("n").alias("_n"))),
-            "fraud_by_province": reports.province_rates(
-                frames.sender_rollup(wh, {}, {"province": F.col("province")}, True)),
-            "fraud_by_network": frames.sender_rollup(wh, {}, {"network": F.col("network")}).select(
+        run = storage.publish(spark, root, {
+            "amount_summary": reports.amount_summary_from_counts(amounts.withColumnRenamed("total_transactions", "_n")),
+            "fraud_by_province": reports.province_rates(frames.regroup(counts, "province")),
+            "fraud_by_network": frames.regroup(counts, "network").select(
                 "network", "total_transactions", "fraud_cases",
                 rounded_ratio("fraud_cases", "total_transactions", 2, 100).alias("fraud_rate")),
-            "fraud_by_hour": hourly.select("hour", "total_transactions", "fraud_cases",
-                                           (F.col("fraud_cases") * 100.0 / F.col("total_transactions"))
-                                           .alias("fraud_rate")),
-            "amount_histogram": reports.histogram_from_counts(hist),
+            "fraud_by_hour": frames.regroup(counts, "hour").select(
+                "hour", "total_transactions", "fraud_cases",
+                (F.col("fraud_cases") * 100.0 / F.col("total_transactions")).alias("fraud_rate")),
+            "amount_histogram": reports.histogram_from_counts(amounts.withColumn("bin", reports.histogram_bin(F.col("c") / 100.0))),
             "tests": tests,
-        }
-        run = storage.publish(spark, root, tables)
+        })
     finally:
         counts.unpersist()
+        amounts.unpersist()
     return spark.read.parquet(f"{root}/run={run}/tests")
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the dashboard's three views as one committed run; return rows written per view."""
+    """Rewrite the dashboard's three views as one committed run; return rows written per view.
+
+    One rollup by day, currency, fraud type and province feeds all three.
+    """
     root = output_dir or f"{storage.shared_dir(spark)}/dashboard"
     wh = Warehouse.read(spark, tables_dir)
-    views = {
-        "volume_trend": reports.volume_trend_from_rollup(
-            frames.sender_rollup(wh, reports.volume_trend_keys("day"), {}, with_amounts=True)),
-        "geographic_hotspots": reports.geographic_hotspots(reports.province_rates(
-            frames.sender_rollup(wh, {}, {"province": F.col("province")}, True)), wh.locations, 5),
-        "fraud_vector_summary": reports.fraud_vector_from_rollup(
-            frames.sender_rollup(wh, {"fraud_type": F.col("fraud_type")}, {}, with_amounts=True)),
-    }
-    run = storage.publish(spark, root, views)
+    counts = frames.sender_rollup(wh, reports.volume_trend_keys("day") | {"fraud_type": F.col("fraud_type")},
+                                  {"province": F.col("province")}, with_amounts=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        views = {
+            "volume_trend": reports.volume_trend_from_rollup(frames.regroup(counts, "period", "currency")),
+            "geographic_hotspots": reports.geographic_hotspots(
+                reports.province_rates(frames.regroup(counts, "province")), wh.locations, 5),
+            "fraud_vector_summary": reports.fraud_vector_from_rollup(frames.regroup(counts, "fraud_type")),
+        }
+        run = storage.publish(spark, root, views)
+    finally:
+        counts.unpersist()
     return storage.published_counts(spark, root, run, list(views))
 
 

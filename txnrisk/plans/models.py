@@ -9,7 +9,7 @@ importances, ...) reuse the newest committed training of the same inputs
 instead of fitting again; a new input folder or changed files trigger a
 fresh training.
 
-The feature rows are persisted while they feed the split, both fits and
+The feature rows are checkpointed once; they feed the split, both fits and
 the scoring; every step is deterministic (keyed draws, seeded forests), so
 partitions lost with an executor are recomputed to the same values.
 """
@@ -27,13 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk import __version__
-from txnrisk.config import BALANCE_LOG_FEATURES, WAREHOUSE_FEATURES
+from txnrisk.config import BALANCE_LOG_FEATURES, DEFAULT_SEED, WAREHOUSE_FEATURES
+from txnrisk.functions.keyed import uniform
 from txnrisk.functions.rounding import rounded_ratio
 from txnrisk.operators import features, frames, ingest, metrics, models, split
 from txnrisk.operators.keys import with_copy_key
 from txnrisk.sources import export, storage
 from txnrisk.sources.tables import Warehouse, read_table, table_path
 
+#: Training rows that a forest of unlimited depth can learn from: its nodes, up to two for each row and tree, are held by the driver.
+FIT_ROWS = 1_000_000
+#: Training rows of one task.
+ROWS_PER_PARTITION = 20_000
+
 MODEL_NAMES = ("logistic_regression", "random_forest")
 
 METRICS_SCHEMA = T.StructType([
@@ -86,21 +92,28 @@ def _load(spark: SparkSession, root: str, data: str | None = None) -> Trained |
 
 def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list[str],
                      feature_names: list[str], preset: str, codes: dict, threshold: float | None,
-                     extra_tables: dict[str, DataFrame] | None = None, num_trees: int = 100, data: str = "") -> Trained:
-    """Split, weight, fit both models, evaluate on the test rows and publish everything."""
+                     extra_tables: dict[str, DataFrame] | None = None, num_trees: int = 100, data: str = "",
+                     fit_rows: int = FIT_ROWS) -> Trained:
+    """Split, weight, fit both models, evaluate on all test rows and publish everything.
+
+    At most about ``fit_rows`` training rows, drawn evenly, go into the fits.
+    """
     run = storage.new_run_id()
-    rows = rows.select(*keys, "features", "label")
-    # The split feeds both fits, the scoring and the evaluation: a reliable
+    # The rows feed the split, both fits, the scoring and the evaluation: a
     # checkpoint in the cluster's checkpoint folder cuts the lineage of the
-    # join, features and split, so a lost executor re-reads it instead.
+    # joins and features, so a lost executor re-reads it instead.
     storage.ensure_checkpoint_dir(spark)
-    parts = split.stratified_split(rows, "label", keys).checkpoint(eager=True)
+    rows = rows.select(*keys, "features", "label").checkpoint()
+    parts = split.stratified_split(rows, "label", keys)
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
     weights = split.class_weights(train)
-    # Even partitions keep every training pass free of a straggler task.
-    weighted = (split.with_weights(train, weights)
-                .repartition(spark.sparkContext.defaultParallelism)
+    train_rows = sum(n for _, n in weights.values())
+    fitted = train if train_rows <= fit_rows else train.where(uniform(DEFAULT_SEED, "fit", *keys) < fit_rows / train_rows)
+    # The trees' samples depend on each row's place: partitions follow from
+    # the number of rows, not of cores, and rows are in order within them.
+    weighted = (split.with_weights(fitted, weights)
+                .repartition(1 + min(train_rows, fit_rows) // ROWS_PER_PARTITION, *keys).sortWithinPartitions(*keys)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         lr = models.fit_logistic_regression(weighted)
@@ -166,18 +179,18 @@ WAREHOUSE_INPUTS = ["transactions", "fraud_labels", "accounts", "customers", "lo
 
 def warehouse_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
     """Feature rows of every labelled transaction and the codes fitted on all of them."""
-    frame = frames.model_frame(Warehouse.read(spark, tables_dir))
-    codes = features.codes_as_dict(features.fit_label_codes(frame))
-    return features.warehouse_features(frame, codes), codes
+    wh = Warehouse.read(spark, tables_dir)
+    codes = features.codes_as_dict(features.fit_label_codes(frames.text_values(wh)))
+    return features.warehouse_features(frames.model_frame(wh), codes), codes
 
 
 def train_warehouse(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                    num_trees: int = 100) -> Trained:
+                    num_trees: int = 100, fit_rows: int = FIT_ROWS) -> Trained:
     root = output_dir or _models_root(spark, "warehouse", tables_dir, num_trees)
     data = _fingerprint(spark, tables_dir, WAREHOUSE_INPUTS)
     rows, codes = warehouse_rows(spark, tables_dir)
     return _fit_and_publish(spark, root, rows, ["transaction_id"], WAREHOUSE_FEATURES, "warehouse",
-                            codes, None, num_trees=num_trees, data=data)
+                            codes, None, num_trees=num_trees, data=data, fit_rows=fit_rows)
 
 
 def trained_warehouse(spark: SparkSession, tables_dir: str, num_trees: int = 100) -> Trained:
@@ -248,6 +261,14 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "max_depth int, min_instances_per_node int, train_rows long")
 
 
+def forest_tree_depths(spark: SparkSession, tables_dir: str, num_trees: int = 100) -> DataFrame:
+    """Depth, nodes and leaves of every tree of the warehouse forest, and the rows of its training part."""
+    trained = trained_warehouse(spark, tables_dir, num_trees)
+    train_rows = trained.table(spark, "split").where("split = 'train'").count()
+    trees = [(i, t.depth, t.numNodes, (t.numNodes + 1) // 2, train_rows) for i, t in enumerate(trained.rf.trees)]
+    return spark.createDataFrame(trees, "tree int, depth int, nodes long, leaves long, train_rows long")
+
+
 def score_new_transactions(spark: SparkSession, tables_dir: str, model: str = "logistic_regression",
                            output_dir: str | None = None, model_tables_dir: str | None = None,
                            num_trees: int = 100) -> DataFrame:

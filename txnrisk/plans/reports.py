@@ -164,14 +164,13 @@ def risk_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = frames.model_frame(Warehouse.read(spark, tables_dir))
-    return features.fit_label_codes(frame).orderBy("column_name", "code")
+    return features.fit_label_codes(frames.text_values(Warehouse.read(spark, tables_dir))).orderBy("column_name", "code")
 
 
 def warehouse_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = frames.model_frame(Warehouse.read(spark, tables_dir))
-    codes = features.codes_as_dict(features.fit_label_codes(frame))
-    return features.warehouse_feature_matrix(frame, codes)
+    wh = Warehouse.read(spark, tables_dir)
+    codes = features.codes_as_dict(features.fit_label_codes(frames.text_values(wh)))
+    return features.warehouse_feature_matrix(frames.model_frame(wh), codes)
 
 
 def balance_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
