@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -203,6 +204,21 @@ def test_personal_data_spans(spark):
     assert "ann.lee" not in personal_data.redact(text, spans)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("a1._+@- ", max_size=40))
+def test_base_spans_are_leftmost_matches(text):
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    want = [(m.start(), m.end(), kind) for kind, pattern in plain.items() for m in re.finditer(pattern, text)
+            if kind == "email" or all(int(part) <= 255 for part in m[0].split("."))]
+    assert [s for s in personal_data.base_spans(text) if s[2] in plain] == sorted(want, key=lambda s: (s[0], s[2]))
+
+
+def test_long_runs_and_pages_take_linear_time():
+    """If every place started a new search over the rest, these would take very long."""
+    assert personal_data.base_spans("1" * 1_000_000 + ". x" + "a" * 1_000_000 + " @") == []
+    assert html_text.main_text("<div>" + "<p>Some words" * 60_000 + "</div>") == ""
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p", ""),
     ("<nav><a href=x>Home</a></nav><article><h1>A &amp; b</h1><p>One<br>two  three<p>Four &am</article><footer>&copy; me</footer>", "A & b\n\nOne two three\n\nFour &am"),

@@ -125,6 +125,19 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _nearest(labels: list[str], keys: list) -> list[tuple[str, str]]:
+    """For each block, the labels of the nearest decided blocks with its key, before and after it; empty if there is none."""
+    sides = []
+    for order in (range(len(keys)), reversed(range(len(keys)))):
+        last, side = {}, [""] * len(keys)
+        for i in order:
+            side[i] = last.get(keys[i], "")
+            if labels[i] in ("good", "bad"):
+                last[keys[i]] = labels[i]
+        sides.append(side)
+    return list(zip(*sides))
+
+
 def classify(found: list[Block]) -> None:
     """Set every block's label to ``good`` or ``bad``."""
     for b in found:
@@ -139,23 +152,15 @@ def classify(found: list[Block]) -> None:
         else:
             b.label = "near" if stops >= STOP_LOW else "bad"
     first = [b.label for b in found]
-
-    def nearest(i: int, step: int, same) -> str:
-        j = i + step
-        while 0 <= j < len(found) and (first[j] not in ("good", "bad") or not same(found[j])):
-            j += step
-        return first[j] if 0 <= j < len(found) else ""
-
+    in_article = _nearest(first, [(b.article, b.boilerplate) for b in found])
+    in_part, on_page = _nearest(first, [b.part for b in found]), _nearest(first, [0] * len(found))
     for i, b in enumerate(found):
         if first[i] in ("good", "bad"):
             continue
         if b.article:
-            around = {nearest(i, step, lambda x: x.article == b.article and not x.boilerplate) for step in (-1, 1)} - {""}
-            b.label = "bad" if around == {"bad"} else "good"
+            b.label = "bad" if set(in_article[i]) - {""} == {"bad"} else "good"
             continue
-        before, after = (nearest(i, step, lambda x: x.part == b.part) for step in (-1, 1))
-        if not before and not after:
-            before, after = (nearest(i, step, lambda x: True) for step in (-1, 1))
+        before, after = in_part[i] if any(in_part[i]) else on_page[i]
         around = {before, after} - {""}
         b.label = "good" if around == {"good"} or "good" in around and (first[i] == "near" or b.heading and after == "good") else "bad"
 

@@ -14,7 +14,9 @@ comparison a text.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -120,30 +122,33 @@ def _confirm(size: int, percent: int):
 
 
 def _compare_block(size: int, percent: int):
-    """Links between texts of one block that lie in different components; one link joins two components."""
+    """Links between texts of one block that lie in different components; one link joins two components.
+
+    Similar sets share one of their rarest shingles, so only texts that do are compared.
+    """
     def rows(table: pa.Table) -> pa.Table:
-        nodes, found, top, sets = table.to_pylist(), [], {}, {}
+        nodes, found, top, index = table.to_pylist(), [], {}, defaultdict(list)
 
         def root(label: int) -> int:
             while top.get(label, label) != label:
                 label = top[label]
             return label
 
-        others = {x["node"]: x for x in nodes if not x["odd"]}
-        for x in nodes:
-            sets.setdefault(x["node"], None)
-        texts = {x["node"]: x["text"] for x in nodes}
+        sets = {x["node"]: shingles_of(x["text"], size) for x in nodes}
+        times = Counter(chain.from_iterable(sets.values()))
+        rank = {shingle: n for n, shingle in enumerate(sorted(times, key=times.__getitem__))}
 
-        def shingles(node: int) -> set:
-            if sets[node] is None:
-                sets[node] = shingles_of(texts[node], size)
-            return sets[node]
+        def rarest(own: set) -> list[int]:
+            """Similar sets differ in at most 100 - ``percent`` percent of their shingles, so they share one of so many and one more."""
+            return sorted(map(rank.__getitem__, own))[:(100 - percent) * len(own) // 100 + 1]
 
+        for x in nodes:
+            if not x["odd"]:
+                for shingle in rarest(sets[x["node"]]):
+                    index[shingle].append(x)
         for x in (x for x in nodes if x["odd"]):
-            for y in others.values():
-                low, high = sorted((x["n_shingles"], y["n_shingles"]))
-                if 100 * low >= percent * high and root(x["component"]) != root(y["component"]) \
-                        and similar(shingles(x["node"]), shingles(y["node"]), percent):
+            for y in chain.from_iterable(index[shingle] for shingle in rarest(sets[x["node"]]) if shingle in index):
+                if root(x["component"]) != root(y["component"]) and similar(sets[x["node"]], sets[y["node"]], percent):
                     top[root(x["component"])] = root(y["component"])
                     found.append((x["component"], y["component"]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})

@@ -30,9 +30,10 @@ from txnrisk.llm.words import slices
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "account", "secret")
 
+# No match can begin within a run of letters or digits whose beginning failed, so long runs are read once.
 _BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"(?:(?<![A-Za-z0-9._%+-])|(?<=[A-Za-z0-9-])(?=[._%+]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -178,11 +179,13 @@ def find_spans(text: str | None, trees: Trees) -> tuple[list[tuple[int, int, str
     base = base_spans(text)
     judged = sorted(((-trees.chance(describe(text, *c)), *c) for c in candidates(text)))
     added: list[tuple[int, int, str]] = []
-    taken = sorted((start, end) for start, end, _ in base)
+    taken = bytearray(len(text))
+    for start, end, _ in base:
+        taken[start:end] = b"\1" * (end - start)
     for chance, start, end, kind in judged:
-        if -chance >= trees.thresholds[kind] and not any(s < end and start < e for s, e in taken):
+        if -chance >= trees.thresholds[kind] and not any(taken[start:end]):
             added.append((start, end, kind))
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
     return base, sorted(base + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
