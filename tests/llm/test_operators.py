@@ -231,6 +231,19 @@ def test_main_text_of_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "no-sidebar", "page page--with-banner", "sidebar-layout", "post comments-open"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_names_of_wrappers_never_discard_the_article(wrapper, tag):
+    page = f"<div class='{wrapper}'><div class='sidebar'><p>Other</p></div><{tag}><p>Text</p><div class='comments'><p>Reply</p></div></{tag}></div>"
+    assert html_text.main_text(page) == "Text"
+
+
+def test_layout_names_declare_nothing():
+    text = ("It is the end of the day and we are at home. " * 6).strip()
+    assert html_text.main_text(f"<div class='has-sidebar'><p>{text}</p></div><div class='sidebar'><p>{text}</p></div>") == text
+    assert html_text.main_text("<main><p>Text</p><div class='comments'><article class='comment'>Reply</article></div></main>") == "Text"
+
+
 def test_licences_match_in_any_dress(spark):
     mit = dict(licences.LICENCES)["MIT"].replace("Permission", "Copyright (c) 2020 A. Person\n\nPermission", 1)
     docs = spark.createDataFrame([(1, mit.upper().replace('"', "'").replace("LICENSE", "LICENCE")), (2, mit + " and more"), (3, None),

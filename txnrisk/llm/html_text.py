@@ -5,7 +5,8 @@ and link density.  The second gives the short and undecided ones the label of
 the nearest decided blocks, looking first within the same part of the page.
 Parts that their tag or class declares as navigation, adverts, forms or
 comments are boilerplate from the start, and an article's own long blocks
-are text whatever their words.
+are text whatever their words.  A class name alone never discards what holds
+the page's main part or its only article.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ _DECLARED = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "b
 #: Characters of a short block; characters of a long one; share of stop words of text, and of likely text; share of link characters.
 SHORT, LONG, STOP_HIGH, STOP_LOW, LINKS = 70, 200, 0.32, 0.20, 0.2
 _WORD = re.compile(r"[^\W\d_]+")
+#: The rest of a name that says how a part is laid out, not what it is: has-sidebar, page--no-banner.
+_LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][^\s\"']*")
 
 
 @dataclass
@@ -53,18 +56,54 @@ class Block:
     text: str
     linked: int
     heading: bool
-    boilerplate: bool
-    article: int
     part: int
+    boilerplate: bool = False
+    article: int = 0
     label: str = ""
 
 
+@dataclass
+class Part:
+    """An element that holds blocks: ``forced`` is boilerplate by tag or hidden, ``named`` by class, id or role."""
+
+    tag: str
+    above: int
+    forced: bool = False
+    named: bool = False
+    own_name: bool = False
+    in_main: bool = False
+    in_article: bool = False
+    boilerplate: bool = False
+    article: int = 0
+
+
+def _settle(parts: list[Part]) -> None:
+    """Set which parts are boilerplate, and the number of the article that each belongs to."""
+    open_parts = [i for i, p in enumerate(parts) if not p.forced]
+    mains = [i for i in open_parts if parts[i].tag == "main"]
+    outer = [i for i in open_parts if parts[i].tag == "article" and not parts[parts[i].above].in_article]
+    # Comments are often articles too, and say so in their own names.
+    own = [i for i in outer if not parts[i].own_name] or ([] if mains else outer)
+    cleared = {0}
+    for i in mains + own * (len(own) == 1):
+        above = parts[i].above
+        while above not in cleared:
+            parts[above].named = False
+            cleared.add(above)
+            above = parts[above].above
+    articles = 0
+    for part in parts[1:]:
+        above = parts[part.above]
+        part.boilerplate, part.article = above.boilerplate or part.forced or part.named, above.article
+        if part.tag in _ARTICLE and not above.boilerplate:
+            articles += 1
+            part.article = articles
+
+
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks of text with white space made single, in page order."""
     found: list[Block] = []
-    # (tag, starts boilerplate, article number, part number)
-    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
-    parts = articles = 0
+    parts, stack = [Part("", 0)], [0]
     text: list[str] = []
     links: list[str] = []
     heading = in_link = False
@@ -73,8 +112,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal text, links, heading
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            _, boiler, article, part = stack[-1]
-            found.append(Block(joined, len(" ".join(html.unescape("".join(links)).split())), heading, boiler, article, part))
+            found.append(Block(joined, len(" ".join(html.unescape("".join(links)).split())), heading, stack[-1]))
         text, links = [], []
 
     at, skipped = 0, ""
@@ -108,20 +146,22 @@ def blocks(page: str) -> list[Block]:
             if closing:
                 in_link = False
                 for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == name:
+                    if parts[stack[depth]].tag == name:
                         del stack[depth:]
                         break
             elif name in _PARTS or _NAMED.search(attributes):
-                _, boiler, article, _ = stack[-1]
-                parts += 1
-                if name in _ARTICLE and not boiler:
-                    articles += 1
-                    article = articles
-                names = {w for m in _NAMED.findall(attributes) for w in re.findall(r"[a-z]+", m.lower())}
-                boiler |= (name in _BOILERPLATE or name == "header" and not article or bool(_HIDDEN.search(attributes))
-                           or name not in _ARTICLE | {"body"} and bool(names & _DECLARED))
-                stack.append((name, boiler, article, parts))
+                above = parts[stack[-1]]
+                names = {w for m in _NAMED.findall(attributes) for w in re.findall(r"[a-z]+", _LAYOUT.sub("", m.lower()))}
+                declared = bool(names & _DECLARED)
+                forced = (above.forced or name in _BOILERPLATE or name == "header" and not (above.in_main or above.in_article)
+                          or bool(_HIDDEN.search(attributes)))
+                parts.append(Part(name, stack[-1], forced, declared and name not in _ARTICLE | {"body"}, declared,
+                                  above.in_main or name == "main", above.in_article or name == "article"))
+                stack.append(len(parts) - 1)
     close()
+    _settle(parts)
+    for b in found:
+        b.boilerplate, b.article = parts[b.part].boilerplate, parts[b.part].article
     return found
 
 
