@@ -244,6 +244,17 @@ def test_layout_names_declare_nothing():
     assert html_text.main_text("<main><p>Text</p><div class='comments'><article class='comment'>Reply</article></div></main>") == "Text"
 
 
+def test_linked_blocks_of_an_article_stay():
+    text = ("It is the end of the day and we are at home. " * 6).strip()
+    cited = "As <a href=a>the first report</a> and <a href=b>the second one</a> say, it was late in the day."
+    others = "<ul><li><a href=d>Another page</a></li><li><a href=e>One more page</a></li></ul>"
+    for tag in ("article", "main"):
+        page = f"{others}<{tag}><h1><a href=c>Title</a></h1><p>{text}</p><p>{cited}</p><ul><li><a href=f>Source</a></li></ul><p>{text}</p></{tag}>{others}"
+        assert html_text.main_text(page) == "\n\n".join(["Title", text, re.sub("<.*?>", "", cited), "Source", text])
+    assert html_text.main_text(f"<article><p>{cited}</p></article>") == re.sub("<.*?>", "", cited)
+    assert html_text.main_text(f"<main><h1>Pages</h1>{others}</main>") == ""
+
+
 def test_licences_match_in_any_dress(spark):
     mit = dict(licences.LICENCES)["MIT"].replace("Permission", "Copyright (c) 2020 A. Person\n\nPermission", 1)
     docs = spark.createDataFrame([(1, mit.upper().replace('"', "'").replace("LICENSE", "LICENCE")), (2, mit + " and more"), (3, None),

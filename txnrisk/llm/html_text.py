@@ -5,7 +5,8 @@ and link density.  The second gives the short and undecided ones the label of
 the nearest decided blocks, looking first within the same part of the page.
 Parts that their tag or class declares as navigation, adverts, forms or
 comments are boilerplate from the start, and an article's own long blocks
-are text whatever their words.  A class name alone never discards what holds
+are text whatever their words.  Links decide against a block only outside
+articles; within one, it goes with the text around it.  A class name alone never discards what holds
 the page's main part or its only article.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -180,25 +182,35 @@ def _nearest(labels: list[str], keys: list) -> list[tuple[str, str]]:
 
 def classify(found: list[Block]) -> None:
     """Set every block's label to ``good`` or ``bad``."""
+    chars, links, texts = Counter(), Counter(), set()
     for b in found:
         words = _WORD.findall(b.text.lower())
         stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-        if b.boilerplate or b.linked > LINKS * len(b.text):
+        linked = b.linked > LINKS * len(b.text)
+        if b.boilerplate or linked and not b.article:
             b.label = "bad"
+        elif linked:
+            b.label = "near" if len(b.text) >= SHORT and stops >= STOP_LOW else "linked"
         elif len(b.text) < SHORT:
             b.label = "short"
         elif b.article or stops >= STOP_HIGH and len(b.text) > LONG:
             b.label = "good"
         else:
             b.label = "near" if stops >= STOP_LOW else "bad"
+        if b.article and not b.boilerplate:
+            chars[b.article] += len(b.text)
+            links[b.article] += b.linked
+            if b.label == "good":
+                texts.add(b.article)
+    # An article without a decided block is text unless most of it is links, as in a list of other pages.
+    texts |= {a for a in chars if links[a] <= chars[a] / 2}
     first = [b.label for b in found]
-    in_article = _nearest(first, [(b.article, b.boilerplate) for b in found])
     in_part, on_page = _nearest(first, [b.part for b in found]), _nearest(first, [0] * len(found))
     for i, b in enumerate(found):
         if first[i] in ("good", "bad"):
             continue
-        if b.article:
-            b.label = "bad" if set(in_article[i]) - {""} == {"bad"} else "good"
+        if b.article in texts:
+            b.label = "good"
             continue
         before, after = in_part[i] if any(in_part[i]) else on_page[i]
         around = {before, after} - {""}
