@@ -2,6 +2,7 @@ import itertools
 import os
 import random
 import re
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -263,6 +264,14 @@ def test_licences_match_in_any_dress(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, []), 4: (None, ["CC-BY-4.0", "MIT"])}
 
 
+def test_long_licences_are_known_whole(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    texts = [(resources.files("txnrisk.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8") for name in names]
+    texts += [" ".join(texts[0].split("END OF TERMS")[0].split()), texts[1][:-200]]
+    got = licences.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.licence for r in sorted(got)] == [*names, "Apache-2.0", None]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     layout, trees = sharding.even_layout(3), personal_data.train_trees(spark, 300)
     items = spark.createDataFrame([(1, None)], "item_id long, text string")

@@ -9,6 +9,9 @@ that name a licence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +54,23 @@ DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVI
 INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: Wordings that differ between editions of the same licence.
+_EDITIONS = [
+    ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"),
+    ("www.gnu.org/licenses/why-not-lgpl.html", "www.gnu.org/philosophy/why-not-lgpl.html"),
+]
+
+
+def _shipped_texts() -> Iterator[tuple[str, str]]:
+    """The texts in ``licence_texts``, in each edition, with and without what follows the terms."""
+    for file in sorted((resources.files("txnrisk.llm") / "licence_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        for edition in {text, *(text.replace(new, old) for new, old in _EDITIONS)}:
+            terms, end, _ = edition.partition("END OF TERMS AND CONDITIONS")
+            for whole in {edition, terms + end, terms}:
+                yield file.name.removesuffix(".txt"), whole
+
+
 #: Whole licence texts by SPDX identifier; copyright lines don't count.
 LICENCES = [
     ("MIT", _MIT_GRANT), ("MIT", f"MIT License\n\n{_MIT_GRANT}"), ("MIT", f"The MIT License (MIT)\n\n{_MIT_GRANT}"),
@@ -61,6 +81,7 @@ LICENCES = [
     ("BSD-2-Clause", f"{_BSD_TERMS}\n\n{_BSD_WARRANTY}"), ("BSD-2-Clause", f"BSD 2-Clause License\n\n{_BSD_TERMS}\n\n{_BSD_WARRANTY}"),
     ("BSD-3-Clause", f"{_BSD_TERMS}\n\n{_BSD_THIRD}\n\n{_BSD_WARRANTY}"),
     ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_TERMS}\n\n{_BSD_THIRD}\n\n{_BSD_WARRANTY}"),
+    *_shipped_texts(),
 ]
 #: One-line notices that put a work under a licence.
 NOTICES = [(name, start + title) for name, titles in {
