@@ -272,6 +272,19 @@ def test_long_licences_are_known_whole(spark):
     assert [r.licence for r in sorted(got)] == [*names, "Apache-2.0", None]
 
 
+def test_copyright_lines_need_no_year(spark):
+    # Invented holders.
+    lines = ["Copyright (c) Some Corporation.", "Copyright © Some Corporation. All rights reserved.", "© A. Person", "Copyright A. Person and others",
+             "(c) Copyright The Authors", "# COPYRIGHT (C) SOME CORPORATION"]
+    known = {name: text for name, text in licences.LICENCES if name in ("MIT", "BSD-3-Clause")}
+    docs = [(name, f"{line}\n\n{text}") for name, text in known.items() for line in lines]
+    # Wrapped so that every sentence that speaks of copyright has the word at the start or the end of a line.
+    sentence = r"(?i)\b(copyright)\b(?! \(c\)| \[| owner\])"
+    docs += [(name, re.sub(sentence, wrap, text)) for name, text in licences.LICENCES for wrap in (r"\n\1", r"\1\n")]
+    got = licences.licence_scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string")).collect()
+    assert [r.licence for r in sorted(got)] == [name for name, _ in docs]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     layout, trees = sharding.even_layout(3), personal_data.train_trees(spark, 300)
     items = spark.createDataFrame([(1, None)], "item_id long, text string")

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 #: What is left out of canonical texts: punctuation and white space, and the parts by which equivalent spellings differ
 #: (favour and favor, copyright owner and copyright holders, http and https).
 _LEFT_OUT = r"[^\p{L}\p{N}]+|(?<=o)u(?=r)|(?<=http)s|(?:holder|owner)s?"
-#: Lines of a copyright statement.
-_COPYRIGHT = r"(?m)^[^\p{L}\n]*(?:(?:copyright|©|\(c\))[^\n]*[0-9]{4}[^\n]*|all rights reserved\W*)$"
+#: What follows the word copyright where a sentence of a licence is wrapped before it, also the end of the line.
+_SENTENCE = (r"[^\p{L}\n]*(?:$|(?:also|and|are|as|by|disclaimers?|doctrines|for|holders?|if|in|interests?|is|laws?|licen[sc]es?|like|line|notices?|"
+             r"on|or|owners?|ownership|patents?|permissions?|rights?|statements?|the software|those|to|treaty)(?!\p{L}))")
+#: Lines of a copyright statement, with a year or only with a sign or name.
+_COPYRIGHT = (r"(?m)^[^\p{L}\n]*(?:(?:copyright(?![^\p{L}\n]*treaty)|©|\(c\))[^\n]*[0-9]{4}[^\n]*|"
+              rf"(?:©|(?:\(c\)[^\p{{L}}\n]*)?copyright(?!\p{{L}}|{_SENTENCE}))[^\n]*|all rights reserved\W*)$")
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
