@@ -205,6 +205,16 @@ def test_personal_data_spans(spark):
     assert "ann.lee" not in personal_data.redact(text, spans)
 
 
+def test_spelled_addresses_need_no_digit(spark):
+    trees = personal_data.train_trees(spark)
+    # Invented addresses.
+    for address in ("jane.roe (at) example.com", "jane.roe[at]example.com", "jane.roe at example.com", "jane.roe (at) example (dot) com"):
+        text = f"Write to {address} for more"
+        assert personal_data.redact(text, personal_data.find_spans(text, trees)[1]) == "Write to <email> for more"
+    for text in ("Have a look at example.com for more", "There is more at www.example.com today", "We met at home.Then we left"):
+        assert personal_data.find_spans(text, trees) == ([], [])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("a1._+@- ", max_size=40))
 def test_base_spans_are_leftmost_matches(text):

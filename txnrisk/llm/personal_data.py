@@ -45,14 +45,16 @@ _GENERATORS = {
     "account": re.compile(r"(?<!\w)(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)"),
     "secret": re.compile(r"(?<![\w/+-])[A-Za-z0-9_+/-]{16,200}(?![\w/+-])"),
 }
-_MAYBE = re.compile(r"[0-9@]|\bdot\b|[(\[]dot", re.I)
+#: What every match of the patterns and generators holds: a digit, an @, or another way to write it before a domain.
+_MAYBE = re.compile(rf"[0-9@]|{_AT}[\w-]{{1,63}}{_DOT}[\w-]{{2}}", re.I)
 #: Words that often stand before personal data, and before harmless numbers.
 _CUES = frozenset("account call card cell contact email fax iban key mail mobile passport password phone reach secret ssn tel telephone "
                   "token whatsapp".split())
 _HARMLESS = frozenset("article build chapter date edition figure id invoice isbn issue item no number order page part price ref "
                       "reference release section serial total version vol volume year".split())
 FEATURES = ("length", "digits", "letters", "capitals", "separators", "groups", "longest_group", "variety", "hexadecimal", "at_sign",
-            "dots", "slashes", "parentheses", "cue", "harmless", "assigned", "year_first", *(f"is_{k}" for k in _GENERATORS))
+            "dots", "slashes", "parentheses", "cue", "harmless", "assigned", "year_first",
+            "spoken_at", "joined_name", "site_or_sentence", *(f"is_{k}" for k in _GENERATORS))
 
 
 def _passes(kind: str, span: str) -> bool:
@@ -85,6 +87,8 @@ def describe(text: str, start: int, end: int, kind: str) -> list[float]:
         re.fullmatch(r"[0-9a-fA-F]+", span) is not None, "@" in span or re.search(r"[(\[]at|\sat\s", span, re.I) is not None,
         span.count("."), span.count("/"), span.count("("), bool(near & _CUES), bool(near & _HARMLESS),
         re.search(r"[=:]\s*[\"']?$", before) is not None, re.match(r"(?:19|20)[0-9]{2}(?![0-9])", span) is not None,
+        *((re.search(r"\sat\s", span, re.I) is not None, re.match(r"[^\W\d_]+[\w.+-]*[\d_.+-]", span) is not None,
+           re.search(r"\bwww\.|\.[A-Z][a-z]", span) is not None) if kind == "email" else (False,) * 3),
         *(kind == k for k in _GENERATORS))]
 
 
@@ -105,23 +109,26 @@ def made_up_examples(count: int, seed: int) -> list[tuple[str, bool]]:
                 "a": "abcdefghijklmnoprstuvw", "A": "ABCDEFGHKLMNPRSTVW"}
         return "".join(r.choice(sets[c]) if c in sets else c for c in pattern)
 
-    personal = ["aaaa.aaaaa (@) aaaaaa(.)com", "aaaaa99(@)aaaaa(.)org", "(999) 999-9999", "999-999-9999", "999.999.9999", "0999 999 9999",
-                "099 9999 9999", "999-99-9999", "AA99 9999 9999 9999 9999 99", "AA999999999999999999", "x" * 32, "x" * 40, "x" * 64,
-                "k" * 24, "k" * 40]
+    personal = ["aaaa.aaaaa (@) aaaaaa(.)com", "aaaaa99(@)aaaaa(.)org", "aaaaa(@)aaaaaa(.)com", "(999) 999-9999", "999-999-9999",
+                "999.999.9999", "0999 999 9999", "099 9999 9999", "999-99-9999", "AA99 9999 9999 9999 9999 99", "AA999999999999999999",
+                "x" * 32, "x" * 40, "x" * 64, "k" * 24, "k" * 40]
     harmless = ["2099-09-09 09:99", "1999-2009", "09/09/2099", "9999999", "9 999 999", "99.99.9999", "999-9-99-999999-9", "99999999",
-                "2099/09/09/99999", "20990909999999", "aaaa-aaaaaa-aaaaaaa-99", "aaaaaaaaaaaaaaaaaa9", "aaaa/aaaaaa/aaaaa/99", "999 999 999"]
+                "2099/09/09/99999", "20990909999999", "aaaa(@)aaaaaa(.)com", "aaaa(@)www.aaaaaa(.)org", "aaa(@)aaaa(.)Aaaa",
+                "aaaa-aaaaaa-aaaaaaa-99", "aaaaaaaaaaaaaaaaaa9", "aaaa/aaaaaa/aaaaa/99", "999 999 999"]
     out = []
     for _ in range(count):
         good = r.random() < 0.5
         shape = r.choice(personal if good else harmless)
-        disguise = r.choice([(" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", ".")])
+        # Harmless: "a look at example.com", or a sentence that begins without a space.
+        disguise = r.choice([(" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."), (" (at) ", "."), ("[at]", "."),
+                             (" at ", ".")]) if good else (" at ", ".")
         if "(@)" in shape:
-            left, right = shape.split("(@)")
+            left, right = re.sub("aaa+", lambda m: "a" * r.randint(2, 11), shape).split("(@)")
             middle, last = right.split("(.)")
-            value = some(left.strip()) + disguise[0] + some(middle.strip()) + disguise[1] + last
+            value = some(left.strip()) + disguise[0] + some(middle.strip()) + disguise[1] + some(last)
         else:
             value = some(shape)
-        cue = r.choice(sorted(_CUES if good else _HARMLESS)) if r.random() < 0.6 else some("aaaaa")
+        cue = r.choice(sorted(_CUES if good else _HARMLESS)) if r.random() < 0.6 or good and "aaaaa(@)a" in shape else some("aaaaa")
         out.append((f"{some('aaa aaaaaa')} {cue}{r.choice([' ', ': ', ' = ', ' = ' + chr(34)])}{value} {some('aaaa aa')}", good))
     return out
 
