@@ -211,10 +211,20 @@ def test_spelled_addresses_need_no_digit(spark):
     for address in ("jane.roe (at) example.com", "jane.roe[at]example.com", "jane.roe at example.com", "jane.roe (at) example (dot) com"):
         text = f"Write to {address} for more"
         assert personal_data.redact(text, personal_data.find_spans(text, trees)[1]) == "Write to <email> for more"
-    for text in ("Have a look at example.com for more", "There is more at www.example.com today", "We met at home.Then we left"):
+    for text in ("Have a look at example.com for more", "There is more at www.example.com today", "We met at home.Then we left", "Look at this.It is late"):
         assert personal_data.find_spans(text, trees) == ([], [])
 
 
+def test_long_secrets_are_found_whole(spark):
+    trees, r = personal_data.train_trees(spark), random.Random(8)
+    for size in (150, 201, 500, 3000):
+        for letters in ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"):
+            secret = "".join(r.choices(letters, k=size))  # made up for this test
+            assert personal_data.find_spans(f"token = {secret} end", trees)[1] == [(8, 8 + size, "secret")]
+    for harmless in ("some/folder/name/" * 30 + "99", "long-title-words-" * 20 + "9", "=" * 9 + "-" * 400 + "a1"):
+        assert personal_data.find_spans(f"see {harmless} end", trees)[1] == []
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("a1._+@- ", max_size=40))
 def test_base_spans_are_leftmost_matches(text):

@@ -43,7 +43,7 @@ _GENERATORS = {
     "email": re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}})+", re.I),
     "phone": re.compile(r"(?<![\w.])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![\w])"),
     "account": re.compile(r"(?<!\w)(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)"),
-    "secret": re.compile(r"(?<![\w/+-])[A-Za-z0-9_+/-]{16,200}(?![\w/+-])"),
+    "secret": re.compile(r"(?<![\w/+-])[A-Za-z0-9_+/-]{16,}(?![\w/+-])"),
 }
 #: What every match of the patterns and generators holds: a digit, an @, or another way to write it before a domain.
 _MAYBE = re.compile(rf"[0-9@]|{_AT}[\w-]{{1,63}}{_DOT}[\w-]{{2}}", re.I)
@@ -111,10 +111,11 @@ def made_up_examples(count: int, seed: int) -> list[tuple[str, bool]]:
 
     personal = ["aaaa.aaaaa (@) aaaaaa(.)com", "aaaaa99(@)aaaaa(.)org", "aaaaa(@)aaaaaa(.)com", "(999) 999-9999", "999-999-9999",
                 "999.999.9999", "0999 999 9999", "099 9999 9999", "999-99-9999", "AA99 9999 9999 9999 9999 99", "AA999999999999999999",
-                "x" * 32, "x" * 40, "x" * 64, "k" * 24, "k" * 40]
+                "x" * 32, "x" * 40, "x" * 64, "k" * 24, "k" * 40, "x" * 256, "x" * 600, "k" * 90, "k" * 240, "k" * 900]
     harmless = ["2099-09-09 09:99", "1999-2009", "09/09/2099", "9999999", "9 999 999", "99.99.9999", "999-9-99-999999-9", "99999999",
-                "2099/09/09/99999", "20990909999999", "aaaa(@)aaaaaa(.)com", "aaaa(@)www.aaaaaa(.)org", "aaa(@)aaaa(.)Aaaa",
-                "aaaa-aaaaaa-aaaaaaa-99", "aaaaaaaaaaaaaaaaaa9", "aaaa/aaaaaa/aaaaa/99", "999 999 999"]
+                "2099/09/09/99999", "20990909999999", "aaaa(@)aaaaaa(.)com", "aaaa(@)www.aaaaaa(.)org", "aaa(@)aaaa(.)Aaaa", "Aaaa(@)aaaa(.)Aa",
+                "aaaa-aaaaaa-aaaaaaa-99", "aaaaaaaaaaaaaaaaaa9", "aaaa/aaaaaa/aaaaa/99", "999 999 999",
+                "aaaaaa-aaa-" * 25 + "9", "aaaa/aaaaaaa/" * 40 + "99", "-" * 300 + "a9", "a" + "0" * 250, "b7" * 150]
     out = []
     for _ in range(count):
         good = r.random() < 0.5
