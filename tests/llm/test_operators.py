@@ -128,6 +128,13 @@ def test_leaks_are_found_in_any_order(spark):
     assert got == {(1, 1): 1.0, (2, 2): 1.0}
 
 
+def test_leaks_of_items_that_repeat_themselves_are_found(spark):
+    items = {1: "one small step at once " * 12, 2: "0 1 1 0 " * 20, 3: prose(7, 30)}
+    docs = {i: f"{prose(10 + i, 90)} {text} {prose(20 + i, 40)}" for i, text in items.items()} | {4: prose(4, 90) + " one small step at once"}
+    tables = [spark.createDataFrame(list(t.items()), f"{key} long, text string") for t, key in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r.doc_id, r.item_id): r.coverage for r in decontamination.leaked_items(*tables).collect()} == {(i, i): 1.0 for i in items}
+
+
 def test_new_shard_takes_rows_only_into_itself(spark, odd_docs):
     docs = spark.range(6000).selectExpr("id as doc_id", "cast(id as string) as text").union(odd_docs.select("doc_id", "text"))
     layout = sharding.even_layout(6, per_rack=2)

@@ -50,7 +50,7 @@ def _seeds(hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarra
 
 
 def _find(size: int, key: str, table: np.ndarray | None):
-    """For each text with a seed in ``table``: its seeds, and the words they cover with their positions."""
+    """For each text with a seed in ``table``: its seeds, how often each occurs, and the words they cover with their positions."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, starts = plain_words(batch.column("text"))
@@ -66,11 +66,13 @@ def _find(size: int, key: str, table: np.ndarray | None):
                 own = covered[covered_ends[row]:covered_ends[row + 1]]
                 out["id"].append(ids[row])
                 out["n_words"].append(int(starts[row + 1] - starts[row]))
-                out["seeds"].append(np.unique(seeds[seed_ends[row]:seed_ends[row + 1]]).view(np.int64))
+                distinct, times = np.unique(seeds[seed_ends[row]:seed_ends[row + 1]], return_counts=True)
+                out["seeds"].append(distinct.view(np.int64))
+                out["times"].append(times)
                 out["places"].append((own - starts[row]).astype(np.int64))
                 out["words"].append(hashes[own].view(np.int64))
-            types = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3]
-            names = ["id", "n_words", "seeds", "places", "words"]
+            types = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 4]
+            names = ["id", "n_words", "seeds", "times", "places", "words"]
             yield pa.RecordBatch.from_arrays([pa.array(out[n], t) for n, t in zip(names, types)], names=names)
     return rows
 
@@ -154,7 +156,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, lea
     doc_id have no row; items shorter than ``seed_words`` words match nothing.
     Repeated rows give one row a pair.  Either table may be empty.
     """
-    columns = "id long, n_words long, seeds array<long>, places array<long>, words array<long>"
+    columns = "id long, n_words long, seeds array<long>, times array<long>, places array<long>, words array<long>"
     items = saved(benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
                   .mapInArrow(_find(seed_words, "item_id", None), columns))
     spot = F.shiftrightunsigned("seed", 64 - TABLE_BITS)
@@ -170,12 +172,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, lea
                   .mapInArrow(_find(seed_words, "doc_id", table), columns))
     texts = found.select(F.col("id").alias("doc_id"), "seeds", "places", "words")
     known = items.select(F.col("id").alias("item_id"), F.col("n_words").alias("item_size"),
-                         F.col("places").alias("item_places"), F.col("words").alias("item_words"), "seeds")
+                         F.col("places").alias("item_places"), F.col("words").alias("item_words"), "seeds", "times")
+    # Each shared seed counts as often as the item has it, so no item that tiles could cover is left out.
     shared = (texts.select("doc_id", F.explode("seeds").alias("seed"))
-              .join(known.select("item_id", "item_size", F.explode("seeds").alias("seed")), "seed")
-              .groupBy("doc_id", "item_id", "item_size").agg(F.count(F.lit(1)).alias("n"))
+              .join(known.select("item_id", "item_size", F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("times").alias("n")))), "seed")
+              .groupBy("doc_id", "item_id", "item_size").agg(F.sum("n").alias("n"))
               .where(F.col("n") * seed_words >= least * F.col("item_size")).select("doc_id", "item_id"))
-    return (shared.join(texts.drop("seeds"), "doc_id").join(known.drop("seeds"), "item_id")
+    return (shared.join(texts.drop("seeds"), "doc_id").join(known.drop("seeds", "times"), "item_id")
             .select("doc_id", "places", "words", "item_id", "item_size", "item_places", "item_words")
             .mapInArrow(_cover(seed_words, least), "doc_id long, item_id long, coverage double, "
                         "tiles array<struct<doc_word: long, item_word: long, length: long>>")
