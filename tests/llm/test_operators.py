@@ -31,11 +31,16 @@ def odd_docs(spark):
     return spark.createDataFrame([(i, t, "a", "b", 1) for i, t in rows], "doc_id long, text string, band string, counts string, n_chars long")
 
 
+def shingles_of(text, size):
+    words = (text or "").encode().lower().split()
+    return set(zip(*(words[k:] for k in range(size)))) if len(words) >= size else {tuple(words)} - {()}
+
+
 def near_groups(docs, size, percent):
     """Components by comparing all pairs."""
-    sets, top = {i: near_duplicates.shingles_of(t, size) for i, t in docs.items()}, {i: i for i in docs}
+    sets, top = {i: shingles_of(t, size) for i, t in docs.items()}, {i: i for i in docs}
     for a, b in itertools.combinations(sorted(docs), 2):
-        if sets[a] and sets[b] and near_duplicates.similar(sets[a], sets[b], percent):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             one, other = sorted((top[a], top[b]))
             top = {k: one if v == other else v for k, v in top.items()}
     return top, sets
@@ -58,6 +63,27 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(x.n_shingles == len(sets[i]) and x.kept == (top[i] == i) for i, x in got.items())
 
 
+def test_near_duplicates_in_a_large_family_just_under_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)  # so that the bands of the family need several blocks
+    r, base, docs = random.Random(9), prose(50, 150).split(), {}
+    for i in range(400):
+        words = list(base)
+        for at in r.sample(range(150), 8 if i % 40 else 2):
+            words[at] = f"other{r.randrange(10**6)}"
+        docs[i] = " ".join(words)
+    top, _ = near_groups(docs, 2, 80)
+    got = {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), 2).collect()}
+    assert got == top and 1 < len(set(top.values())) < 400
+
+
+def test_rows_that_share_a_doc_id_are_grouped_by_their_own_text(spark):
+    rows = [(5, prose(1, 90)), (5, prose(2, 90)), (7, prose(2, 90) + " end"), (8, prose(1, 90) + " end"), (9, prose(3, 90))]
+    frame = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, version int")
+    got = sorted((x.doc_id, x.component_id, x.kept) for x in near_duplicates.near_duplicates(frame).collect())
+    assert got == [(5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False), (9, 9, True)]
+    assert sorted((x.doc_id, x.text) for x in near_duplicates.drop_near_duplicates(frame).collect()) == sorted([*rows[:2], rows[4]])
+
+
 def test_circulant_signatures_estimate_similarity():
     a, b = np.arange(0, 900, dtype=np.uint64), np.arange(100, 1000, dtype=np.uint64)
     one, two = (near_duplicates.signatures(x, np.array([0]), 600)[:, 0] for x in (a, b))

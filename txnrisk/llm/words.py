@@ -14,15 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most 4,096 rows and about 4 MB of text; a longer text comes alone."""
+def slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most 4,096 rows and about 1 MB in ``columns`` (else ``text``); a longer row comes alone."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                    for c in columns or ("text",))
         start, held = 0, 0
         for row, size in enumerate(sizes.tolist()):
             if row > start and (held + size > SLICE_BYTES or row - start == SLICE_ROWS):
