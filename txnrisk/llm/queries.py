@@ -17,6 +17,7 @@ from txnrisk.llm.personal_data import BASE_KINDS, personal_data
 from txnrisk.llm.quality_rules import quality_by_rules
 from txnrisk.llm.sharding import even_layout, shard_documents, with_new_shard
 from txnrisk.llm.token_counts import token_counts
+from txnrisk.llm.whitening import whitened_vectors
 from txnrisk.sources.tables import read_table
 
 SHARDS = 24
@@ -94,3 +95,12 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates by pairs of neighbouring words."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 32 strongest components, each of variance 1."""
+    rows, model, error = whitened_vectors(read_table(spark, tables_dir, "embeddings"), most=32)
+    shares = F.array(*map(F.lit, (model.eigenvalues / (model.trace or 1.0)).tolist())).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.element_at(shares, F.col("place") + 1).alias("explained"), F.lit(error).alias("identity_error"))
