@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from txnrisk.llm.decontamination import leaked_items
 from txnrisk.llm.html_text import extract_main_text
 from txnrisk.llm.licences import licence_scan
 from txnrisk.llm.line_quality import quality_scores, train_field
+from txnrisk.llm.manifest import folded, merkle_manifest, proof_digest, row_digest
 from txnrisk.llm.near_duplicates import near_duplicates
 from txnrisk.llm.packing import pack_documents
 from txnrisk.llm.personal_data import BASE_KINDS, personal_data
@@ -104,3 +106,17 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
         "whitened", F.element_at(shares, F.col("place") + 1).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's Merkle proof, checked against a fifth of the texts with their capitals lowered."""
+    def digest(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, digest(lowered))
+    leaves = read_table(spark, tables_dir, "documents").select("doc_id", "source", digest(F.col("text")).alias("leaf"), tampered.alias("tampered"))
+    found = (merkle_manifest(leaves, "source", "doc_id", "leaf")
+             .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                     folded(F.col("path"), F.coalesce("tampered", "leaf")).alias("folded_root")))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
