@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import components, saved
-from txnrisk.llm.words import hash_windows, hash_words, mix, slices, split_words
+from txnrisk.llm.words import distinct, hash_windows, hash_words, mix, slices, split_words
 
 #: A pair of similarity 0.8 shares none of 30 bands of 5 coordinates with a probability of 7 in a million.
 BANDS, BAND_ROWS = 30, 5
@@ -65,7 +65,7 @@ def keyed_shingles(texts: pa.Array, size: int) -> np.ndarray:
         keys.append(hash_windows(hashes[starts[row]:starts[row + 1]], int(counts[row])))
         owners.append(np.array([row]))
     owner = np.concatenate(owners).astype(np.uint64)
-    return np.unique((owner << _HASH_BITS) | (np.concatenate(keys) >> (np.uint64(64) - _HASH_BITS)))
+    return distinct((owner << _HASH_BITS) | (np.concatenate(keys) >> (np.uint64(64) - _HASH_BITS)))
 
 
 def _per_text(keyed: np.ndarray, texts: int) -> np.ndarray:

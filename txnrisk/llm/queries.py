@@ -19,6 +19,7 @@ from txnrisk.llm.personal_data import BASE_KINDS, personal_data
 from txnrisk.llm.quality_rules import quality_by_rules
 from txnrisk.llm.sharding import even_layout, shard_documents, with_new_shard
 from txnrisk.llm.token_counts import token_counts
+from txnrisk.llm.toxicity import toxicity_scores, train_toxicity
 from txnrisk.llm.whitening import whitened_vectors
 from txnrisk.sources.tables import read_table
 
@@ -120,3 +121,11 @@ def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
                      folded(F.col("path"), F.coalesce("tampered", "leaf")).alias("folded_root")))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity by its words, disguised ones restored; a fifth of the documents is held out of the fit."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.frames import sum_arrays
+
 #: Rows that are worked on at once.
 _ROWS = 4096
 _LARGEST = float(1 << 40)
@@ -97,30 +98,13 @@ def eigen(covariance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return found * signs, norms[chosen] ** 2
 
 
-def _summed(rows: DataFrame, work: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], kind: str) -> np.ndarray:
-    """The sum of ``work`` over slices of the vectors ``x``: one small array a partition, added up in steps of bounded size."""
-    width = shape[-1]
-
-    def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, kind)
-        for batch in batches:
-            for at in range(0, len(batch), _ROWS):
-                part = batch.column("x").slice(at, _ROWS)
-                total += work(part.flatten().to_numpy().reshape(len(part), -1))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "total": [total.tobytes()]}, _PARTIAL)
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, kind) for x in table.column("total").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "total": [total.tobytes()]}, _PARTIAL)
-
-    sums = rows.mapInArrow(partial, "part long, total binary")
-    for groups in (1024, 32):
-        sums = sums.withColumn("part", F.col("part") % groups).groupBy("part").applyInArrow(add, "part long, total binary")
-    total = sum((np.frombuffer(r.total, kind) for r in sums.orderBy("part").collect()), np.zeros(int(np.prod(shape)), kind))
-    return total.reshape(-1, width)
-
+def _summed(whole: DataFrame, work: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], kind: str) -> np.ndarray:
+    """The sum of ``work`` over all vectors, some rows at a time."""
+    def of(batch: pa.RecordBatch) -> np.ndarray:
+        parts = (batch.column("x").slice(at, _ROWS) for at in range(0, len(batch), _ROWS))
+        return sum((work(part.flatten().to_numpy().reshape(len(part), -1)).ravel() for part in parts), np.zeros(int(np.prod(shape)), kind))
 
-_PARTIAL = pa.schema([("part", pa.int64()), ("total", pa.binary())])
+    return sum_arrays(whole, of, int(np.prod(shape)), kind).reshape(shape)
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -144,7 +128,7 @@ def fit_whitening(whole: DataFrame, most: int = 32) -> Whitening:
     if first is None:
         return Whitening(0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0), 0.0)
     width = len(first.x)
-    counted = _summed(whole, lambda x: np.append(x.sum(axis=0), len(x)), (width + 1,), "<i8")[0]
+    counted = _summed(whole, lambda x: np.append(x.sum(axis=0), len(x)), (width + 1,), "<i8")
     model = Whitening(int(counted[-1]), counted[:-1], np.zeros((width, 0)), np.zeros(0), 0.0)
 
     def scatter(x: np.ndarray) -> np.ndarray:

@@ -72,6 +72,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct whole numbers among ``values``, sorted; faster here than hashing them."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(len(values[:1]), bool), values[1:] != values[:-1]])]
+
+
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every window of ``size`` words in a row; windows that cross texts are the caller's to drop."""
     n = max(0, len(hashes) - size + 1)
