@@ -40,12 +40,19 @@ def sender_dimension(wh: Warehouse) -> DataFrame:
 HOT_SHARE = 0.001
 
 
+# Senders that the sketch of frequent ones keeps in each task: so many miss none above HOT_SHARE.
+TRACKED_SENDERS = 100_000
+
+
 def hot_senders(transactions: DataFrame) -> list:
-    """Sender ids with a large share of all transactions (fewer than 1 / HOT_SHARE of them)."""
-    per_sender = transactions.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per_sender.agg(F.sum("n")).collect()[0][0] or 0
-    hot = per_sender.where((F.col("n") > total * HOT_SHARE) & F.col("sender_account_id").isNotNull()).collect()
-    return [r.sender_account_id for r in hot]
+    """Sender ids with a large share of all transactions (fewer than 1 / HOT_SHARE of them).
+
+    One pass with a frequent-items sketch finds them.  Its counts are
+    estimates, which can only move a sender near the limit to the other join.
+    """
+    found = transactions.where("sender_account_id is not null").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(sender_account_id, {round(1 / HOT_SHARE)}, {TRACKED_SENDERS})").alias("top")).first()
+    return [s["item"] for s in found.top or () if s["count"] > found.n * HOT_SHARE]
 
 
 def join_senders(fact: DataFrame, dim: DataFrame, hot: list) -> DataFrame:
@@ -148,7 +155,7 @@ def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bo
     is_flagged, null without a matching device) can be used in ``tx_keys``.
     """
     tx = wh.transactions.select("transaction_id", "sender_account_id", "device_id", "amount", "currency",
-                                "transaction_type", "channel", "transaction_timestamp")
+                                "transaction_type", "channel", "transaction_timestamp", "created_at")
     if with_device:
         tx = with_device_flag(tx, wh.devices)
     labels = wh.fraud_labels.select("transaction_id", "is_fraud", "fraud_type")

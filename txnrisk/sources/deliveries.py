@@ -20,25 +20,33 @@ WRITTEN = {"bigint": r"[+-]?[0-9]+", "int": r"[+-]?[0-9]+", "double": r"[+-]?([0
            "boolean": r"(?i)true|false", "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"}
 
 
-def column_orders(spark: SparkSession, files: str, columns: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files below ``files`` by the order of their columns."""
+def headers(spark: SparkSession, files: str, columns: list[str]) -> dict[str, list[str]]:
+    """The files below ``files`` by their first line, which names the columns in any order."""
     lines = spark.read.text(files).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
                                           F.col("_metadata.file_block_start").alias("start"))
-    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect()  # a row for each file
-    orders: dict[tuple[str, ...], list[str]] = {}
-    for file, header in sorted(headers):
-        names = tuple(next(csv.reader([header]), []))
-        if sorted(names) != sorted(columns):
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect()  # a row for each file
+    found: dict[str, list[str]] = {}
+    for file, header in sorted(first):
+        if sorted(_names(header)) != sorted(columns):
             raise ValueError(f"{file} does not start with a line that names the columns {', '.join(columns)}")
-        orders.setdefault(names, []).append(unquote(file))
-    return orders
+        found.setdefault(header, []).append(unquote(file))
+    return found
 
 
-def _lines(spark: SparkSession, files: list[str]) -> DataFrame:
-    """All lines but the first of each file: CSV of one column, as long as no line holds the separator (then ``whole`` has it)."""
-    return (spark.read.schema("line string, whole string")
-            .options(header=True, sep="\u0001", quote="", columnNameOfCorruptRecord="whole").csv(files)
-            .select(F.coalesce("whole", "line").alias("line")))
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]), [])
+
+
+def _lines(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    """All lines but the first of each file, blank ones too; ``header`` is that first line.
+
+    Lines read as text come in no known order, so of the lines equal to the
+    header one for each file is left out, and further ones stay.
+    """
+    lines = spark.read.text(files).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    again = lines.where(F.col("line") == header).groupBy("file").count()
+    return (lines.where(F.col("line") != header).select("line")
+            .union(again.select(F.explode(F.array_repeat(F.lit(header), (F.col("count") - 1).cast("int"))))))
 
 
 def _value(field: T.StructField) -> tuple[Column, Column]:
@@ -54,20 +62,20 @@ def _value(field: T.StructField) -> tuple[Column, Column]:
 def read_deliveries(spark: SparkSession, files: str, schema: T.StructType, needed: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The typed rows of the CSV files below ``files``, and the damaged lines as ``line`` and ``reason``.
 
-    A line is damaged if it has more or fewer fields than its file has
+    A line is damaged if it is blank, has more or fewer fields than its file has
     columns, a value is not of its column's type, or one of the ``needed``
     columns is empty.  Empty fields are null.
     """
     parts = []
-    for names in (orders := column_orders(spark, files, schema.names)):
-        fields = ", ".join(f"`{n}` string" for n in (*names, "_damaged"))
-        parts.append(_lines(spark, orders[names]).select("line", F.from_csv(
+    for header, of in headers(spark, files, schema.names).items():
+        fields = ", ".join(f"`{n}` string" for n in (*_names(header), "_damaged"))
+        parts.append(_lines(spark, header, of).select("line", F.from_csv(
             "line", fields, {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "_damaged"}).alias("fields"))
             .select("line", F.struct(*(f"fields.{n}" for n in (*schema.names, "_damaged"))).alias("fields")))
     if not parts:
         return spark.createDataFrame([], schema), spark.createDataFrame([], "line string, reason string")
     values = {f.name: _value(f) for f in schema.fields}
-    reason = F.coalesce(F.when(F.col("fields._damaged").isNotNull(), "wrong number of fields"),
+    reason = F.coalesce(F.when(~F.col("line").rlike(r"\S"), "blank line"), F.when(F.col("fields._damaged").isNotNull(), "wrong number of fields"),
                         *(F.when(F.col(f"fields.{n}").isNull(), f"{n} missing") for n in needed),
                         *(F.when(~valid, f"{n} malformed") for n, (_, valid) in values.items()))
     rows = reduce(DataFrame.unionByName, parts).withColumn("reason", reason)
