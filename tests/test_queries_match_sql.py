@@ -4,9 +4,12 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import rows_of
-from txnrisk.plans import analysis, batches, ingest, loading, reports, streams
+from txnrisk.plans import accounts, analysis, batches, ingest, loading, refresh, reports, streams
 
 CASES = {
+    "account_statements": (accounts.account_statements, accounts.ACCOUNT_STATEMENTS_SQL),
+    "linked_customers": (accounts.linked_customers, accounts.LINKED_CUSTOMERS_SQL),
+    "refresh_changed_days": (refresh.refresh_changed_days, refresh.CHANGED_DAYS_SQL),
     "analysis_frame": (reports.analysis_frame, reports.ANALYSIS_FRAME_SQL),
     "model_frame": (reports.model_frame, reports.MODEL_FRAME_SQL),
     "fraud_overview": (reports.fraud_overview, reports.FRAUD_OVERVIEW_SQL),

@@ -124,15 +124,16 @@ def analysis_frame(wh: Warehouse) -> DataFrame:
     return labelled_rows(wh).select(*ANALYSIS_COLUMNS)
 
 
-def model_frame(wh: Warehouse, with_label: bool = True) -> DataFrame:
+def model_frame(wh: Warehouse, with_label: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """The wide frame of the warehouse models; the device is optional.
 
     Without ``with_label`` every transaction with a sender chain is kept
-    (for scoring new data) and ``is_fraud`` is null.
+    (for scoring new data) and ``is_fraud`` is null.  ``also`` names further
+    columns of ``labelled_rows`` to keep.
     """
     return (labelled_rows(wh, with_device=True, with_label=with_label)
             .withColumn("location_risk", F.col("risk_score"))
-            .select(*MODEL_COLUMNS))
+            .select(*MODEL_COLUMNS, *also))
 
 
 def sender_rollup(wh: Warehouse, tx_keys: dict, dim_keys: dict, with_amounts: bool = False,

@@ -8,7 +8,7 @@ folder (``txnrisk.sources.storage``).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,6 +183,21 @@ def fraud_statistics_report(spark: SparkSession, tables_dir: str, output_dir: st
     return spark.read.parquet(f"{root}/run={run}/tests")
 
 
+def dashboard_counts(wh: Warehouse, **more_keys: Column) -> DataFrame:
+    """Counts and sums by day, currency, fraud type, province and ``more_keys``: all that the dashboard shows."""
+    return frames.sender_rollup(wh, reports.volume_trend_keys("day") | {"fraud_type": F.col("fraud_type")} | more_keys,
+                                {"province": F.col("province")}, with_amounts=True)
+
+
+def dashboard_views(counts: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's three views from ``dashboard_counts``."""
+    return {
+        "volume_trend": reports.volume_trend_from_rollup(frames.regroup(counts, "period", "currency")),
+        "geographic_hotspots": reports.geographic_hotspots(reports.province_rates(frames.regroup(counts, "province")), locations, 5),
+        "fraud_vector_summary": reports.fraud_vector_from_rollup(frames.regroup(counts, "fraud_type")),
+    }
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the dashboard's three views as one committed run; return rows written per view.
 
@@ -190,15 +205,9 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     root = output_dir or f"{storage.shared_dir(spark)}/dashboard"
     wh = Warehouse.read(spark, tables_dir)
-    counts = frames.sender_rollup(wh, reports.volume_trend_keys("day") | {"fraud_type": F.col("fraud_type")},
-                                  {"province": F.col("province")}, with_amounts=True).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = dashboard_counts(wh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        views = {
-            "volume_trend": reports.volume_trend_from_rollup(frames.regroup(counts, "period", "currency")),
-            "geographic_hotspots": reports.geographic_hotspots(
-                reports.province_rates(frames.regroup(counts, "province")), wh.locations, 5),
-            "fraud_vector_summary": reports.fraud_vector_from_rollup(frames.regroup(counts, "fraud_type")),
-        }
+        views = dashboard_views(counts, wh.locations)
         run = storage.publish(spark, root, views)
     finally:
         counts.unpersist()

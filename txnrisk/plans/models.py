@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,7 @@ from txnrisk.operators.keys import with_copy_key
 from txnrisk.sources import export, storage
 from txnrisk.sources.tables import Warehouse, read_table, table_path
 
-#: Training rows that a forest of unlimited depth can learn from: its nodes, up to two for each row and tree, are held by the driver.
+#: Training rows that a forest of unlimited depth learns from at most: its nodes, up to two for each row and tree, are held by the driver.
 FIT_ROWS = 1_000_000
 #: Training rows of one task.
 ROWS_PER_PARTITION = 20_000
@@ -56,6 +57,7 @@ class Trained:
     feature_names: list[str]
     codes: dict
     threshold: float | None
+    forest_rows: int
     lr: LogisticRegressionModel
     rf: RandomForestClassificationModel
 
@@ -85,19 +87,45 @@ def _load(spark: SparkSession, root: str, data: str | None = None) -> Trained |
     meta = json.loads(spark.read.text(f"{root}/run={run}/meta").collect()[0].value)
     if data not in (None, meta["data"]):
         return None
-    return Trained(root, run, meta["feature_names"], meta["codes"], meta["threshold"],
+    return Trained(root, run, meta["feature_names"], meta["codes"], meta["threshold"], meta["forest_rows"],
                    LogisticRegressionModel.load(f"{root}/models-{run}/logistic_regression"),
                    RandomForestClassificationModel.load(f"{root}/models-{run}/random_forest"))
 
 
+def fit_models(parts: DataFrame, keys: list[str], n_features: int, preset: str, num_trees: int = 100,
+               fit_rows: int = FIT_ROWS) -> tuple[LogisticRegressionModel, RandomForestClassificationModel, dict, int]:
+    """Fit both models to the rows of ``parts`` whose ``split`` is 'train', both classes weighing the same.
+
+    Returns the models, the class weights and the rows that the forest
+    learned from: all, but for a forest of unlimited depth about ``fit_rows``
+    at most, drawn evenly.
+    """
+    train = parts.where(F.col("split") == "train")
+    weights = split.class_weights(train)
+    train_rows = sum(n for _, n in weights.values())
+
+    def ordered(rows: DataFrame, count: int) -> DataFrame:
+        # The trees' samples depend on each row's place: partitions follow from
+        # the number of rows, not of cores, and rows are in order within them.
+        return (split.with_weights(rows, weights).repartition(1 + count // ROWS_PER_PARTITION, *keys).sortWithinPartitions(*keys)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
+    whole = preset != "warehouse" or train_rows <= fit_rows
+    weighted = ordered(train, train_rows)
+    some = weighted if whole else ordered(train.where(uniform(DEFAULT_SEED, "fit", *keys) < fit_rows / train_rows), fit_rows)
+    try:
+        lr = models.fit_logistic_regression(weighted)
+        return lr, models.fit_random_forest(some, n_features, preset, num_trees=num_trees), weights, train_rows if whole else some.count()
+    finally:
+        weighted.unpersist()
+        some.unpersist()
+
+
 def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list[str],
                      feature_names: list[str], preset: str, codes: dict, threshold: float | None,
                      extra_tables: dict[str, DataFrame] | None = None, num_trees: int = 100, data: str = "",
                      fit_rows: int = FIT_ROWS) -> Trained:
-    """Split, weight, fit both models, evaluate on all test rows and publish everything.
-
-    At most about ``fit_rows`` training rows, drawn evenly, go into the fits.
-    """
+    """Split, weight, fit both models (see ``fit_models``), evaluate on all test rows and publish everything."""
     run = storage.new_run_id()
     # The rows feed the split, both fits, the scoring and the evaluation: a
     # checkpoint in the cluster's checkpoint folder cuts the lineage of the
@@ -105,21 +133,8 @@ def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list
     storage.ensure_checkpoint_dir(spark)
     rows = rows.select(*keys, "features", "label").checkpoint()
     parts = split.stratified_split(rows, "label", keys)
-    train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
-    weights = split.class_weights(train)
-    train_rows = sum(n for _, n in weights.values())
-    fitted = train if train_rows <= fit_rows else train.where(uniform(DEFAULT_SEED, "fit", *keys) < fit_rows / train_rows)
-    # The trees' samples depend on each row's place: partitions follow from
-    # the number of rows, not of cores, and rows are in order within them.
-    weighted = (split.with_weights(fitted, weights)
-                .repartition(1 + min(train_rows, fit_rows) // ROWS_PER_PARTITION, *keys).sortWithinPartitions(*keys)
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        lr = models.fit_logistic_regression(weighted)
-        rf = models.fit_random_forest(weighted, len(feature_names), preset, num_trees=num_trees)
-    finally:
-        weighted.unpersist()
+    lr, rf, weights, forest_rows = fit_models(parts, keys, len(feature_names), preset, num_trees, fit_rows)
     lr.write().save(f"{root}/models-{run}/logistic_regression")
     rf.write().save(f"{root}/models-{run}/random_forest")
     scores = models.score(lr, test, "logistic_regression", keys + ["label"]).unionByName(
@@ -143,10 +158,10 @@ def _fit_and_publish(spark: SparkSession, root: str, rows: DataFrame, keys: list
     }
     _write_run(spark, root, run, side)
     meta = json.dumps({"feature_names": feature_names, "codes": codes, "threshold": threshold,
-                       "preset": preset, "data": data})
+                       "preset": preset, "data": data, "forest_rows": forest_rows})
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{root}/run={run}/meta")
     storage.commit(spark, root, run, sorted(list(tables) + list(side) + ["meta"]))
-    return Trained(root, run, feature_names, codes, threshold, lr, rf)
+    return Trained(root, run, feature_names, codes, threshold, forest_rows, lr, rf)
 
 
 def _write_run(spark, root, run, tables):
@@ -200,6 +215,78 @@ def trained_warehouse(spark: SparkSession, tables_dir: str, num_trees: int = 100
             or train_warehouse(spark, tables_dir, num_trees=num_trees))
 
 
+def backtest_fraud_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None, num_trees: int = 100,
+                          fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Test the warehouse models on each quarter but the first, fitted anew to all earlier ones; a row per quarter and model.
+
+    Without a fraud or a legitimate row to learn from, a quarter has no quality values.
+    """
+    wh = Warehouse.read(spark, tables_dir)
+    codes = features.codes_as_dict(features.fit_label_codes(frames.text_values(wh)))
+    rows = features.warehouse_features(frames.model_frame(wh, also=("transaction_timestamp",)), codes)
+    rows = storage.saved(rows.select("transaction_id", "features", "label", F.trunc("transaction_timestamp", "quarter").alias("quarter")))
+    counts = rows.groupBy("quarter").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1.0).alias("fraud")).orderBy("quarter").collect()
+    out, train_rows, train_fraud = [], 0, 0
+    for n, quarter in enumerate(counts):
+        if n:
+            quality = dict.fromkeys(MODEL_NAMES, (None,) * 4)
+            if 0 < train_fraud < train_rows:
+                parts = rows.where(F.col("quarter") <= quarter.quarter).withColumn("split", F.when(F.col("quarter") < quarter.quarter, "train").otherwise("test"))
+                quality = _test_quality(parts, num_trees, fit_rows)
+            out += [(quarter.quarter, name, train_rows, quarter.rows, quarter.fraud, *quality[name]) for name in MODEL_NAMES]
+        train_rows, train_fraud = train_rows + quarter.rows, train_fraud + quarter.fraud
+    root = output_dir or f"{storage.shared_dir(spark)}/backtest"
+    run = storage.publish(spark, root, {"backtest": spark.createDataFrame(
+        out, "quarter date, model string, train_rows long, test_rows long, test_fraud long, test_auc double, "
+             "fraud_precision double, fraud_recall double, fraud_f1 double")})
+    return spark.read.parquet(f"{root}/run={run}/backtest")
+
+
+def _test_quality(parts: DataFrame, num_trees: int, fit_rows: int) -> dict[str, tuple]:
+    """For both models, fitted to the train rows of ``parts``: AUC, precision, recall and F1 of fraud on the test rows."""
+    keys = ["transaction_id"]
+    lr, rf, _, _ = fit_models(parts, keys, len(WAREHOUSE_FEATURES), "warehouse", num_trees, fit_rows)
+    test = parts.where(F.col("split") == "test")
+    found = {}
+    for name, model in zip(MODEL_NAMES, (lr, rf)):
+        scored = storage.saved(models.score(model, test, name, [*keys, "label"]))
+        auc = metrics.roc_auc_value(scored, "probability", "label").first()
+        counts = metrics.confusion_counts(scored.select((F.col("label") == 1.0).alias("actual"), (F.col("prediction") == 1).alias("predicted")),
+                                          "actual", "predicted")
+        fraud = next(r for r in metrics.report_rows(counts) if r[0] == "Fraud")
+        found[name] = (auc["auc"] if auc else None, *fraud[1:4])
+    return found
+
+
+def _calibration(spark: SparkSession, tables_dir: str) -> str:
+    return f"{storage.shared_dir(spark)}/calibrations/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def calibrate_fraud_models(spark: SparkSession, tables_dir: str, num_trees: int = 100) -> DataFrame:
+    """Map both models' scores of the test rows to fraud probabilities by isotonic regression.
+
+    Equal scores meet as one weighted point.  The fitted curves are saved
+    for ``calibrated``; returns model, transaction_id, score and probability.
+    """
+    scores = (trained_warehouse(spark, tables_dir, num_trees).table(spark, "scores")
+              .select("model", "transaction_id", "label", F.col("probability").alias("score")))
+    root, run = _calibration(spark, tables_dir), storage.new_run_id()
+    for name in MODEL_NAMES:
+        points = scores.where(F.col("model") == name).groupBy("score").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+        IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight").fit(points).write().save(f"{root}/curves-{run}/{name}")
+    storage.commit(spark, root, run, [])
+    return calibrated(spark, tables_dir, scores)
+
+
+def calibrated(spark: SparkSession, tables_dir: str, scores: DataFrame) -> DataFrame:
+    """Add ``probability`` to scores (``model``, ``transaction_id``, ``score``) by the newest calibration for ``tables_dir``."""
+    root = _calibration(spark, tables_dir)
+    run = storage.committed_runs(spark, root)[-1]
+    parts = [IsotonicRegressionModel.load(f"{root}/curves-{run}/{name}").setPredictionCol("probability")
+             .transform(scores.where(F.col("model") == name)) for name in MODEL_NAMES]
+    return parts[0].unionByName(parts[1]).select("model", "transaction_id", "score", "probability")
+
+
 def warehouse_fraud_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and evaluate both warehouse models; one metrics row per model."""
     return train_warehouse(spark, tables_dir).table(spark, "metrics")
@@ -207,7 +294,8 @@ def warehouse_fraud_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _ = warehouse_rows(spark, tables_dir)
-    return split.stratified_split(rows.select("transaction_id", "label"), "label", "transaction_id") \
+    # Saved first, as the split reads its rows three times.
+    return split.stratified_split(storage.saved(rows.select("transaction_id", "label")), "label", "transaction_id") \
         .select("transaction_id", "label", "split")
 
 
@@ -247,7 +335,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shape of the fitted forests of both presets: trees, nodes, depth, training rows."""
+    """Shape of the fitted forests of both presets: trees, nodes, depth, training rows and those that the forest learned from."""
     out = []
     for preset, trained in (("warehouse", trained_warehouse(spark, tables_dir)),
                             ("balance_log", trained_balance_log(spark, tables_dir))):
@@ -256,9 +344,9 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         params = models.FOREST_PRESETS[preset]
         out.append((preset, rf.getNumTrees, int(rf.totalNumNodes),
                     max(t.depth for t in rf.trees), params["maxDepth"], params["minInstancesPerNode"],
-                    int(train_rows)))
+                    int(train_rows), trained.forest_rows))
     return spark.createDataFrame(out, "preset string, num_trees int, total_nodes int, deepest_tree int, "
-                                      "max_depth int, min_instances_per_node int, train_rows long")
+                                      "max_depth int, min_instances_per_node int, train_rows long, forest_rows long")
 
 
 def forest_tree_depths(spark: SparkSession, tables_dir: str, num_trees: int = 100) -> DataFrame:
