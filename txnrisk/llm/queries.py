@@ -17,7 +17,7 @@ from txnrisk.llm.near_duplicates import near_duplicates
 from txnrisk.llm.packing import pack_documents
 from txnrisk.llm.personal_data import BASE_KINDS, personal_data
 from txnrisk.llm.quality_rules import quality_by_rules
-from txnrisk.llm.sharding import even_layout, shard_documents, with_new_shard
+from txnrisk.llm.sharding import even_layout, shard_documents
 from txnrisk.llm.token_counts import token_counts
 from txnrisk.llm.toxicity import toxicity_scores, train_toxicity
 from txnrisk.llm.whitening import whitened_vectors
@@ -84,8 +84,8 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place among 24 shards, and its shard if one more were added."""
-    layout = even_layout(SHARDS)
-    placed = shard_documents(read_table(spark, tables_dir, "documents"), layout, with_new_shard(layout, SHARDS))
+    now, grown = (even_layout(shards, built=SHARDS) for shards in (SHARDS, SHARDS + 1))
+    placed = shard_documents(read_table(spark, tables_dir, "documents"), now, grown)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.keyed import uniform
-from txnrisk.llm.frames import saved
+from txnrisk.sources.storage import saved
 
 #: {region: {rack: {shard: weight}}}
 Layout = dict[str, dict[str, dict[int, float]]]
@@ -21,20 +21,21 @@ Layout = dict[str, dict[str, dict[int, float]]]
 SLOT_ROWS = 5_000
 
 
-def even_layout(shards: int, per_rack: int = 4, racks: int = 2) -> Layout:
-    """Shards 0 to ``shards`` - 1 with equal weights, filling racks and regions in order."""
+def even_layout(shards: int, built: int | None = None, per_rack: int = 4, racks: int = 2) -> Layout:
+    """Shards 0 to ``shards`` - 1 with equal weights, filling racks and regions in order.
+
+    Shards from ``built`` on were added later.  Each stands in a region of its
+    own, so it takes rows only into itself: with the same ``built``, the
+    layouts of growing numbers of shards follow from each other.
+    """
     layout: Layout = {}
     for shard in range(shards):
-        region = layout.setdefault(f"region-{shard // (per_rack * racks)}", {})
-        region.setdefault(f"rack-{shard // per_rack}", {})[shard] = 1.0
+        added = built is not None and shard >= built
+        region = layout.setdefault(f"region-of-{shard}" if added else f"region-{shard // (per_rack * racks)}", {})
+        region.setdefault(f"rack-of-{shard}" if added else f"rack-{shard // per_rack}", {})[shard] = 1.0
     return layout
 
 
-def with_new_shard(layout: Layout, shard: int, weight: float = 1.0) -> Layout:
-    """The layout with one more shard in a region of its own, so that it takes rows only into itself."""
-    return layout | {f"region-of-{shard}": {f"rack-of-{shard}": {shard: weight}}}
-
-
 def shard_of(key: Column, layout: Layout) -> Column:
     """The shard that ``layout`` gives to ``key``; the same key always gets the same shard."""
     children = {"": {r: sum(sum(s.values()) for s in racks.values()) for r, racks in layout.items()}}
