@@ -143,6 +143,29 @@ def test_tiles_are_common_runs_without_overlap(text, item):
     assert bool(found) == bool(runs)
 
 
+def greedy_tiles(text, item, least):
+    """Always the longest common run among free words, the first in the text and then in the item."""
+    free, found = ([True] * len(text), [True] * len(item)), []
+    while True:
+        runs = []
+        for i, j in itertools.product(range(len(text)), range(len(item))):
+            k = 0
+            while i + k < len(text) and j + k < len(item) and free[0][i + k] and free[1][j + k] and text[i + k] == item[j + k]:
+                k += 1
+            runs.append((-k, i, j))
+        k, i, j = min(runs, default=(0, 0, 0))
+        if -k < least:
+            return sorted(found)
+        free[0][i:i - k] = free[1][j:j - k] = [False] * -k
+        found.append((i, j, -k))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 3), max_size=18), st.lists(st.integers(1, 3), min_size=1, max_size=12))
+def test_tiles_are_taken_longest_first(text, item):
+    assert sorted(decontamination.tiles(text, item, 2)) == greedy_tiles(text, item, 2)
+
+
 def test_leaks_are_found_in_any_order(spark):
     items = spark.createDataFrame([(i, prose(100 + i, 30)) for i in range(5)] + [(9, None), (10, "short item")], "item_id long, text string")
     words = prose(102, 30).split()
@@ -164,7 +187,7 @@ def test_leaks_of_items_that_repeat_themselves_are_found(spark):
 def test_new_shard_takes_rows_only_into_itself(spark, odd_docs):
     docs = spark.range(6000).selectExpr("id as doc_id", "cast(id as string) as text").union(odd_docs.select("doc_id", "text"))
     layout = sharding.even_layout(6, per_rack=2)
-    rows = sharding.shard_documents(docs, layout, sharding.with_new_shard(layout, 6)).toPandas()
+    rows = sharding.shard_documents(docs, layout, sharding.even_layout(7, built=6, per_rack=2)).toPandas()
     assert set(rows.grown_shard[rows.shard != rows.grown_shard]) == {6}
     sizes = rows.groupby("shard").slot.apply(sorted)
     assert all(s == list(range(len(s))) and 850 < len(s) < 1150 for s in sizes) and len(sizes) == 6
@@ -174,6 +197,24 @@ def test_new_shard_takes_rows_only_into_itself(spark, odd_docs):
     assert {b for a, b in moves if a < 4} == {4, 5} and {m for m in moves if m[0] >= 4} == {(5, 4)}
 
 
+def test_each_number_of_shards_follows_from_the_one_before(spark):
+    keys = spark.range(20_000).select("id", *(sharding.shard_of(F.col("id"), sharding.even_layout(n, built=24)).alias(f"s{n}") for n in range(24, 31))).toPandas()
+    for n in range(24, 30):
+        moved = keys[f"s{n}"] != keys[f"s{n + 1}"]
+        assert set(keys[f"s{n + 1}"][moved]) == {n} and abs(moved.mean() - 1 / (n + 1)) < 0.01
+
+
+def test_tokenizers_that_join_words_are_refused():
+    with pytest.raises(ValueError, match="apart"):
+        packing.WordTokenizer(tokenizer_path("byte_bpe_50k.json"))
+
+
+def test_long_words_are_not_remembered():
+    tokenizer, pieces = packing.WordTokenizer(tokenizer_path("word_bpe_49k.json")), token_counts.TextPieces(tokenizer_path("byte_bpe_50k.json"))
+    assert tokenizer.encode(["short " + "long" * 5000 + "."]) == [tokenizer._one("short " + "long" * 5000 + ".")]
+    assert pieces.count("long" * 5000) > 1000 and max(map(len, [*tokenizer.known, *pieces.known])) < 100
+
+
 def naive_counts(text):
     words = (text or "").encode().split()
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
@@ -238,6 +279,11 @@ def test_personal_data_spans(spark):
     assert "ann.lee" not in personal_data.redact(text, spans)
 
 
+def test_addresses_of_many_digits_are_judged():
+    assert personal_data.base_spans("10.0.0." + "0" * 5000 + "1")[0][2] == "ip"
+    assert [k for *_, k in personal_data.base_spans("10.0.0." + "9" * 5000)] == []
+
+
 def test_spelled_addresses_need_no_digit(spark):
     trees = personal_data.train_trees(spark)
     # Invented addresses.

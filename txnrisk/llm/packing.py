@@ -25,14 +25,17 @@ from txnrisk.llm.words import slices
 
 #: Tokens that are packed together; a partition's rest makes a smaller group.
 GROUP_TOKENS = 2_000_000
+LONGEST_KNOWN = 100
 _SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordTokenizer:
     """Token ids of texts for a tokenizer that treats white-space separated words apart.
 
-    Words repeat, so each is tokenized once and remembered; the memory is
-    emptied when it holds ``most`` words.
+    Words repeat, so each is tokenized once and remembered, but for those of
+    over ``LONGEST_KNOWN`` characters; the memory is emptied when it holds
+    ``most`` words.  The tokenizer has to ignore case and to part stops and
+    commas from a word's end; one that does not is refused.
     """
 
     def __init__(self, path: str, most: int = 800_000):
@@ -40,6 +43,9 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
         self.between = self._one("\0")
+        probe = "The END of Words, a.b. IS here, Mr. X."
+        if self.encode([probe]) != [self._one(probe)]:
+            raise ValueError(f"{path} does not treat words apart, without case and without the stops after them")
 
     def _one(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -78,7 +84,11 @@ class WordTokenizer:
         for word, (core, tail) in parts.items():
             if tail or core != word:
                 self.known[word] = self.known[core] + self.known[tail]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in [w for w in words if len(w) > LONGEST_KNOWN]:
+            for part in {word, *self._parts(word)}:
+                self.known.pop(part, None)
+        return found
 
 
 @functools.cache

@@ -92,13 +92,19 @@ class TextPieces:
         self.letters, self.known, self.most = byte_letters(), {}, most
 
     def count(self, word: str) -> int:
-        if word not in self.known:
+        if word in self.known:
+            return self.known[word]
+        first, *rest = _RUNS.findall(word) or [word]
+        found = sum(self.counter.count("".join(self.letters[b] for b in run.encode())) for run in [" " + first, *rest])
+        if len(word) <= LONGEST_KNOWN:
             if len(self.known) >= self.most:
                 self.known.clear()
-            first, *rest = _RUNS.findall(word) or [word]
-            runs = [" " + first, *rest]
-            self.known[word] = sum(self.counter.count("".join(self.letters[b] for b in run.encode())) for run in runs)
-        return self.known[word]
+            self.known[word] = found
+        return found
+
+
+#: Longer words, such as sentences written without spaces, are not remembered, so the memory has a limit in bytes too.
+LONGEST_KNOWN = 100
 
 
 @functools.cache
