@@ -12,6 +12,8 @@ are read once and never shuffled.
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -22,8 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import saved
 from txnrisk.llm.words import hash_windows, slices, split_words
+from txnrisk.sources.storage import saved
 
 TABLE_BITS = 24
 _OTHER = re.compile(r"[\W_]+")
@@ -109,12 +111,20 @@ def tiles(text: list[int], item: list[int], least: int) -> list[tuple[int, int,
                     k += 1
                 if k >= size:
                     matches.append((k, i, j))
-        marked = False
-        for k, i, j in sorted(matches, key=lambda m: (-m[0], m[1], m[2])):
-            if all(free_text[i:i + k]) and all(free_item[j:j + k]):
-                free_text[i:i + k] = free_item[j:j + k] = [False] * k
-                found.append((i, j, k))
+        longest, marked = [(-k, i, j) for k, i, j in matches], False
+        heapq.heapify(longest)
+        while longest:
+            k, i, j = heapq.heappop(longest)
+            free = [free_text[i + n] and free_item[j + n] for n in range(-k)]
+            if all(free):
+                free_text[i:i - k] = free_item[j:j - k] = [False] * -k
+                found.append((i, j, -k))
                 marked = True
+                continue
+            for whole, run in itertools.groupby(range(-k), free.__getitem__):  # what longer tiles left of it waits for its turn
+                places = list(run)
+                if whole and len(places) >= size:
+                    heapq.heappush(longest, (-len(places), i + places[0], j + places[0]))
         if not marked:
             if size == least:
                 return found
@@ -123,7 +133,7 @@ def tiles(text: list[int], item: list[int], least: int) -> list[tuple[int, int,
 
 def _cover(size: int, least: float):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 50) for whole in batches for at in range(0, len(whole), 50)):
             out = []
             for x in batch.to_pylist():
                 text, places = [], []
@@ -186,6 +196,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, lea
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item leaked."""
+    """The rows of ``docs`` in which no benchmark item leaked.
+
+    Rows without text, or without doc_id to name them by, stay; repeated rows stay or go alike.
+    """
     leaked = saved(leaked_items(docs, benchmark)).select(F.col("doc_id").alias("leaked")).distinct()
     return docs.join(leaked, docs["doc_id"] == leaked["leaked"], "left_anti")

@@ -12,13 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.llm.words import slices
-from txnrisk.sources.storage import ensure_checkpoint_dir
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the cluster's checkpoint folder, so lost executors cost no recomputation."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
 
 
 def map_whole_rows(docs: DataFrame, work: Callable[[pa.Array], dict[str, pa.Array]], added: str = "", replaced: str = "",
@@ -75,27 +68,3 @@ def sum_arrays(rows: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray], si
     for groups in (1024, 32):
         sums = sums.withColumn("part", F.col("part") % groups).groupBy("part").applyInArrow(add, "part long, total binary")
     return sum((np.frombuffer(r.total, kind) for r in sums.orderBy("part").collect()), np.zeros(size, kind))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The connected component of every node that has a link.
-
-    ``links`` has the long columns ``a`` and ``b``.  Returns ``node`` and
-    ``component``, the smallest node reachable.  Each pass takes the smallest
-    label among a node's neighbours and then that label's own label, so long
-    chains shrink quickly; only small rows are shuffled, and nothing is collected.
-    """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = saved(both.groupBy(F.col("a").alias("node"))
-                   .agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")))
-    while True:
-        near = (both.join(labels, both["b"] == labels["node"]).select(both["a"].alias("node"), "component")
-                .union(labels).groupBy("node").agg(F.min("component").alias("component")))
-        near = saved(near)
-        up = near.select(F.col("node").alias("component"), F.col("component").alias("top"))
-        old = labels.select("node", F.col("component").alias("old"))
-        stepped = saved(near.join(up, "component").select("node", F.col("top").alias("component")))
-        moved = stepped.join(old, "node").where("component <> old").limit(1).count()
-        labels = stepped
-        if not moved:
-            return labels

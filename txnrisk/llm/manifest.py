@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import saved
+from txnrisk.sources.storage import saved
+
 
 #: Children of a node, and levels that nest within one row.
 WIDTH, LEVELS = 16, 3
@@ -110,7 +111,8 @@ def merkle_manifest(leaves: DataFrame, tree: str, key: str, digest: str = "diges
     their own.  An empty table gives an empty result.
     """
     leaves = leaves.drop("subroot", "root", "path")
-    ranked = _ranked(leaves.select(F.col(tree).alias("tree"), F.col(key).alias("key"), F.col(digest).alias("digest"), F.struct("*").alias("item")))
+    # Ordering by ranges reads its input twice, so the digests are written first.
+    ranked = _ranked(saved(leaves.select(F.col(tree).alias("tree"), F.col(key).alias("key"), F.col(digest).alias("digest"), F.struct("*").alias("item"))))
     blocks = _blocks(ranked, _largest(ranked))
     tops = _ranked(blocks.where("block = 0").select(F.lit(0).alias("tree"), F.col("tree").alias("key"), F.col("top").alias("digest"),
                                                     F.struct(F.col("tree").alias("of")).alias("item")))

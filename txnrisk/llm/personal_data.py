@@ -20,11 +20,13 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.frames import map_whole_rows
 from txnrisk.llm.words import slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -60,7 +62,8 @@ FEATURES = ("length", "digits", "letters", "capitals", "separators", "groups", "
 def _passes(kind: str, span: str) -> bool:
     digits = [int(c) for c in span if "0" <= c <= "9"]
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in span.split("."))
+        parts = [p.lstrip("0") for p in span.split(".")]
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         doubled = (sum(divmod(2 * d, 10)) for d in digits[-2::-2])
         return 14 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
@@ -239,7 +242,14 @@ def personal_data(docs: DataFrame, trees: Trees | None = None) -> DataFrame:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with personal data replaced in ``text``, and ``n_chars``, if there, counted anew."""
-    found = personal_data(docs.select(F.struct("*").alias("row"), "text")).select("row.*", F.col("redacted").alias("redacted_text"))
-    new = {"text": F.col("redacted_text"), "n_chars": F.length("redacted_text").cast("long")}
-    return found.select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
+    """The rows of ``docs`` with personal data replaced in ``text``, and ``n_chars``, if there, counted anew.
+
+    Every row stays, repeated ones and those with null or empty texts too.
+    """
+    trees = train_trees(docs.sparkSession)
+
+    def work(texts: pa.Array) -> dict[str, pa.Array]:
+        redacted = pa.array([redact(t, find_spans(t, trees)[1]) if t else t for t in texts.to_pylist()], pa.string())
+        return {"text": redacted, "n_chars": pc.utf8_length(redacted)}
+
+    return map_whole_rows(docs, work, replaced="text n_chars")

@@ -8,21 +8,20 @@ posterior probability of being good instead of having to pass every rule.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import saved
-from txnrisk.llm.words import STOP_WORDS, hash_windows, hash_words, slices, split_words
+from txnrisk.llm.frames import map_whole_rows
+from txnrisk.llm.words import STOP_WORDS, distinct, hash_windows, hash_words, split_words
+from txnrisk.sources.storage import saved
 
 WINDOW = 8
 _KEY_BITS = np.uint64(52)
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_shouts", "n_odd_words", "n_stop_words", "n_distinct_words", "n_lines", "n_dup_lines",
-           "n_repeat_words")
+_COUNTS = ("n_words long, word_chars long, n_symbols long, n_capitals long, n_shouts long, n_odd_words long, n_stop_words long, "
+           "n_distinct_words long, n_lines long, n_dup_lines long, n_repeat_words long")
 
 #: A part and the whole of which it is a share, and where the share it starts to speak against and for the document; between them the rule abstains.
 RULES: dict[str, tuple[str, str, float, float]] = {
@@ -68,7 +67,7 @@ def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     flat, line_starts = lines.flatten(), lines.offsets.to_numpy()
     filled = pc.not_equal(pc.ascii_trim_whitespace(flat), "").to_numpy(zero_copy_only=False)
     line_keys = np.repeat(np.arange(len(counts)), np.diff(line_starts)) * (len(flat) + 1) + flat.dictionary_encode().indices.to_numpy()
-    distinct_lines = np.bincount(np.unique(line_keys[filled]) // (len(flat) + 1), minlength=len(counts))
+    distinct_lines = np.bincount(distinct(line_keys[filled]) // (len(flat) + 1), minlength=len(counts))
     n_lines = _per_text(filled, line_starts)
 
     word_keys = (owner.astype(np.uint64) << _KEY_BITS) | (hashes >> (np.uint64(64) - _KEY_BITS))
@@ -80,28 +79,19 @@ def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_shouts": pc.count_substring(texts, "!").to_numpy(),
         "n_odd_words": counts - among(pc.match_substring_regex(bare, r"^\p{L}+$")),
         "n_stop_words": among(pc.is_in(bare, value_set=pa.array(sorted(STOP_WORDS)))),
-        "n_distinct_words": np.bincount((np.unique(word_keys) >> _KEY_BITS).astype(np.int64), minlength=len(counts)),
+        "n_distinct_words": np.bincount((distinct(word_keys) >> _KEY_BITS).astype(np.int64), minlength=len(counts)),
         "n_lines": n_lines,
         "n_dup_lines": n_lines - distinct_lines,
         "n_repeat_words": _per_text(np.cumsum(edges)[:len(words)] > 0, starts),
     }
 
 
-def text_counts(docs: DataFrame, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``kept`` and the struct ``counts`` for every document; null and empty texts have only zeros."""
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_to_count"):
-            found = count_texts(batch.column(batch.num_columns - 1))
-            counts = pa.StructArray.from_arrays([pa.array(found[c].astype(np.int64)) for c in _COUNTS], names=list(_COUNTS))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], counts], names=[*batch.schema.names[:-1], "counts"])
-
-    counts = "struct<" + ", ".join(f"{c}: long" for c in _COUNTS) + ">"
-    schema = docs.limit(0).select(*kept, F.lit(None).cast(counts).alias("counts")).schema
-    return docs.select(*kept, F.col("text").alias("text_to_count")).mapInArrow(rows, schema)
+def _count_columns(texts: pa.Array) -> dict[str, pa.Array]:
+    return {name: pa.array(values.astype(np.int64)) for name, values in count_texts(texts).items()}
 
 
 def votes() -> list[Column]:
-    """Each rule's vote on ``counts``: -1 against the document, 1 for it, 0 if the rule abstains."""
+    """Each rule's vote on a document's counts: -1 against the document, 1 for it, 0 if the rule abstains."""
     def vote(part: str, whole: str, against: float, good: float) -> Column:
         share = F.try_divide(F.expr(part), F.expr(whole))
         return F.when(share >= against, -1).when(share <= good, 1).otherwise(0)
@@ -127,11 +117,11 @@ def fit_rules(patterns: np.ndarray, counts: np.ndarray, passes: int = 100) -> tu
     return float(prior), odds
 
 
-def _verdict(votes_of: DataFrame, least: float) -> tuple[Column, Column, Column]:
+def _verdict(counts: DataFrame, least: float) -> tuple[Column, Column, Column]:
     """Fit the rules to counted documents; returns whether a document fails outright, its quality, and whether it is kept."""
     names = list(RULES)
     # At most 3 to the power of the number of rules rows, whatever the input.
-    rows = votes_of.select("counts.*").select(*votes()).groupBy(*names).agg(F.count(F.lit(1)).alias("n")).collect()
+    rows = counts.select(*votes()).groupBy(*names).agg(F.count(F.lit(1)).alias("n")).collect()
     patterns = np.array([[r[n] for n in names] for r in rows], np.int64).reshape(-1, len(names))
     prior, odds = fit_rules(patterns, np.array([r["n"] for r in rows], float))
     score = F.lit(prior)
@@ -152,13 +142,15 @@ def quality_by_rules(docs: DataFrame, least: float = 0.5) -> DataFrame:
     (false if ``base_failed``, else ``quality`` >= ``least``).  Null and
     empty texts fail.  An empty table gives an empty result.
     """
-    counts = saved(text_counts(docs))
+    counts = saved(map_whole_rows(docs.select("doc_id", "text"), _count_columns, _COUNTS, with_text=False))
     failed, quality, kept = _verdict(counts, least)
-    return counts.select("doc_id", "counts.*").select("*", failed.alias("base_failed"), quality.alias("quality"), kept.alias("kept"))
+    return counts.select("*", failed.alias("base_failed"), quality.alias("quality"), kept.alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``quality_by_rules`` keeps, with their columns; texts are read twice and never shuffled."""
-    _, _, kept = _verdict(text_counts(docs), least)
-    counted = text_counts(docs.select(F.struct("*").alias("row"), "text"), ("row",))
-    return counted.select("row", "counts.*").where(kept).select("row.*")
+    """The rows of ``docs`` that ``quality_by_rules`` keeps, with their columns; texts are read twice and never shuffled.
+
+    Null and empty texts go, repeated rows stay or go alike, and an empty table stays empty.
+    """
+    _, _, kept = _verdict(map_whole_rows(docs.select("text"), _count_columns, _COUNTS, with_text=False), least)
+    return map_whole_rows(docs, _count_columns, _COUNTS, keep=kept)
