@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.sources.storage import new_run_id
+from txnrisk.sources.storage import new_run_id, shared_dir
 from txnrisk.sources.tables import WAREHOUSE_TABLES, read_table
 
 BUCKETED = {"transactions": "transaction_id", "fraud_labels": "transaction_id"}
@@ -25,7 +25,7 @@ def bucket_warehouse(spark: SparkSession, tables_dir: str, database: str | None
     """
     database = database or "txnrisk_" + new_run_id().replace("-", "_").lower()
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{shared_dir(spark)}/databases/{database}'")
     rows = []
     for name in WAREHOUSE_TABLES:
         table, key = read_table(spark, tables_dir, name), BUCKETED.get(name)
