@@ -263,6 +263,22 @@ def test_load_warehouse_laws(spark, odd):
     assert storage.read_published(spark, root, "transactions").count() == n
 
 
+def test_appended_load_extends_the_warehouse(spark, odd):
+    from txnrisk.plans import loading as load_jobs
+    root = os.path.join(_scratch(), "appended")
+    first = load_jobs.load_warehouse(spark, odd, output_dir=root, mode="append")
+    top, n = first.agg(F.max("transaction_id"), F.count("*")).first()
+    with pytest.raises(ValueError, match="id_offset"):
+        load_jobs.load_warehouse(spark, odd, output_dir=root, mode="append")
+    assert storage.read_published(spark, root, "transactions").count() == n
+    second = load_jobs.load_warehouse(spark, odd, output_dir=root, mode="append", id_offset=top + 1, seed=7)
+    tables = {name: storage.read_published(spark, root, name) for name in ("transactions", "fraud_labels", "devices")}
+    for name, key in (("transactions", "transaction_id"), ("fraud_labels", "transaction_id"), ("devices", "device_id")):
+        assert tables[name].select(key).distinct().count() == tables[name].count()
+    assert tables["transactions"].count() == tables["fraud_labels"].count() == 2 * n
+    assert second.join(tables["devices"], "device_id", "left_anti").count() == 0
+
+
 def rows_of_df(df):
     return Counter(map(tuple, df.collect()))
 

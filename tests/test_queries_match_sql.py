@@ -53,6 +53,7 @@ CASES = {
     "active_accounts": (loading.active_accounts, loading.ACTIVE_ACCOUNTS_SQL),
     "stream_hourly_fraud_rate": (streams.stream_hourly_fraud_rate, streams.STREAM_HOURLY_FRAUD_RATE_SQL),
     "stream_ingest_transactions": (streams.stream_ingest_transactions, streams.STREAM_INGEST_TRANSACTIONS_SQL),
+    "stream_transfer_bursts": (streams.stream_transfer_bursts, streams.STREAM_TRANSFER_BURSTS_SQL),
     "merge_new_transactions": (batches.merge_new_transactions, batches.MERGE_NEW_TRANSACTIONS_SQL),
     "sender_velocity_features": (batches.sender_velocity_features, batches.SENDER_VELOCITY_FEATURES_SQL),
 }

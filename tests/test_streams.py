@@ -74,3 +74,18 @@ def test_hourly_stream_restart_matches_single_run(spark, odd):
     late = spark.read.parquet(os.path.join(scratch, "stopped", "late")).count()
     gap = F.timestamp_diff("SECOND", F.col("transaction_timestamp"), F.col("created_at"))
     assert late == tx.where(gap > 86400).count()
+
+
+def test_bursts_do_not_depend_on_restarts_or_arrival_order(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="txnrisk-bursts-")
+    transactions = spark.read.parquet(f"{odd}/transactions.parquet")
+    whole = streams.run_bursts(spark, f"{odd}/transactions.parquet", os.path.join(scratch, "whole"))
+    staged = _split_files(transactions, os.path.join(scratch, "staged"), "transaction_id")
+    watched, root = os.path.join(scratch, "watched"), os.path.join(scratch, "out")
+    os.makedirs(watched)
+    for part, name in zip(reversed(staged), "abc"):  # the last rows come first; each part meets a restarted stream
+        _move_in(part, watched, name)
+        got = streams.run_bursts(spark, watched, root, max_files_per_trigger=1)
+    assert rows_of(got.collect()) == rows_of(whole.collect()) and whole.count() > 10
+    late = spark.read.parquet(os.path.join(root, "pause=1800", "late")).count()
+    assert late == transactions.where("timestampdiff(SECOND, transaction_timestamp, created_at) > 86400").count() > 0

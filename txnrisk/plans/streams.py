@@ -19,7 +19,7 @@ from txnrisk.plans.ingest import CHANNELS_VALUES, NORMALISED_RAW_SQL, TYPES_VALU
 from txnrisk.sources import storage
 from txnrisk.sources.schemas import RAW_TRANSACTIONS
 from txnrisk.sources.tables import read_table, table_path
-from txnrisk.streaming import hourly
+from txnrisk.streaming import bursts, hourly
 from txnrisk.streaming import ingest as stream_ingest
 
 TRANSACTIONS_SCHEMA = T.StructType([
@@ -70,6 +70,30 @@ def stream_hourly_fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_hourly(spark, source, read_table(spark, tables_dir, "fraud_labels"), root)
 
 
+def run_bursts(spark: SparkSession, source: str, root: str, pause: int = 1800, least: int = 3,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = hourly.transaction_stream(spark, source, TRANSACTIONS_SCHEMA, max_files_per_trigger)
+    root = f"{root}/pause={pause}"  # the stored sums hold for one length of pause
+    for q in bursts.start_bursts(stream, pause, f"{root}/sums", f"{root}/late", f"{root}/checkpoints"):
+        q.awaitTermination()
+    return bursts.bursts(spark, f"{root}/sums", pause, least)
+
+
+def stream_transfer_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of three or more transactions from one account, with pauses of half an hour at most."""
+    source = table_path(tables_dir, "transactions")
+    return run_bursts(spark, source, _root(spark, "stream_transfer_bursts", [source]))
+
+
+STREAM_TRANSFER_BURSTS_SQL = """
+WITH t AS (SELECT sender_account_id, receiver_account_id, transaction_timestamp AS happened FROM transactions
+           WHERE NOT coalesce(epoch(created_at) - epoch(transaction_timestamp) > 86400, false)),
+b AS (SELECT *, coalesce(epoch(happened) - epoch(lag(happened) OVER w) > 1800, true) AS begins FROM t WINDOW w AS (PARTITION BY sender_account_id ORDER BY happened)),
+n AS (SELECT *, sum(begins::INT) OVER (PARTITION BY sender_account_id ORDER BY happened ROWS UNBOUNDED PRECEDING) AS burst FROM b)
+SELECT sender_account_id, min(happened) AS burst_start, max(happened) AS burst_end, count(*) AS transactions, count(DISTINCT receiver_account_id) AS receivers
+FROM n GROUP BY sender_account_id, burst HAVING count(*) >= 3
+"""
+
 STREAM_HOURLY_FRAUD_RATE_SQL = """
 WITH t AS (SELECT t.transaction_id, date_trunc('hour', t.transaction_timestamp) AS window_start,
                   coalesce(f.is_fraud, false) AS fraud

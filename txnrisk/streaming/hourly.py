@@ -30,7 +30,8 @@ def transaction_stream(spark: SparkSession, path: str, schema, max_files_per_tri
     return file_stream(spark, path, schema, max_files_per_trigger)
 
 
-def _late(df: DataFrame):
+def is_late(df: DataFrame):
+    """Whether a row was stored more than a day after it happened."""
     gap = ntz_seconds("created_at") - ntz_seconds("transaction_timestamp")
     return F.coalesce(gap > LATE_AFTER_SECONDS, F.lit(False))
 
@@ -38,8 +39,8 @@ def _late(df: DataFrame):
 def start_hourly(stream: DataFrame, labels: DataFrame, updates_path: str, late_path: str,
                  checkpoint_root: str, available_now: bool = True):
     """Start the hourly-count and late-row queries; returns both handles."""
-    late = stream.where(_late(stream))
-    on_time = stream.where(~_late(stream))
+    late = stream.where(is_late(stream))
+    on_time = stream.where(~is_late(stream))
     # Only fraud labels change a count, so the static side of the join is the
     # fraud transaction ids alone (a few percent of all labels), de-duplicated.
     fraud = (labels.where(F.col("is_fraud")).select("transaction_id").distinct()
