@@ -9,6 +9,8 @@ that name a licence.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from importlib import resources
 
@@ -112,6 +114,15 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFram
     return spark.createDataFrame(texts, "licence string, text string").select("licence", digest(F.col("text")).alias("digest")).distinct()
 
 
+def _telling_words(notices: list[str]) -> str:
+    """A pattern of few and long words, one of which each notice holds; c, s and z count as equal in it."""
+    left, chosen = [set(re.findall(r"[^\W_]+", notice.lower())) for notice in notices], []
+    while left := [words for words in left if words and not words & set(chosen)]:
+        times = Counter(word for words in left for word in words)
+        chosen.append(max(times, key=lambda word: (times[word] * len(word), word)))
+    return "(?i)" + "|".join(re.sub("[csz]", "[csz]", word) for word in chosen)
+
+
 def licence_scan(docs: DataFrame, licences: list[tuple[str, str]] | None = None, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Name the licence that a text is, and those that its lines declare.
 
@@ -124,8 +135,9 @@ def licence_scan(docs: DataFrame, licences: list[tuple[str, str]] | None = None,
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
     known = known_digests(spark, licences or LICENCES).withColumnRenamed("digest", "known")
     named = {r["digest"]: r["licence"] for r in known_digests(spark, notices or NOTICES).collect()}  # as many as there are notices
-    # Only lines of a notice's length that speak of a licence can be one.
-    lines = F.filter(F.split(text, "\n"), lambda line: (F.length(line) <= 200) & line.rlike(r"(?i)\blicen[sc]ed\b|\breleased\b"))
+    # Most lines hold no telling word of any notice and need no digest.
+    telling = _telling_words([notice for _, notice in notices or NOTICES])
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(telling))
     found = F.transform(lines, lambda line: F.element_at(F.create_map(*(F.lit(x) for pair in named.items() for x in pair)), digest(line)))
     scanned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest(text).alias("digest"),
                           F.array_sort(F.array_distinct(F.filter(found, lambda x: x.isNotNull()))).alias("notices"))
