@@ -363,6 +363,13 @@ def test_licences_match_in_any_dress(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, []), 4: (None, ["CC-BY-4.0", "MIT"])}
 
 
+def test_notices_of_the_caller_match_at_any_length(spark):
+    assert re.findall(r"[\w\[\]]+", licences._telling_words([text for _, text in licences.NOTICES])[4:]) == ["li[csz]en[csz]ed", "relea[csz]ed"]
+    docs = spark.createDataFrame([(1, "a\nSPDX: MIT\nb"), (2, "Licensed under" + " " * 500 + "the MIT License"), (3, "spdx")], "doc_id long, text string")
+    own = [("MIT", "SPDX MIT"), ("MIT", "Licensed under the MIT License")]
+    assert {r.doc_id: r.notices for r in licences.licence_scan(docs, notices=own).collect()} == {1: ["MIT"], 2: ["MIT"], 3: []}
+
+
 def test_long_licences_are_known_whole(spark):
     names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
     texts = [(resources.files("txnrisk.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8") for name in names]
@@ -400,3 +407,15 @@ def test_odd_rows_and_empty_tables(spark, odd_docs):
         assert stage(odd_docs).columns == odd_docs.columns and stage(odd_docs.limit(0)).count() == 0
     assert sorted(str(r.doc_id) for r in near_duplicates.drop_near_duplicates(odd_docs).select("doc_id").collect()) == [
         "1", "2", "3", "4", "5", "7", "8", "9", "None"]
+
+
+def test_rules_find_the_text_without_article_tags(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    plain = pages.withColumn("html", F.regexp_replace("html", r"<(/?)article\b", "<$1div"))
+    known, found = ({r.page_id: r.text for r in html_text.extract_main_text(p).collect()} for p in (pages, plain))
+    blocks = {i: set(text.split("\n\n")) for i, text in known.items()}
+    assert all(b in blocks[i] for i, text in found.items() if text for b in text.split("\n\n"))
+    assert sum(map(len, found.values())) > 0.9 * sum(map(len, known.values()))
+    stop_words = html_text.learn_stop_words(pages)
+    assert len(stop_words.words) == html_text.FREQUENT and {"the", "und", "et", "de"} <= stop_words.words
+    assert html_text.learn_stop_words(pages.limit(0)) == html_text.StopWords()

@@ -3,11 +3,14 @@
 The first pass classifies every block by its own length, stop-word density
 and link density.  The second gives the short and undecided ones the label of
 the nearest decided blocks, looking first within the same part of the page.
-Parts that their tag or class declares as navigation, adverts, forms or
-comments are boilerplate from the start, and an article's own long blocks
-are text whatever their words.  Links decide against a block only outside
-articles; within one, it goes with the text around it.  A class name alone never discards what holds
-the page's main part or its only article.
+The stop words are the most frequent words of the pages themselves, so the
+rules hold in any language.
+
+Tags and names are hints.  Parts declared as navigation, adverts, forms or
+comments are boilerplate from the start.  Within an article, fewer stop words
+and a shorter length are enough, and undecided or linked blocks go with the
+text around them.  A class name alone never discards what holds the page's
+main part or its only article.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.words import STOP_WORDS, slices
+from txnrisk.llm.words import STOP_WORDS, slices, split_words
+from txnrisk.sources.storage import saved
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*'|["'])*)(?:>|\Z|(?=<))|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -46,8 +51,13 @@ _DECLARED = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "b
              "pagination", "popup", "promo", "promoted", "promotion", "related", "replies", "share", "sharing", "sidebar", "signup",
              "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "modal", "search", "login", "contentinfo",
              "complementary"}
-#: Characters of a short block; characters of a long one; share of stop words of text, and of likely text; share of link characters.
-SHORT, LONG, STOP_HIGH, STOP_LOW, LINKS = 70, 200, 0.32, 0.20, 0.2
+#: Characters of a short block; characters of a long one; share of link characters.
+SHORT, LONG, LINKS = 70, 200, 0.2
+#: Share of stop words of text, and of likely text, as a part of their share in all pages.
+STOP_HIGH, STOP_LOW = 0.5, 0.3
+#: How many of the most frequent words are stop words.
+FREQUENT = 300
+_MARKUP = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[^>]*>|&[a-z#0-9]+;"
 _WORD = re.compile(r"[^\W\d_]+")
 #: The rest of a name that says how a part is laid out, not what it is: has-sidebar, page--no-banner.
 _LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][^\s\"']*")
@@ -180,28 +190,58 @@ def _nearest(labels: list[str], keys: list) -> list[tuple[str, str]]:
     return list(zip(*sides))
 
 
-def classify(found: list[Block]) -> None:
+@dataclass(frozen=True)
+class StopWords:
+    """Frequent words, and their usual share of all words."""
+
+    words: frozenset[str] = STOP_WORDS
+    share: float = 0.6
+
+
+def learn_stop_words(pages: DataFrame, most: int = FREQUENT) -> StopWords:
+    """The ``most`` most frequent words of all pages, markup left out; the usual ones if the pages hold fewer than ten times as many words."""
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(batch.column("html"), "")), _MARKUP, " ")
+            words = pc.utf8_trim(split_words(plain)[0], ".,;:?!\"'()")
+            counts = words.filter(pc.match_substring_regex(words, r"^\p{L}+$")).value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
+
+    counts = saved(pages.select("html").mapInArrow(rows, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    if total < 10 * most:
+        return StopWords()
+    frequent = counts.orderBy(F.desc("n"), "word").limit(most).collect()
+    return StopWords(frozenset(r.word for r in frequent), sum(r.n for r in frequent) / total)
+
+
+def classify(found: list[Block], stop_words: StopWords = StopWords()) -> None:
     """Set every block's label to ``good`` or ``bad``."""
+    high, low = STOP_HIGH * stop_words.share, STOP_LOW * stop_words.share
     chars, links, texts = Counter(), Counter(), set()
     for b in found:
         words = _WORD.findall(b.text.lower())
-        stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+        stops = sum(w in stop_words.words for w in words) / max(1, len(words))
         linked = b.linked > LINKS * len(b.text)
         if b.boilerplate or linked and not b.article:
             b.label = "bad"
         elif linked:
-            b.label = "near" if len(b.text) >= SHORT and stops >= STOP_LOW else "linked"
+            b.label = "near" if len(b.text) >= SHORT and stops >= low else "linked"
         elif len(b.text) < SHORT:
             b.label = "short"
-        elif b.article or stops >= STOP_HIGH and len(b.text) > LONG:
+        elif stops >= (low if b.article else high) and (b.article or len(b.text) > LONG):
             b.label = "good"
         else:
-            b.label = "near" if stops >= STOP_LOW else "bad"
+            b.label = "near" if stops >= low or b.article else "bad"
         if b.article and not b.boilerplate:
             chars[b.article] += len(b.text)
             links[b.article] += b.linked
             if b.label == "good":
                 texts.add(b.article)
+    if not any(b.label == "good" for b in found):  # a page of medium blocks only
+        for b in found:
+            if b.label == "near" and not b.article and b.linked <= LINKS * len(b.text):
+                b.label = "good"
     # An article without a decided block is text unless most of it is links, as in a list of other pages.
     texts |= {a for a in chars if links[a] <= chars[a] / 2}
     first = [b.label for b in found]
@@ -217,9 +257,9 @@ def classify(found: list[Block]) -> None:
         b.label = "good" if around == {"good"} or "good" in around and (first[i] == "near" or b.heading and after == "good") else "bad"
 
 
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, stop_words: StopWords = StopWords()) -> str:
     found = blocks(page or "")
-    classify(found)
+    classify(found, stop_words)
     return "\n\n".join(b.text for b in found if b.label == "good")
 
 
@@ -232,10 +272,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     decoded and white space single.  The text is empty if a page is null,
     empty or has no article.  Repeated rows stay.
     """
+    stop_words = learn_stop_words(pages)
+
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
+            texts = pa.array([main_text(page, stop_words) for page in batch.column("html").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(map(main_text, batch.column("html").to_pylist()), pa.string())],
+                [batch.column("page_id"), batch.column("url"), texts],
                 names=["page_id", "url", "text"])
 
     return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
