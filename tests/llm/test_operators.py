@@ -258,6 +258,45 @@ def test_field_marginals_match_enumeration():
     assert np.allclose(chance, want) and np.allclose(pairs, expected)
 
 
+def test_field_treats_long_texts_as_one_chain(monkeypatch):
+    r = np.random.default_rng(2)
+    field = line_quality.LineField(r.normal(size=3), r.normal(size=(2, 2)) * 2)
+    rows, starts, weight = r.normal(size=(700, 3)), np.array([0, 1, 300, 364, 364, 700]), r.random(700)
+    blocks = field.marginals(rows, starts, weight)
+    monkeypatch.setattr(line_quality, "BLOCK_LINES", 1000)
+    whole = field.marginals(rows, starts, weight)
+    assert np.allclose(blocks[0], whole[0]) and np.allclose(blocks[1], whole[1])
+
+
+def test_field_slope_matches_differences_of_the_likelihood():
+    r = np.random.default_rng(3)
+    size, starts, good, worth = 1 + 3 * 2, np.array([0, 3, 4, 8]), np.array([1, 0, 1]), np.array([0.5, 0.2, 0.3])
+    features, weights = r.normal(size=(8, 2)), r.normal(size=size + 4)
+    rows = line_quality.with_neighbours(features, starts)
+
+    def likelihood(w):
+        score, pair, total = rows @ w[:size], w[size:].reshape(2, 2), 0.0
+        for text, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+            def value(labels):
+                return sum(y * score[a + i] for i, y in enumerate(labels)) + sum(pair[y, z] for y, z in zip(labels, labels[1:]))
+            every = np.logaddexp.reduce([value(labels) for labels in itertools.product((0, 1), repeat=b - a)])
+            total += worth[text] / (b - a) * (value([good[text]] * (b - a)) - every)
+        return total
+
+    slope = line_quality.LineField(weights[:size], weights[size:].reshape(2, 2)).slope(features, starts, good, worth)
+    assert np.allclose(slope, [(likelihood(weights + e) - likelihood(weights - e)) / 2e-5 for e in np.eye(size + 4) * 1e-5], atol=1e-6)
+
+
+def test_climb_finds_the_top():
+    r = np.random.default_rng(4)
+    a = r.normal(size=(50, 8)) * np.array([0.1, 1, 1, 1, 1, 1, 3, 5])
+    label = r.integers(0, 2, 50)
+
+    def slope(w):
+        return a.T @ (label - 1 / (1 + np.exp(-a @ w))) / 50 - 0.01 * w
+    assert np.linalg.norm(slope(line_quality.climb(slope, 8, 100, least=1e-6))) < 1e-6
+
+
 def test_quality_model_separates_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 0

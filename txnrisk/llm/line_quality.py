@@ -8,7 +8,7 @@ mean, weighted by the lines' lengths, is the document's score.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.quality_rules import count_texts
 from txnrisk.llm.words import SLICE_ROWS, slices
+from txnrisk.sources.storage import saved
 
 FEATURES = 11
-#: Longer chains are cut into pieces of this many lines for training only.
-TRAINED_LINES = 64
+#: Lines of a long text that are worked through one after another; its blocks run side by side.
+BLOCK_LINES = 64
+#: The lines of the fit lie in this many partitions, and tasks take so many texts at a time.
+FIT_PARTS, FIT_ROWS = 12, 100
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,53 +67,101 @@ class LineField:
     emission: np.ndarray
     transition: np.ndarray
 
-    def marginals(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's probability of being good, and the expected number of each pair of neighbouring labels."""
+    def marginals(self, rows: np.ndarray, starts: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's probability of being good, and the expected number of each pair of neighbouring labels.
+
+        A pair counts as much as the ``weight`` of its second line, by
+        default 1.  Texts of any length are one chain: the messages between
+        its blocks of lines are found first, then all blocks run side by side.
+        """
         score = np.clip(rows @ self.emission, -30, 30)
         potential = np.stack([np.ones(len(rows)), np.exp(score)], axis=1)
         potential /= potential.sum(axis=1, keepdims=True)
         step, lengths = np.exp(self.transition), np.diff(starts)
-        order = np.argsort(-lengths, kind="stable")
-        first, live = starts[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
-        forward, backward, pairs = potential.copy(), np.ones_like(potential), np.zeros((2, 2))
+        blocks = -(-lengths // BLOCK_LINES)
+        ends = np.cumsum(blocks)
+        first = np.repeat(starts[:-1] - (ends - blocks) * BLOCK_LINES, blocks) + np.arange(blocks.sum()) * BLOCK_LINES
+        sizes = np.minimum(BLOCK_LINES, np.repeat(starts[1:], blocks) - first)
+        order = np.argsort(-sizes, kind="stable")
+        live = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
+        into, back = self._between(potential, step, blocks, ends - blocks, first, order, live)
+
+        forward, backward = potential.copy(), np.ones_like(potential)
+        forward[first] *= into
+        backward[first + sizes - 1] = back
         for t in range(1, len(live)):
-            at = first[:live[t]] + t
+            at = first[order[:live[t]]] + t
             now = (forward[at - 1] @ step) * potential[at]
             forward[at] = now / now.sum(axis=1, keepdims=True)
         for t in range(len(live) - 1, 0, -1):
-            at = first[:live[t]] + t
-            ahead = backward[at] * potential[at]
-            now = ahead @ step.T
+            at = first[order[:live[t]]] + t
+            now = (backward[at] * potential[at]) @ step.T
             backward[at - 1] = now / now.sum(axis=1, keepdims=True)
-            joint = forward[at - 1][:, :, None] * step * ahead[:, None, :]
-            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         both = forward * backward
-        return both[:, 1] / both.sum(axis=1), pairs
-
-
-def fit_field(features: np.ndarray, starts: np.ndarray, good: np.ndarray, passes: int = 150, penalty: float = 1e-3) -> LineField:
-    """Fit the field by gradient ascent; every line takes its text's label (``good``, 0 or 1 for each text)."""
-    rows = with_neighbours(features, starts)
-    lengths = np.diff(starts)
-    label = np.repeat(good, lengths).astype(float)
-    cuts = np.unique(np.concatenate([starts, *(np.arange(s, e, TRAINED_LINES) for s, e in zip(starts[:-1], starts[1:]))])).astype(np.int64)
-    inner = np.ones(len(rows), bool)
-    inner[cuts[:-1]] = False
-    seen = np.diag([np.sum(inner & (label == 0)), np.sum(inner & (label == 1))]).astype(float)
-    texts = max(1, len(good))
-    # Each text counts once, however many lines it has, and both labels count equally.
-    share = np.where(good == 1, np.mean(good == 1), np.mean(good != 1))
-    weight = np.repeat(0.5 / share / np.maximum(lengths, 1), lengths)
-    field = LineField(np.zeros(rows.shape[1]), np.zeros((2, 2)))
-    moments = [np.zeros(rows.shape[1] + 4), np.zeros(rows.shape[1] + 4)]
-    for n in range(1, passes + 1):
-        chance, pairs = field.marginals(rows, cuts)
-        slope = np.concatenate([rows.T @ (weight * (label - chance)) / texts - penalty * field.emission,
-                                ((seen - pairs) / max(1.0, inner.sum()) - 0.05 * field.transition).ravel()])
-        moments = [0.9 * moments[0] + 0.1 * slope, 0.999 * moments[1] + 0.001 * slope ** 2]
-        move = 0.1 * (moments[0] / (1 - 0.9 ** n)) / (np.sqrt(moments[1] / (1 - 0.999 ** n)) + 1e-8)
-        field = LineField(field.emission + move[:-4], field.transition + move[-4:].reshape(2, 2))
-    return field
+        follows = np.ones(len(rows), bool)
+        follows[starts[:-1][lengths > 0]] = False
+        at = np.flatnonzero(follows)
+        joint = forward[at - 1][:, :, None] * step * (backward[at] * potential[at])[:, None, :]
+        joint *= ((1 if weight is None else weight[at]) / joint.sum(axis=(1, 2)))[:, None, None]
+        return both[:, 1] / both.sum(axis=1), joint.sum(axis=0)
+
+    @staticmethod
+    def _between(potential: np.ndarray, step: np.ndarray, blocks: np.ndarray, opening: np.ndarray, first: np.ndarray, order: np.ndarray,
+                 live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each block hears from the lines before it and from those after it in the same text."""
+        into, back = np.ones((len(first), 2)), np.ones((len(first), 2))
+        if blocks.max(initial=0) < 2:
+            return into, back
+        through = potential[first][:, :, None] * np.eye(2)
+        for t in range(1, len(live)):
+            now = order[:live[t]]
+            through[now] = (through[now] @ step) * potential[first[now] + t][:, None, :]
+            through[now] /= through[now].sum(axis=(1, 2), keepdims=True)
+        for n in range(1, blocks.max()):
+            at = opening[blocks > n] + n
+            heard = np.einsum("ni,nij->nj", into[at - 1], through[at - 1]) @ step
+            into[at] = heard / heard.sum(axis=1, keepdims=True)
+        for n in range(blocks.max() - 1, 0, -1):
+            at = opening[blocks > n] + n
+            heard = np.einsum("nij,nj->ni", through[at], back[at]) @ step.T
+            back[at - 1] = heard / heard.sum(axis=1, keepdims=True)
+        return into, back
+
+    def slope(self, features: np.ndarray, starts: np.ndarray, good: np.ndarray, worth: np.ndarray) -> np.ndarray:
+        """How the log-likelihood of the texts' labels grows with each weight.
+
+        Every line takes its text's label (``good``, 0 or 1).  A text counts
+        as much as its ``worth``, however many lines it has.
+        """
+        rows, lengths = with_neighbours(features, starts), np.diff(starts)
+        label, weight = np.repeat(good, lengths).astype(float), np.repeat(worth / np.maximum(lengths, 1), lengths)
+        chance, pairs = self.marginals(rows, starts, weight)
+        inner = worth * np.maximum(lengths - 1, 0) / np.maximum(lengths, 1)
+        seen = np.diag([inner[good == 0].sum(), inner[good == 1].sum()])
+        return np.concatenate([rows.T @ (weight * (label - chance)), (seen - pairs).ravel()])
+
+
+def climb(slope: Callable[[np.ndarray], np.ndarray], size: int, passes: int, least: float = 1e-3) -> np.ndarray:
+    """The top of a strictly concave function of ``size`` numbers by the BFGS method, from its gradient alone.
+
+    Ends when the gradient is shorter than ``least``, or after ``passes`` gradients.
+    """
+    at, inverse = np.zeros(size), np.eye(size)
+    now, used = slope(at), 1
+    while used < passes and np.linalg.norm(now) >= least:
+        way = inverse @ now
+        rise, reach = now @ way, 1.0
+        new, used = slope(at + way), used + 1
+        while new @ way < -rise / 2 and used < passes:  # far beyond the top of this line
+            reach *= rise / (rise - new @ way)
+            new, used = slope(at + reach * way), used + 1
+        moved, fell = reach * way, now - new
+        if used == 2:
+            inverse *= (moved @ fell) / (fell @ fell)
+        turn = np.eye(size) - np.outer(moved, fell) / (moved @ fell)
+        inverse = turn @ inverse @ turn.T + np.outer(moved, moved) / (moved @ fell)
+        at, now = at + moved, new
+    return at
 
 
 def score_texts(field: LineField, texts: pa.Array) -> np.ndarray:
@@ -122,30 +173,50 @@ def score_texts(field: LineField, texts: pa.Array) -> np.ndarray:
     return np.clip(np.add.reduceat(chance * lengths, starts[:-1]) / np.add.reduceat(lengths, starts[:-1]), 0, 1)
 
 
-def train_field(docs: DataFrame, labels: DataFrame, most: int = 5_000) -> LineField:
+def train_field(docs: DataFrame, labels: DataFrame, most: int = 5_000, passes: int = 60) -> LineField:
     """Fit the field to labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null is left out).  At
-    most ``most`` labels are used, those whose key has the smallest hashes.
+    most ``most`` labels are used, those whose key has the smallest hashes;
+    good and bad documents weigh equally.  Their lines stay in Spark: each of
+    at most ``passes`` passes adds up the gradient where the lines are.
     Without any label every score is one half.
     """
     chosen = (labels.where("doc_id is not null and quality is not null")
               .select(F.col("doc_id").alias("labelled"), F.col("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("labelled"), "labelled", "quality").limit(most))
 
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             features, starts, _ = line_features(batch.column("text"))
             flat = pa.ListArray.from_arrays(pa.array((starts * FEATURES).astype(np.int32)), pa.array(features.ravel().astype(np.float32)))
-            yield pa.RecordBatch.from_arrays([batch.column("labelled"), batch.column("quality"), flat], names=["labelled", "quality", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), flat], names=["quality", "features"])
 
     # At most ``most`` rows, so they may go to every task.
-    found = (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled"]).select("labelled", "quality", "text")
-             .mapInArrow(rows, "labelled long, quality int, features array<float>").toPandas().sort_values("labelled", kind="stable"))
-    if found.empty:
-        return LineField(np.zeros(1 + 3 * FEATURES), np.zeros((2, 2)))
-    lines = [np.asarray(f, float).reshape(-1, FEATURES) for f in found["features"]]
-    return fit_field(np.vstack(lines), np.cumsum([0, *map(len, lines)]), found["quality"].to_numpy())
+    found = saved(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled"]).select("quality", "text")
+                  .mapInArrow(describe, "quality int, features array<float>").repartition(FIT_PARTS))
+    texts = {r.quality: r["count"] for r in found.groupBy("quality").count().collect()}
+    size = 1 + 3 * FEATURES
+    if not texts:
+        return LineField(np.zeros(size), np.zeros((2, 2)))
+    penalty = np.concatenate([np.full(size, 1e-3), np.full(4, 0.05)])
+
+    def slope(weights: np.ndarray) -> np.ndarray:
+        field = LineField(weights[:size], weights[size:].reshape(2, 2))
+
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size + 4)
+            for batch in (whole.slice(at, FIT_ROWS) for whole in batches for at in range(0, len(whole), FIT_ROWS)):
+                lists, good = batch.column("features"), batch.column("quality").to_numpy()
+                starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]) // FEATURES
+                worth = np.array([1 / len(texts) / texts[q] for q in good.tolist()])
+                total += field.slope(lists.flatten().to_numpy().reshape(-1, FEATURES).astype(float), starts, good, worth)
+            yield pa.RecordBatch.from_pydict({"slope": [total.tolist()]})
+
+        return sum(np.array(r.slope) for r in found.mapInArrow(add, "slope array<double>").collect()) - penalty * weights
+
+    weights = climb(slope, size + 4, passes)
+    return LineField(weights[:size], weights[size:].reshape(2, 2))
 
 
 def quality_scores(docs: DataFrame, field: LineField) -> DataFrame:
