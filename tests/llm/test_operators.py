@@ -184,6 +184,16 @@ def test_leaks_of_items_that_repeat_themselves_are_found(spark):
     assert {(r.doc_id, r.item_id): r.coverage for r in decontamination.leaked_items(*tables).collect()} == {(i, i): 1.0 for i in items}
 
 
+def test_common_seeds_meet_their_items_once(spark):
+    r = random.Random(6)
+    docs = spark.createDataFrame([(i, 7 if i % 3 else r.randrange(90)) for i in range(3000)], "doc_id long, seed long")
+    items = spark.createDataFrame([(i, r.choice([7, 8, i])) for i in range(90)], "item_id long, seed long")
+    met = decontamination._met(docs, items, share=0.05, parts=8)
+    assert met.where("seed = 7").select("part").distinct().count() == 8 and met.where("seed <> 7").select("part").distinct().count() == 1
+    plain = docs.join(items, "seed")
+    assert met.drop("part").exceptAll(plain).isEmpty() and plain.exceptAll(met.drop("part")).isEmpty()
+
+
 def test_new_shard_takes_rows_only_into_itself(spark, odd_docs):
     docs = spark.range(6000).selectExpr("id as doc_id", "cast(id as string) as text").union(odd_docs.select("doc_id", "text"))
     layout = sharding.even_layout(6, per_rack=2)

@@ -155,6 +155,23 @@ def _cover(size: int, least: float):
     return rows
 
 
+def _met(ours: DataFrame, theirs: DataFrame, share: float = 0.001, parts: int = 64) -> DataFrame:
+    """Join documents' seeds to the items' seeds.
+
+    A seed with over ``share`` of all the documents' seeds is dealt over
+    ``parts`` keys by document, and the items' rows of that seed are repeated
+    for each.  Fewer than 1 / ``share`` seeds can be so common, so they may go
+    to every task.
+    """
+    counts = saved(ours.groupBy("seed").agg(F.count(F.lit(1)).alias("rows")))
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    common = F.broadcast(counts.where(F.col("rows") > share * total).select("seed", F.lit(True).alias("common")))
+    dealt = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(parts))).otherwise(0).cast("int")
+    every = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return (ours.join(common, "seed", "left").withColumn("part", dealt).drop("common")
+            .join(theirs.join(common, "seed", "left").withColumn("part", F.explode(every)).drop("common"), ["seed", "part"]))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, least: float = 0.5) -> DataFrame:
     """Documents that hold at least the share ``least`` of a benchmark item's words in runs of ``seed_words`` or more.
 
@@ -184,8 +201,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, lea
     known = items.select(F.col("id").alias("item_id"), F.col("n_words").alias("item_size"),
                          F.col("places").alias("item_places"), F.col("words").alias("item_words"), "seeds", "times")
     # Each shared seed counts as often as the item has it, so no item that tiles could cover is left out.
-    shared = (texts.select("doc_id", F.explode("seeds").alias("seed"))
-              .join(known.select("item_id", "item_size", F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("times").alias("n")))), "seed")
+    shared = (_met(texts.select("doc_id", F.explode("seeds").alias("seed")),
+                   known.select("item_id", "item_size", F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("times").alias("n")))))
               .groupBy("doc_id", "item_id", "item_size").agg(F.sum("n").alias("n"))
               .where(F.col("n") * seed_words >= least * F.col("item_size")).select("doc_id", "item_id"))
     return (shared.join(texts.drop("seeds"), "doc_id").join(known.drop("seeds", "times"), "item_id")
