@@ -59,6 +59,24 @@ def test_traced_money_of_the_warehouse(spark):
     assert {(x.transaction_id, x.hops, x.receiver_account_id) for x in got} == {(i, n, receivers[i]) for i, n in hops.items()}
 
 
+@pytest.mark.parametrize("within", [6 * 3600, 5 * 86400])
+def test_mule_accounts_match_a_sum_over_traced_rows(spark, within):
+    folder = data_dir("sf0.001")
+    con = duck(folder)
+    rows = con.execute("SELECT transaction_id, sender_account_id, receiver_account_id, transaction_timestamp, status, currency, amount FROM transactions").fetchall()
+    hops = trace(rows, {i for (i,) in con.execute("SELECT transaction_id FROM fraud_labels WHERE is_fraud").fetchall()}, within)
+    received, passed = defaultdict(list), defaultdict(list)
+    for i, sender, receiver, _, _, currency, amount in (row for row in rows if row[0] in hops):
+        received[receiver, currency].append(amount)
+        if hops[i]:
+            passed[sender, currency].append((amount, hops[i]))
+    want = {key: (len(received[key]), sum(received[key]), len(sent), sum(a for a, _ in sent), min(n for _, n in sent), min(sum(received[key]), sum(a for a, _ in sent)))
+            for key, sent in passed.items() if key in received}
+    got = accounts.detect_mule_accounts(spark, folder, within).collect()
+    assert {(r.account_id, r.currency): (r.received_count, r.received_amount, r.passed_count, r.passed_amount, r.fewest_hops, r.through_amount) for r in got} == want
+    assert len(got) == len(want) > 0 and [(r.currency, -r.through_amount) for r in got] == sorted((r.currency, -r.through_amount) for r in got)
+
+
 def test_refreshed_days_equal_a_full_refresh(spark, sf001, tmp_path):
     """Also when the batch comes in two parts, and when a refresh runs again."""
     for name in ("fraud_labels", "accounts", "customers", "locations", "devices", "agents"):

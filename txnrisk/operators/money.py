@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.calendar import ntz_seconds
@@ -79,3 +79,26 @@ def trace_money(transactions: DataFrame, stolen: DataFrame, within_seconds: int
                      .select(*(rest[c] for c in rest.columns), F.coalesce(hit, F.lit(False)).alias("hit")))
         hops += 1
     return reached if reached is not None else rows.limit(0).select("transaction_id", F.lit(0).alias("hops"), "receiver_account_id")
+
+
+def passing_accounts(transactions: DataFrame, stolen: DataFrame, within_seconds: int = 6 * 3600) -> DataFrame:
+    """Accounts that received stolen money and passed it on within ``within_seconds``, by currency.
+
+    ``received`` sums up the thefts and traced transactions into an account,
+    ``passed`` what it sent on in time.  ``through_amount`` is the smaller of
+    both: no more than that can have run through.  ``fewest_hops`` tells how
+    far from a theft the account is (1: it received stolen money directly).
+    Both sides are summed before they meet, so no account is a burden.
+    """
+    traced = saved(trace_money(transactions, stolen, within_seconds).select("transaction_id", "hops"))
+    moved = saved(completed(transactions).join(traced, "transaction_id")
+                  .select("hops", "sender_account_id", "receiver_account_id", "currency", F.col("amount").cast("decimal(18,2)").alias("amount")))
+
+    def side(account: str, name: str, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.groupBy(F.col(account).alias("account_id"), "currency").agg(
+            F.count(F.lit(1)).alias(f"{name}_count"), F.sum("amount").cast("decimal(28,2)").alias(f"{name}_amount"), *more)
+
+    received = side("receiver_account_id", "received", moved)
+    passed = side("sender_account_id", "passed", moved.where("hops > 0"), F.min("hops").alias("fewest_hops"))
+    return (received.join(passed, ["account_id", "currency"])
+            .withColumn("through_amount", F.least("received_amount", "passed_amount")))

@@ -24,6 +24,13 @@ def trace_fraud_money(spark: SparkSession, tables_dir: str, within_seconds: int
     return money.trace_money(read_table(spark, tables_dir, "transactions"), fraud, within_seconds)
 
 
+def detect_mule_accounts(spark: SparkSession, tables_dir: str, within_seconds: int = 6 * 3600) -> DataFrame:
+    """Accounts that pass stolen money on within hours, those with the largest sums in their currency first."""
+    fraud = read_table(spark, tables_dir, "fraud_labels").where("is_fraud")
+    found = money.passing_accounts(read_table(spark, tables_dir, "transactions"), fraud, within_seconds)
+    return found.orderBy("currency", F.desc("through_amount"), "account_id")
+
+
 def _without_space(text: str) -> Column:
     return F.nullif(F.regexp_replace(text, r"(?U)\s+", ""), F.lit(""))
 
