@@ -50,9 +50,9 @@ _GENERATORS = {
 #: What every match of the patterns and generators holds: a digit, an @, or another way to write it before a domain.
 _MAYBE = re.compile(rf"[0-9@]|{_AT}[\w-]{{1,63}}{_DOT}[\w-]{{2}}", re.I)
 #: Words that often stand before personal data, and before harmless numbers.
-_CUES = frozenset("account call card cell contact email fax iban key mail mobile passport password phone reach secret ssn tel telephone "
+_CUES = frozenset("account call card cell contact email fax iban key mail mobile passport password phone reach secret security ssn tel telephone "
                   "token whatsapp".split())
-_HARMLESS = frozenset("article build chapter date edition figure id invoice isbn issue item no number order page part price ref "
+_HARMLESS = frozenset("article build chapter date edition figure id invoice isbn issue item no order page part price ref "
                       "reference release section serial total version vol volume year".split())
 FEATURES = ("length", "digits", "letters", "capitals", "separators", "groups", "longest_group", "variety", "hexadecimal", "at_sign",
             "dots", "slashes", "parentheses", "cue", "harmless", "assigned", "year_first",
@@ -117,7 +117,7 @@ def made_up_examples(count: int, seed: int) -> list[tuple[str, bool]]:
                 "x" * 32, "x" * 40, "x" * 64, "k" * 24, "k" * 40, "x" * 256, "x" * 600, "k" * 90, "k" * 240, "k" * 900]
     harmless = ["2099-09-09 09:99", "1999-2009", "09/09/2099", "9999999", "9 999 999", "99.99.9999", "999-9-99-999999-9", "99999999",
                 "2099/09/09/99999", "20990909999999", "aaaa(@)aaaaaa(.)com", "aaaa(@)www.aaaaaa(.)org", "aaa(@)aaaa(.)Aaaa", "Aaaa(@)aaaa(.)Aa",
-                "aaaa-aaaaaa-aaaaaaa-99", "aaaaaaaaaaaaaaaaaa9", "aaaa/aaaaaa/aaaaa/99", "999 999 999",
+                "aaaa-aaaaaa-aaaaaaa-99", "aaaaaaaaaaaaaaaaaa9", "aaaa/aaaaaa/aaaaa/99", "999 999 999", "9.99999999999999", "99.99999999",
                 "aaaaaa-aaa-" * 25 + "9", "aaaa/aaaaaaa/" * 40 + "99", "-" * 300 + "a9", "a" + "0" * 250, "b7" * 150]
     out = []
     for _ in range(count):
