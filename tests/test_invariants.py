@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -385,3 +386,20 @@ def test_balance_log_models_follow_the_quota(spark, odd):
         assert 0.0 <= r.test_auc <= 1.0
     quarantine = trained.table(spark, "quarantine").count()
     assert quarantine + kept.count() == spark.read.parquet(f"{odd}/balance_log.parquet").count()
+
+
+def test_velocity_of_a_sender_that_never_rests(spark, capsys):
+    """Running sums give what lies in the last 24 hours; no row adds up its own."""
+    from txnrisk.operators.velocity import sender_velocity
+    sent = spark.range(20_000).selectExpr(
+        "id AS transaction_id", "1L AS sender_account_id", "id % 7 AS receiver_account_id", "if(id % 2 = 0, 'USD', 'ZWG') AS currency",
+        "CAST(1.25 AS DECIMAL(18, 2)) AS amount", "CAST(timestamp_seconds(1700000000 + 10 * id) AS TIMESTAMP_NTZ) AS transaction_timestamp")
+    velocity = sender_velocity(sent)
+    velocity.explain(True)
+    assert "RangeFrame, -86400" not in capsys.readouterr().out
+    rows = {r.transaction_id: r for r in velocity.collect()}
+    for i in (0, 1, 6, 7, 8639, 8640, 8641, 19_999):
+        same_currency = sum(j % 2 == i % 2 for j in range(max(0, i - 8640), i))
+        assert (rows[i].sent_24h, rows[i].amount_24h, rows[i].seconds_since_last, rows[i].new_receiver) == (
+            min(i, 8640), Decimal("1.25") * same_currency, 10 if i else None, i < 7)
+    assert len(rows) == 20_000

@@ -4,11 +4,13 @@ One busy sender may hold a large share of all transactions, so no step
 orders all rows of a sender.  Rows are first added up for each second; then a
 sender's day, with the day before it, is all that a look back of 24 hours
 needs, and holds at most two days of seconds however busy the sender is.
+What a look back adds up is the difference of two running sums, so a second
+costs the same however many seconds lie in the 24 hours before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.functions.calendar import ntz_seconds
@@ -34,15 +36,19 @@ def sender_velocity(transactions: DataFrame) -> DataFrame:
     earlier_days = day_ends.select("sender", "day", F.lag("last").over(Window.partitionBy("sender").orderBy("day")).alias("last_before"))
 
     in_day = Window.partitionBy("sender", "seen_from").orderBy("second")
-    look_back = in_day.rangeBetween(-DAY, -1)
-    same_currency = Window.partitionBy("sender", "seen_from", "currency").orderBy("second").rangeBetween(-DAY, -1)
+    same_currency = Window.partitionBy("sender", "seen_from", "currency").orderBy("second")
+
+    def last_24h(value: str, window: WindowSpec) -> Column:
+        until = [F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, -DAY - 1)]
+        return until[0] - F.coalesce(until[1], F.lit(0))
+
     recent = (seconds.withColumn("seen_from", F.explode(F.array("day", F.col("day") + 1)))
-              .select("*", F.sum("n").over(look_back).alias("sent_24h"), F.max("second").over(look_back).alias("last_24h"),
-                      F.sum("amount").over(same_currency).alias("amount_24h"))
+              .select("*", last_24h("n", in_day).alias("sent_24h"), last_24h("amount", same_currency).alias("amount_24h"),
+                      F.max("second").over(in_day.rangeBetween(Window.unboundedPreceding, -1)).alias("last_near"))
               .where("seen_from = day"))
     before = (recent.alias("r").join(earlier_days.alias("e"), F.col("r.sender").eqNullSafe(F.col("e.sender")) & (F.col("r.day") == F.col("e.day")))
               .select(F.col("r.sender").alias("_sender"), F.col("currency").alias("_currency"), F.col("second").alias("_second"),
-                      "sent_24h", "amount_24h", F.coalesce("last_24h", "last_before").alias("last")))
+                      "sent_24h", "amount_24h", F.coalesce("last_near", "last_before").alias("last")))
     first = timed.groupBy(F.col("sender").alias("_from"), F.col("receiver").alias("_to")).agg(F.min("second").alias("_first"))
     return (rows
             .join(before, F.col("sender").eqNullSafe(F.col("_sender")) & F.col("currency").eqNullSafe(F.col("_currency"))
