@@ -48,6 +48,14 @@ def test_query_text_returns_the_same_rows(spark, tables):
     assert rows_of(got) == rows_of(duck(data_dir(tables)).execute(queries.FRAUD_CASES_SQL).fetchall()) and got
 
 
+def test_fraud_cases_hold_no_growing_table_in_a_task(spark, sf001, capsys):
+    capsys.readouterr()
+    queries.run_warehouse_query(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"ShuffledHashJoin \[transaction_id#\d+L\], \[transaction_id#\d+L\], Inner, BuildRight", plan)
+    assert not re.search(r"Sort \[transaction_id#|BroadcastHashJoin \[(\w+_account_id|customer_id)#", plan)
+
+
 def test_parameters_are_only_values(spark, sf001):
     spark.range(3).createOrReplaceTempView("accounts")  # the caller's own view
     hostile = queries.FRAUD_CASES_PARAMETERS | {"network": "x' OR '1' = '1"}

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.sources.queries import read_query
 
 #: Fraud cases sent from one network in a span of time, with both parties.
+#: Transactions are looked up among the few fraud labels, so no task sorts its share of all transactions, and
+#: accounts and customers are merged in, so no task holds a whole table of them.
 FRAUD_CASES = """
-SELECT t.transaction_id, t.transaction_timestamp, t.amount, t.currency, f.fraud_type,
+SELECT /*+ SHUFFLE_HASH(f), MERGE(sender, receiver, sender_customer, receiver_customer) */
+       t.transaction_id, t.transaction_timestamp, t.amount, t.currency, f.fraud_type,
        sender.customer_id AS sender_customer_id, sender_location.province AS sender_province,
        receiver.customer_id AS receiver_customer_id, receiver_location.province AS receiver_province
 FROM transactions t
