@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators.forest import Forest, fit_forest
+from txnrisk.operators.forest import Forest, _Sample, fit_forest
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +32,10 @@ def test_forest_learns_what_no_single_feature_tells(squares):
     right = forest.probabilities(squares.where("id >= 2000")).agg(F.avg(((F.col("probability") > 0.5) == (F.col("label") == 1)).cast("int"))).first()[0]
     assert right > 0.85 and forest.totalNumNodes == sum(t.numNodes for t in forest.trees)
     assert np.argmin(forest.featureImportances) == 2
+
+
+def test_rows_left_out_of_a_sample_move_no_bins():
+    sample = _Sample.of(np.array([[1, 2, 0, 1], [3, 4, 1, 2], [5, 6, 1, 1]], "u1"))
+    some = sample.where(np.array([0, 2]))
+    assert np.shares_memory(some.bins, sample.bins)
+    assert some.values(np.array([1, 0])).tolist() == [2, 5] and some.label.tolist() == [0, 1]
