@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators.forest import Forest, _Sample, fit_forest
+from txnrisk.operators.forest import Forest, _as_binary, _as_rows, _Sample, fit_forest
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +39,10 @@ def test_rows_left_out_of_a_sample_move_no_bins():
     some = sample.where(np.array([0, 2]))
     assert np.shares_memory(some.bins, sample.bins)
     assert some.values(np.array([1, 0])).tolist() == [2, 5] and some.label.tolist() == [0, 1]
+
+
+def test_rows_are_turned_to_bytes_and_back_whole():
+    rows = np.arange(60, dtype="u1").reshape(20, 3)
+    binary = _as_binary(rows)
+    assert binary.to_pylist() == [r.tobytes() for r in rows]
+    assert (_as_rows(binary[5:9], 3) == rows[5:9]).all() and _as_rows(binary[:0], 3).shape == (0, 3)
