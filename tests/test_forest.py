@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators.forest import Forest, _as_binary, _as_rows, _Sample, fit_forest
+from txnrisk.operators import forest as forests
+from txnrisk.operators.forest import Forest, _as_binary, _as_rows, _bin_ends, _Sample, fit_forest
+from txnrisk.plans import models
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,17 @@ def test_rows_are_turned_to_bytes_and_back_whole():
     binary = _as_binary(rows)
     assert binary.to_pylist() == [r.tobytes() for r in rows]
     assert (_as_rows(binary[5:9], 3) == rows[5:9]).all() and _as_rows(binary[:0], 3).shape == (0, 3)
+
+
+def test_quantiles_are_taken_only_of_features_with_many_values(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("array(double(id % 3), double(id), double(id % 40)) AS features")
+    asked = []
+    monkeypatch.setattr(forests.F, "percentile_approx", lambda value, *a, f=F.percentile_approx: asked.append(str(value)) or f(value, *a))
+    ends = _bin_ends(rows, 3)
+    assert len(asked) == 2 and ends[0] == [0.0, 1.0] and len(ends[1]) == len(ends[2]) == 31
+
+
+def test_saved_split_is_not_computed_by_its_readers(squares):
+    parts = models.split_rows(squares, ["id"])
+    assert "Window" not in parts._jdf.queryExecution().toString()
+    assert {r.split: r["count"] for r in parts.groupBy("split").count().collect()} == {"train": 2400, "test": 600}
