@@ -58,6 +58,16 @@ def test_quantiles_are_taken_only_of_features_with_many_values(spark, monkeypatc
     assert len(asked) == 2 and ends[0] == [0.0, 1.0] and len(ends[1]) == len(ends[2]) == 31
 
 
+def test_rows_are_scored_in_blocks(squares, monkeypatch):
+    """No row of its own for each tree goes through an aggregation, and rows of several blocks keep their own scores."""
+    forest = fit_forest(squares, ["id"], 3, (1.0, 1.0), 2, num_trees=3)
+    scored = forest.probabilities(squares)
+    assert "HashAggregate" not in scored._jdf.queryExecution().toString()
+    whole = {r.id: r.probability for r in scored.collect()}
+    monkeypatch.setattr(forests, "SCORED", 128)
+    assert len(whole) == 3000 and {r.id: r.probability for r in forest.probabilities(squares.repartition(3)).collect()} == whole
+
+
 def test_saved_split_is_not_computed_by_its_readers(squares):
     parts = models.split_rows(squares, ["id"])
     assert "Window" not in parts._jdf.queryExecution().toString()
