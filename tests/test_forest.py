@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import forest as forests
-from txnrisk.operators.forest import Forest, _as_binary, _as_rows, _bin_ends, _Sample, fit_forest
+from txnrisk.operators.forest import BINS, Forest, _as_binary, _as_rows, _bin_ends, _Rules, _Sample, fit_forest
 from txnrisk.plans import models
 
 
@@ -72,3 +72,17 @@ def test_saved_split_is_not_computed_by_its_readers(squares):
     parts = models.split_rows(squares, ["id"])
     assert "Window" not in parts._jdf.queryExecution().toString()
     assert {r.split: r["count"] for r in parts.groupBy("split").count().collect()} == {"train": 2400, "test": 600}
+
+
+def test_rows_of_a_large_node_are_counted_in_portions(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = np.column_stack([rng.integers(0, BINS, (2000, 3)), rng.integers(0, 2, 2000), rng.integers(1, 4, 2000)]).astype("u1")
+    node, features, sizes = rng.integers(0, 2, 2000), np.array([[0, 2], [2, 1]]), []
+    expected = np.zeros((2, 2, 2, BINS))
+    for row, n in zip(rows, node):
+        for j in range(2):
+            expected[n, j, row[3], row[features[n, j]]] += row[4]
+    monkeypatch.setattr(forests, "STEP", 100)
+    monkeypatch.setattr(forests.np, "bincount", lambda x, *a, f=np.bincount: sizes.append(len(x)) or f(x, *a))
+    assert (_Rules(3, 2, (1.0, 1.0), 30, 1).counts(_Sample.of(rows), node, features) == expected).all()
+    assert max(sizes) < 1000
