@@ -1,3 +1,5 @@
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +88,11 @@ def test_rows_of_a_large_node_are_counted_in_portions(monkeypatch):
     monkeypatch.setattr(forests.np, "bincount", lambda x, *a, f=np.bincount: sizes.append(len(x)) or f(x, *a))
     assert (_Rules(3, 2, (1.0, 1.0), 30, 1).counts(_Sample.of(rows), node, features) == expected).all()
     assert max(sizes) < 1000
+
+
+def test_both_models_are_fitted_side_by_side(squares, monkeypatch):
+    """Each fit waits here until the other has begun."""
+    both = Barrier(2, timeout=30)
+    monkeypatch.setattr(models.models, "fit_logistic_regression", lambda rows: both.wait() >= 0 and "regression")
+    monkeypatch.setattr(models.models, "fit_random_forest", lambda rows, *a, **b: both.wait() >= 0 and "forest")
+    assert models.fit_models(squares.withColumn("split", F.lit("train")), ["id"], 3, "warehouse")[:2] == ("regression", "forest")
